@@ -8,10 +8,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def ts_lit(value) -> Column | None:
-    """A ``timestamp_ntz`` literal from text, a date or a datetime; None stays None."""
+def ts_lit(value) -> Column:
+    """A ``timestamp_ntz`` literal from text, a date or a datetime; None gives NULL."""
     if value is None:
-        return None
+        return F.lit(None).cast("timestamp_ntz")
     if isinstance(value, Column):
         return value.cast("timestamp_ntz")
     if isinstance(value, dt.datetime):
@@ -21,10 +21,10 @@ def ts_lit(value) -> Column | None:
     return F.lit(str(value)).cast("timestamp_ntz")
 
 
-def date_lit(value) -> Column | None:
-    """A ``date`` literal from text, a date or a datetime; None stays None."""
+def date_lit(value) -> Column:
+    """A ``date`` literal from text, a date or a datetime; None gives NULL."""
     if value is None:
-        return None
+        return F.lit(None).cast("date")
     if isinstance(value, Column):
         return value.cast("date")
     if isinstance(value, dt.datetime):

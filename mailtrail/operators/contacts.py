@@ -88,69 +88,78 @@ def directory_attributes(directory: DataFrame) -> DataFrame:
 
 
 def resolve_contacts(pending: DataFrame, directory: DataFrame) -> DataFrame:
-    """Directory email and attributes for the pending ids the directory holds."""
-    keys = pending.select(id_key("contact_id").alias("_ckey"))
-    return (directory.withColumn("_ckey", id_key("contact_id"))
-            .join(keys, "_ckey", "left_semi")
-            .drop("_ckey")
-            .transform(directory_attributes))
+    """Directory email and attributes for the pending ids the directory holds.
+    Extra pending columns (such as ``as_of``) are carried along."""
+    extra = [c for c in pending.columns if c != "contact_id"]
+    keys = pending.select(id_key("contact_id").alias("_ckey"), *extra)
+    attrs = directory_attributes(directory).withColumn("_ckey", id_key("contact_id"))
+    return attrs.join(keys, "_ckey", "inner").drop("_ckey")
 
 
 def tombstone_unresolved(pending: DataFrame, directory: DataFrame) -> DataFrame:
     """Pending ids the directory lacks, with the email ``NOT FOUND``."""
     dir_keys = directory.select(id_key("contact_id").alias("_ckey"))
+    extra = [c for c in pending.columns if c != "contact_id"]
     return (pending.withColumn("_ckey", id_key("contact_id"))
             .join(dir_keys, "_ckey", "left_anti")
-            .select("contact_id", F.lit(schemas.NOT_FOUND).alias("contact_email")))
+            .select("contact_id", F.lit(schemas.NOT_FOUND).alias("contact_email"), *extra))
 
 
 def contact_changes(resolved: DataFrame, tombstones: DataFrame) -> DataFrame:
-    """One change row per id: directory values, or a tombstone without attributes."""
+    """One change row per id: directory values, or a tombstone without attributes.
+    Extra columns (such as a per-row ``as_of``) are carried along."""
+    base = {"contact_id", "email", "campaign_cd", "cell_cd", "rundate", "contact_email"}
     found = resolved.select("contact_id", F.col("email").alias("contact_email"),
-                            "campaign_cd", "cell_cd", "rundate")
+                            "campaign_cd", "cell_cd", "rundate",
+                            *[c for c in resolved.columns if c not in base])
     missing = tombstones.select(
         "contact_id", "contact_email", F.lit(None).cast("string").alias("campaign_cd"),
         F.lit(None).cast("string").alias("cell_cd"),
-        F.lit(None).cast("timestamp_ntz").alias("rundate"))
+        F.lit(None).cast("timestamp_ntz").alias("rundate"),
+        *[c for c in tombstones.columns if c not in base])
     return found.unionByName(missing)
 
 
-def merge_contacts(contacts: DataFrame, changes: DataFrame, as_of) -> DataFrame:
+def merge_contacts(contacts: DataFrame, changes: DataFrame, as_of=None) -> DataFrame:
     """Apply contact changes to the stored dimension.
 
     A new id is inserted with its email (NULL becomes ''), campaign code, cell
     code and run date, ``added_at = as_of``, zero bounce counts and
     ``valid = 'Y'``.  A known id keeps every column except ``contact_email``
-    and ``modified_at``.  The stored table meets the changes through a left
-    join, so when the changes are small Spark broadcasts them and the stored
-    rows are not shuffled.
+    and ``modified_at``.  When ``as_of`` is None each change row carries its
+    own ``as_of`` column (a replay of several days).  Changes are reduced to
+    one per id key (the lowest id text wins); the stored table meets them
+    through a left join, so when the changes are small Spark broadcasts them
+    and the stored rows are not shuffled.
     """
-    at = ts_lit(as_of)
-    ch = changes.select(id_key("contact_id").alias("_ckey"),
-                        F.coalesce("contact_email", F.lit("")).alias("_email"))
-    ch = ch.groupBy("_ckey").agg(F.max("_email").alias("_email"))
+    when_col = F.col("as_of") if as_of is None else ts_lit(as_of)
+    keyed = changes.select(
+        id_key("contact_id").alias("_ckey"),
+        F.struct("contact_id", "contact_email", "campaign_cd", "cell_cd",
+                 F.col("rundate").cast("timestamp_ntz").alias("rundate"),
+                 when_col.cast("timestamp_ntz").alias("as_of")).alias("_c"))
+    one = keyed.groupBy("_ckey").agg(F.min_by("_c", "_c.contact_id").alias("_c"))
     stored = contacts.withColumn("_ckey", id_key("contact_id"))
-    updated = stored.join(ch, "_ckey", "left").select(*[
-        (F.when(F.col("_email").isNotNull(), F.col("_email")).otherwise(F.col(c)).alias(c)
-         if c == "contact_email" else
-         F.when(F.col("_email").isNotNull(), at).otherwise(F.col(c)).alias(c)
-         if c == "modified_at" else F.col(c))
+    hit = F.col("_c").isNotNull()
+    updated = stored.join(one, "_ckey", "left").select(*[
+        F.when(hit, F.coalesce("_c.contact_email", F.lit(""))).otherwise(F.col(c)).alias(c)
+        if c == "contact_email" else
+        F.when(hit, F.col("_c.as_of")).otherwise(F.col(c)).alias(c)
+        if c == "modified_at" else F.col(c)
         for c in CONTACT_COLUMNS])
-    new = (changes.withColumn("_ckey", id_key("contact_id"))
-           .join(stored.select("_ckey"), "_ckey", "left_anti")
-           .dropDuplicates(["_ckey"]))
+    new = one.join(stored.select("_ckey"), "_ckey", "left_anti")
     null = {f.name: F.lit(None).cast(f.dataType) for f in schemas.CONTACTS.fields}
     values = {
         **null,
-        "contact_id": F.col("contact_id"),
-        "contact_email": F.coalesce("contact_email", F.lit("")),
-        "campaign_cd": F.col("campaign_cd"),
-        "cell_cd": F.col("cell_cd"),
-        "rundate": F.col("rundate").cast("timestamp_ntz"),
+        "contact_id": F.col("_c.contact_id"),
+        "contact_email": F.coalesce("_c.contact_email", F.lit("")),
+        "campaign_cd": F.col("_c.campaign_cd"),
+        "cell_cd": F.col("_c.cell_cd"),
+        "rundate": F.col("_c.rundate"),
         "soft_bounce_count": F.lit(0).cast("bigint"),
         "hard_bounce_count": F.lit(0).cast("bigint"),
         "valid": F.lit("Y"),
-        "added_at": at,
+        "added_at": F.col("_c.as_of"),
     }
     inserted = new.select(*[values[c].alias(c) for c in CONTACT_COLUMNS])
     return updated.unionByName(inserted)

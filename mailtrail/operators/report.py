@@ -35,14 +35,23 @@ def forward_actions(deliveries: DataFrame, start=None, end=None) -> DataFrame:
                        F.col("start").alias("action_at"))
 
 
+def report_actions(facts: DataFrame, deliveries: DataFrame, start=None, end=None) -> DataFrame:
+    """Activity and forward actions of the window in one frame."""
+    return activity_actions(facts, start, end).unionByName(
+        forward_actions(deliveries, start, end))
+
+
 def responses_for(actions: DataFrame, contacts: DataFrame, clock: str = "24h") -> DataFrame:
-    """Join actions to stored contacts and render the eight report columns."""
+    """Join actions to stored contacts and render the eight report columns.
+    Columns of ``actions`` besides the three action columns are kept in front."""
+    extra = [c for c in actions.columns if c not in ("contact_id", "type", "action_at")]
     stored = contacts.select(id_key("contact_id").alias("_ckey"),
                              F.col("contact_id").alias("_cid"), "contact_email",
                              "campaign_cd", "cell_cd", "rundate")
     joined = actions.withColumn("_ckey", id_key("contact_id")).drop("contact_id").join(
         stored, "_ckey", "inner")
     return joined.select(
+        *extra,
         text_or_empty("_cid").alias("contact_id"),
         text_or_empty("contact_email").alias("contact_email"),
         text_or_empty("campaign_cd").alias("campaign_cd"),
@@ -68,9 +77,7 @@ def forward_responses(deliveries: DataFrame, contacts: DataFrame, start=None, en
 def response_report(facts: DataFrame, deliveries: DataFrame, contacts: DataFrame,
                     start=None, end=None, clock: str = "24h") -> DataFrame:
     """Every activity and forward response of the window for stored contacts."""
-    actions = activity_actions(facts, start, end).unionByName(
-        forward_actions(deliveries, start, end))
-    return responses_for(actions, contacts, clock)
+    return responses_for(report_actions(facts, deliveries, start, end), contacts, clock)
 
 
 def hard_bounce_responses(contacts: DataFrame, clock: str = "24h") -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailtrail.functions.ids import id_key
+from mailtrail.functions.times import seconds_between
 from mailtrail.operators.merge import upsert
 
 ENGAGEMENT_KEYS = ["contact_id", "message_id", "delivery_id"]
@@ -104,7 +105,7 @@ def distinct_per_code(report: DataFrame, group_cols: Sequence[str]) -> DataFrame
 
 def daily_action_counts(report: DataFrame) -> DataFrame:
     """Per day of ``action_date`` and code: report rows and distinct contacts."""
-    rows = report.withColumn("day", F.to_date(F.substring("action_date", 1, 10)))
+    rows = report.withColumn("day", F.try_to_date(F.substring("action_date", 1, 10), "yyyy-MM-dd"))
     per_contact = (rows.groupBy("day", "action_type_code", "contact_id")
                    .agg(F.count(F.lit(1)).alias("_n")))
     return (per_contact.groupBy("day", "action_type_code")
@@ -169,8 +170,7 @@ def open_latencies(rollup: DataFrame) -> DataFrame:
     """Whole seconds from first send to first open, per rollup row that has both."""
     ok = (F.col("sent_at_first").isNotNull() & F.col("opened_at_first").isNotNull()
           & (F.col("opened_at_first") >= F.col("sent_at_first")))
-    secs = (F.unix_timestamp(F.col("opened_at_first").cast("timestamp"))
-            - F.unix_timestamp(F.col("sent_at_first").cast("timestamp")))
+    secs = seconds_between("sent_at_first", "opened_at_first")
     return rollup.filter(ok).select("message_id", secs.cast("bigint").alias("latency_s"))
 
 
