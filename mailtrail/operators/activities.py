@@ -42,7 +42,8 @@ def directory_email_keys(directory: DataFrame) -> DataFrame:
 
 
 def is_hard_bounce_type(col: str = "bounce_type"):
-    return F.col(col).isin(schemas.HARD_BOUNCE_TYPES)
+    """True for the hard bounce types; a NULL bounce type is not hard."""
+    return F.coalesce(F.col(col).isin(schemas.HARD_BOUNCE_TYPES), F.lit(False))
 
 
 def filter_hard_bounces(events: DataFrame, directory: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailtrail.functions.ids import id_key
@@ -174,19 +174,35 @@ def open_latencies(rollup: DataFrame) -> DataFrame:
     return rollup.filter(ok).select("message_id", secs.cast("bigint").alias("latency_s"))
 
 
+def nearest_rank(counts: DataFrame, group: str, value: str, fractions: dict[str, tuple[int, int]]
+                 ) -> DataFrame:
+    """Exact nearest-rank percentiles from per-value counts.
+
+    ``counts`` holds ``group, value, n`` (rows per distinct value).  For each
+    ``name: (num, den)`` the result is the smallest value whose cumulative
+    count ``c`` satisfies ``c * den >= num * total``; integer arithmetic keeps
+    ranks exact.  The running sum is per group over distinct values only.
+    """
+    w = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    cum = counts.withColumn("_cum", F.sum("n").over(w)).withColumn(
+        "_total", F.sum("n").over(Window.partitionBy(group)))
+    return cum.groupBy(group).agg(
+        F.max("_total").cast("bigint").alias("n"),
+        *[F.min(F.when(F.col("_cum") * den >= F.col("_total") * num, F.col(value)))
+          .cast("bigint").alias(name) for name, (num, den) in fractions.items()])
+
+
 def open_latency_percentiles(rollup: DataFrame) -> DataFrame:
     """Exact nearest-rank median and 90th percentile of open latency per message.
 
-    ``percentile_disc`` keeps a count per distinct latency, not a list of
-    rows, so a message with many opens costs its distinct latencies only.
+    Latencies are first counted per message and distinct value (a partial
+    aggregate), so a message with many opens costs only its distinct
+    latencies, never a list of its rows.
     """
-    lat = open_latencies(rollup)
-    return lat.groupBy("message_id").agg(
-        F.count(F.lit(1)).cast("bigint").alias("n"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY latency_s)").cast("bigint")
-        .alias("median_s"),
-        F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY latency_s)").cast("bigint")
-        .alias("p90_s"))
+    counts = (open_latencies(rollup).groupBy("message_id", "latency_s")
+              .agg(F.count(F.lit(1)).alias("n")))
+    return nearest_rank(counts, "message_id", "latency_s",
+                        {"median_s": (1, 2), "p90_s": (9, 10)})
 
 
 def approx_open_latency_quantiles(rollup: DataFrame, accuracy: int = 10000) -> DataFrame:

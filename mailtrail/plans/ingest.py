@@ -51,8 +51,12 @@ def facts_from_labeled(labeled: DataFrame, messages: DataFrame) -> DataFrame:
 
 def delivery_facts(feed: DataFrame, start=None, end=None,
                    first_recipient_only: bool = False) -> DataFrame:
-    """Merged forward deliveries of ``[start, end)``, one row per delivery and contact."""
-    rows = select_deliveries(feed, start, end, [schemas.FORWARD_TYPE])
+    """Merged forward deliveries of ``[start, end)``, one row per delivery and contact.
+
+    Unbounded, every landing with a start time is taken (a window never
+    matches a missing start)."""
+    rows = select_deliveries(feed, start, end, [schemas.FORWARD_TYPE]).filter(
+        F.col("start").isNotNull())
     recipients = explode_recipients(rows).filter(F.col("contact_id").isNotNull())
     return with_month(merge_deliveries(recipients, first_recipient_only), "start")
 

@@ -530,3 +530,83 @@ def backfill_window_range(spark: SparkSession, base_dir: str, first_day="2024-01
                                      t.contact_directory, t.messages, t.contacts,
                                      first_day, end_day, ws)
     return rows.select("day", *schemas.REPORT_COLUMNS)
+
+
+# Streams -------------------------------------------------------------------------------
+
+def _stream_root(spark: SparkSession, name: str) -> str:
+    return new_work_dir(spark, name)
+
+
+def stream_activity_facts(spark: SparkSession, base_dir: str, delay="21 days") -> DataFrame:
+    """Drain the activity feed through the streaming ingest; return the stored facts."""
+    t = Tables(spark, base_dir)
+    root = _stream_root(spark, "stream_activity_facts")
+    from mailtrail.streaming import changelog, facts as sfacts
+    changelog.await_drained(sfacts.stream_activity_facts(
+        spark, feeds.activity_feed_path(base_dir), t.contact_directory, t.messages, root, delay))
+    return ing.read_facts(spark, sfacts.stream_paths(root)["activity_facts"],
+                          schemas.ACTIVITY_FACTS).drop("delivery_group_id",
+                                                       "delivery_group_name")
+
+
+def stream_delivery_facts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Drain the delivery feed through the streaming merge; return the merged rows."""
+    root = _stream_root(spark, "stream_delivery_facts")
+    from mailtrail.streaming import changelog, facts as sfacts
+    changelog.await_drained(sfacts.stream_delivery_facts(
+        spark, feeds.delivery_feed_path(base_dir), root))
+    path = sfacts.compact_delivery_facts(spark, root)
+    return spark.read.schema(schemas.DELIVERY_FACTS).parquet(path)
+
+
+def _drain_fact_streams(spark: SparkSession, base_dir: str, name: str, delay="21 days") -> str:
+    from mailtrail.streaming import changelog, facts as sfacts
+    t = Tables(spark, base_dir)
+    root = _stream_root(spark, name)
+    changelog.await_drained(sfacts.stream_activity_facts(
+        spark, feeds.activity_feed_path(base_dir), t.contact_directory, t.messages, root, delay))
+    changelog.await_drained(sfacts.stream_delivery_facts(
+        spark, feeds.delivery_feed_path(base_dir), root))
+    sfacts.compact_delivery_facts(spark, root)
+    return root
+
+
+def stream_engagement_daily(spark: SparkSession, base_dir: str, delay="21 days") -> DataFrame:
+    """Drain the fact stream into the per-day engagement rollup."""
+    from mailtrail.streaming import aggregates, changelog, facts as sfacts
+    t = Tables(spark, base_dir)
+    root = _stream_root(spark, "stream_engagement_daily")
+    changelog.await_drained(sfacts.stream_activity_facts(
+        spark, feeds.activity_feed_path(base_dir), t.contact_directory, t.messages, root, delay))
+    changelog.await_drained(aggregates.stream_engagement_daily(spark, root, delay))
+    return aggregates.engagement_daily_state(spark, root)
+
+
+def stream_ingest_stats(spark: SparkSession, base_dir: str, start="2024-01-01",
+                        end="2024-04-30", delay="21 days") -> DataFrame:
+    """Drain the activity feed into per type and day ingest figures."""
+    from mailtrail.streaming import aggregates, changelog
+    root = _stream_root(spark, "stream_ingest_stats")
+    changelog.await_drained(aggregates.stream_ingest_stats(
+        spark, feeds.activity_feed_path(base_dir), root, delay))
+    state = aggregates.ingest_stats_state(spark, root)
+    return state.filter((F.col("day") >= date_lit(start)) & (F.col("day") < date_lit(end)))
+
+
+def stream_pending_contacts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Drain both fact streams into the contacts awaiting a directory lookup."""
+    from mailtrail.streaming import aggregates, changelog
+    root = _drain_fact_streams(spark, base_dir, "stream_pending_contacts")
+    changelog.await_drained(aggregates.stream_pending_contacts(
+        spark, root, Tables(spark, base_dir).contacts))
+    return aggregates.pending_contacts_state(spark, root)
+
+
+def stream_response_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Drain both fact streams through the streaming response report; the rows emitted."""
+    from mailtrail.streaming import changelog, report as sreport
+    root = _drain_fact_streams(spark, base_dir, "stream_response_report")
+    changelog.await_drained(sreport.stream_response_report(
+        spark, root, Tables(spark, base_dir).contacts))
+    return sreport.streamed_response_rows(spark, root)

@@ -27,6 +27,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder (a table of part files) rather than one file."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
+
+
 def split_pre_2000(df: DataFrame, ts_col: str) -> tuple[DataFrame, DataFrame]:
     """(rows that may be stored, rows refused because their year is before 2000)."""
     year = F.year(ts_col)
@@ -89,29 +97,30 @@ def write_snapshot(df: DataFrame, path: str) -> str:
 
 def write_response_files(lines: DataFrame, slices: DataFrame, path: str,
                          header: str, single_file: bool = False,
-                         num_partitions: int | None = None) -> None:
-    """Write one headed text file per month slice below ``path``.
-
-    ``lines`` holds ``slice_start, line``; ``slices`` holds every requested
-    ``slice_start``, so a slice without responses still gets its header.
-    Each slice is a folder ``slice_start=YYYY-MM-DD``.  By default a large
-    slice is spread over several part files by range partitioning; the header
-    sorts first, so the part files in name order form the slice's file.  With
+                         num_partitions: int | None = None,
+                         part_col: str = "slice_start") -> None:
+    """Write one headed text file per slice below ``path``.
+
+    ``lines`` holds ``part_col, line``; ``slices`` holds every ``part_col``
+    value to write, so a slice without lines still gets its header.  Each
+    slice is a folder ``<part_col>=<value>``.  By default a large slice is
+    spread over several part files by range partitioning; the header sorts
+    first, so the part files in name order form the slice's file.  With
     ``single_file=True`` each slice is written by one task into one file.
     Rewriting replaces exactly the slices written (dynamic overwrite).
     """
-    heads = slices.select("slice_start", F.lit(header).alias("line"), F.lit(0).alias("_ord"))
-    body = lines.select("slice_start", "line", F.lit(1).alias("_ord"))
+    heads = slices.select(part_col, F.lit(header).alias("line"), F.lit(0).alias("_ord"))
+    body = lines.select(part_col, "line", F.lit(1).alias("_ord"))
     allrows = heads.unionByName(body).withColumn("_h", F.xxhash64("line"))
     if single_file:
-        laid = allrows.repartition("slice_start")
+        laid = allrows.repartition(part_col)
     else:
         n = num_partitions or int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        laid = allrows.repartitionByRange(n, "slice_start", "_ord", "_h")
-    (laid.sortWithinPartitions("slice_start", "_ord", "_h")
-     .select("slice_start", "line")
+        laid = allrows.repartitionByRange(n, part_col, "_ord", "_h")
+    (laid.sortWithinPartitions(part_col, "_ord", "_h")
+     .select(part_col, "line")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("slice_start").text(path))
+     .partitionBy(part_col).text(path))
 
 
 def read_response_files(spark: SparkSession, path: str) -> DataFrame:
