@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailtrail import schemas
@@ -26,13 +26,14 @@ def validate_activities(events: DataFrame) -> DataFrame:
 def dedupe_activity_feed(feed: DataFrame) -> DataFrame:
     """One row per ``activity_id``: the copy that landed first.
 
-    A single hash aggregate keyed on the event id; the earliest copy is chosen
-    with ``min_by`` so copies are combined before the shuffle.
+    Ranking within the event id keeps the earliest landing; Spark applies the
+    ``rank = 1`` limit per partition before the shuffle, so repeated landings
+    are dropped where they are read.  Copies with the same id and landing time
+    are identical, so ties do not matter.
     """
-    cols = [c for c in feed.columns if c != "activity_id"]
-    first = F.min_by(F.struct(*cols), F.col("landed_at")).alias("_first")
-    return (feed.groupBy("activity_id").agg(first)
-            .select("activity_id", *[F.col(f"_first.{c}").alias(c) for c in cols]))
+    first = Window.partitionBy("activity_id").orderBy("landed_at")
+    return (feed.withColumn("_rank", F.row_number().over(first))
+            .filter(F.col("_rank") == 1).drop("_rank"))
 
 
 def directory_email_keys(directory: DataFrame) -> DataFrame:

@@ -1,9 +1,11 @@
 """Consecutive 1-based positions in a global order, computed without one task.
 
-Rows are range-partitioned and sorted by the order, every partition is
-counted (one number per partition), and each partition numbers its own rows
-from its offset.  Only the per-partition counts reach the driver, so the cost
-does not depend on the number of rows.
+Rows are range-partitioned and sorted by the order and written once to the
+checkpoint folder, so the counting pass and the numbering pass read the very
+same partitions even if the input's order is not deterministic.  Every
+partition is counted (one number per partition) and numbers its own rows from
+its offset.  Only the per-partition counts reach the driver, so the cost does
+not depend on the number of rows.
 """
 
 from __future__ import annotations
@@ -15,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mailtrail.session import checkpoint_root
+
 
 def with_position(df: DataFrame, order_cols: Sequence[str], name: str = "position",
                   num_partitions: int | None = None) -> DataFrame:
@@ -23,8 +27,10 @@ def with_position(df: DataFrame, order_cols: Sequence[str], name: str = "positio
     Ties keep an arbitrary but consistent order.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     laid = (df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
+            .checkpoint(eager=True)
             .withColumn("_pid", F.spark_partition_id()))
     counts = {r["_pid"]: r["count"] for r in laid.groupBy("_pid").count().collect()}
     offsets, total = {}, 0

@@ -230,3 +230,55 @@ def approx_campaign_reach(report: DataFrame, rsd: float = 0.01) -> DataFrame:
         .cast("double").alias("openers"),
         F.approx_count_distinct(F.when(code == "CL", F.col("contact_id")), rsd)
         .cast("double").alias("clickers"))
+
+
+def email_domain(c) -> Column:
+    """Lower-case domain part of an email address, NULL when there is no '@'."""
+    c = F.col(c) if isinstance(c, str) else c
+    text = F.lower(F.trim(c))
+    return F.when(text.contains("@"), F.substring_index(text, "@", -1))
+
+
+def contact_domain_health(contacts: DataFrame, facts: DataFrame,
+                          deduped_feed: DataFrame) -> DataFrame:
+    """Per email domain of stored contacts: contacts, hard bounces, soft bounces
+    and opt-outs of those contacts, and the share of contacts hard-bounced.
+
+    Events are first totalled per contact, then joined to the contact table
+    (one row per contact), then summed per domain, so a large domain or a
+    busy contact is combined before every shuffle.
+    """
+    hard = (facts.filter(F.col("activity_type").isin("bounce", "unsubscribe"))
+            .groupBy(id_key("contact_id").alias("_ckey"))
+            .agg(F.count_if(_is("bounce")).alias("_hard"),
+                 F.count_if(_is("unsubscribe")).alias("_unsub")))
+    soft = (deduped_feed.filter((F.col("activity_type") == "bounce")
+                                & ~F.coalesce(F.col("bounce_type").isin(
+                                    "conn_perm", "sub_perm", "content_perm"), F.lit(False))
+                                & F.col("contact_id").isNotNull())
+            .groupBy(id_key("contact_id").alias("_ckey"))
+            .agg(F.count(F.lit(1)).alias("_soft")))
+    stored = (contacts.select(id_key("contact_id").alias("_ckey"),
+                              email_domain("contact_email").alias("domain"))
+              .filter(F.col("domain").isNotNull() & (F.col("domain") != "")))
+    per_contact = (stored.join(hard, "_ckey", "left").join(soft, "_ckey", "left")
+                   .fillna(0, ["_hard", "_unsub", "_soft"]))
+    return (per_contact.groupBy("domain").agg(
+        F.count(F.lit(1)).cast("bigint").alias("contacts"),
+        F.sum("_hard").cast("bigint").alias("hard_bounces"),
+        F.sum("_soft").cast("bigint").alias("soft_bounces"),
+        F.sum("_unsub").cast("bigint").alias("opt_outs"),
+        F.count_if(F.col("_hard") > 0).cast("bigint").alias("hard_bounced_contacts"))
+        .withColumn("hard_bounce_rate",
+                    F.col("hard_bounced_contacts") / F.col("contacts")))
+
+
+def message_daily_activity(facts: DataFrame) -> DataFrame:
+    """Per message and event day: sends, opens, clicks and distinct contacts."""
+    per_contact = (facts.groupBy("message_id", F.to_date("sent_at").alias("day"), "contact_id")
+                   .agg(F.count_if(_is("send")).alias("_s"), F.count_if(_is("open")).alias("_o"),
+                        F.count_if(_is("click")).alias("_c")))
+    return per_contact.groupBy("message_id", "day").agg(
+        F.sum("_s").cast("bigint").alias("sends"), F.sum("_o").cast("bigint").alias("opens"),
+        F.sum("_c").cast("bigint").alias("clicks"),
+        F.count(F.lit(1)).cast("bigint").alias("contacts"))

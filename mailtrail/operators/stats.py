@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailtrail import schemas
+from mailtrail.operators.activities import dedupe_activity_feed
 
 
 def activity_ingest_stats(feed: DataFrame) -> DataFrame:
@@ -13,10 +14,9 @@ def activity_ingest_stats(feed: DataFrame) -> DataFrame:
     or not) and the last event time.  Repeated landings count once because the
     count is over distinct event ids."""
     rows = feed.filter(F.col("activity_type").isin(schemas.ACTIVITY_TYPES))
-    per_event = (rows.groupBy("activity_id")
-                 .agg(F.min_by(F.struct("activity_type", "activity_at"), "landed_at").alias("_e"))
-                 .select(F.col("_e.activity_type").alias("type"),
-                         F.col("_e.activity_at").alias("at")))
+    per_event = (dedupe_activity_feed(rows.select("activity_id", "activity_type", "activity_at",
+                                                  "landed_at"))
+                 .select(F.col("activity_type").alias("type"), F.col("activity_at").alias("at")))
     return (per_event.groupBy("type", F.to_date("at").alias("day"))
             .agg(F.count(F.lit(1)).alias("total"), F.max("at").alias("last_event_at"))
             .select(F.lit("activity").alias("feed"), "type", "day", "total", "last_event_at"))

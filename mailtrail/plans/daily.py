@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -100,7 +101,8 @@ def daily_reporting_run(spark: SparkSession, feed: DataFrame, delivery_feed: Dat
     month = (F.col("year") == start.year) & (F.col("month") == start.month)
     facts = read_facts(spark, ws.facts, schemas.ACTIVITY_FACTS)
     forwards = read_facts(spark, ws.deliveries, schemas.DELIVERY_FACTS)
-    snapshot = ws.contacts(end.isoformat())
+    run_tag = f"{end.isoformat()}/{uuid.uuid4().hex}"
+    snapshot = ws.contacts(run_tag)
     stored = enrich_contacts(facts.filter(month), forwards.filter(month), contacts, directory,
                              midnight, snapshot)
     report = responses_for(report_actions(facts, forwards, start, end)
@@ -111,7 +113,7 @@ def daily_reporting_run(spark: SparkSession, feed: DataFrame, delivery_feed: Dat
     window = spark.createDataFrame([(start, end)], "window_from date, window_to date")
     stamped = mark_exported(mark_exported(runs, window, "started", midnight),
                             window, "finished", midnight)
-    write_snapshot(stamped, ws.path(f"ledger_exported/{end.isoformat()}"))
+    write_snapshot(stamped, ws.path(f"ledger_exported/{run_tag}"))
     return report.drop("slice_start"), snapshot
 
 

@@ -610,3 +610,17 @@ def stream_response_report(spark: SparkSession, base_dir: str) -> DataFrame:
     changelog.await_drained(sreport.stream_response_report(
         spark, root, Tables(spark, base_dir).contacts))
     return sreport.streamed_response_rows(spark, root)
+
+
+# Further analytics ---------------------------------------------------------------------
+
+def contact_domain_health(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bounces and opt-outs per email domain of the stored contacts."""
+    t = Tables(spark, base_dir)
+    return rol.contact_domain_health(t.contacts, _facts(t),
+                                     act.dedupe_activity_feed(t.activity_feed))
+
+
+def message_daily_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sends, opens, clicks and contacts per message and day."""
+    return rol.message_daily_activity(_facts(Tables(spark, base_dir)))

@@ -55,7 +55,7 @@ def write_monthly(df: DataFrame, path: str, ts_col: str, keys: Sequence[str],
     storable, refused = split_pre_2000(df, ts_col)
     rows = with_month(storable, ts_col) if "year" not in df.columns else storable
     if path_exists(spark, path):
-        stored = spark.read.parquet(path).select("year", "month", *keys)
+        stored = spark.read.schema(rows.schema).parquet(path).select("year", "month", *keys)
         if months:
             cond = None
             for y, m in months:
