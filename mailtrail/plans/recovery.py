@@ -15,7 +15,7 @@ from mailtrail import schemas
 from mailtrail.functions.literals import date_lit, ts_lit
 from mailtrail.operators.activities import attach_message_names, shape_activity_facts, with_month
 from mailtrail.operators.ledger import heartbeat, is_stale
-from mailtrail.operators.quality import late_events
+from mailtrail.operators.quality import landed_late, late_events
 from mailtrail.plans.ingest import IngestPaths, ingest_activity_window, labeled_activities
 from mailtrail.sources.sinks import path_exists, write_monthly, write_snapshot
 
@@ -90,7 +90,7 @@ def recover_late_events(feed: DataFrame, directory: DataFrame, messages: DataFra
     spark = feed.sparkSession
     facts = facts_with_landing(labeled_activities(feed, directory), messages)
     late = late_events(facts, grace_seconds)
-    recovered = facts.join(late.select("activity_id"), "activity_id", "left_semi")
+    recovered = facts.filter(landed_late(grace_seconds))
     write_monthly(recovered.select(*[f.name for f in schemas.ACTIVITY_FACTS.fields]),
                   facts_path, "sent_at", ["activity_id"])
     if ledger_path and new_ledger_path and path_exists(spark, ledger_path):
