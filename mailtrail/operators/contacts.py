@@ -120,37 +120,25 @@ def contact_changes(resolved: DataFrame, tombstones: DataFrame) -> DataFrame:
     return found.unionByName(missing)
 
 
-def merge_contacts(contacts: DataFrame, changes: DataFrame, as_of=None) -> DataFrame:
-    """Apply contact changes to the stored dimension.
-
-    A new id is inserted with its email (NULL becomes ''), campaign code, cell
-    code and run date, ``added_at = as_of``, zero bounce counts and
-    ``valid = 'Y'``.  A known id keeps every column except ``contact_email``
-    and ``modified_at``.  When ``as_of`` is None each change row carries its
-    own ``as_of`` column (a replay of several days).  Changes are reduced to
-    one per id key (the lowest id text wins); the stored table meets them
-    through a left join, so when the changes are small Spark broadcasts them
-    and the stored rows are not shuffled.
-    """
+def one_change_per_key(changes: DataFrame, as_of=None) -> DataFrame:
+    """Changes reduced to one per id key (the lowest id text wins), with the
+    time they take effect: ``as_of``, or the changes' own ``as_of`` column."""
     when_col = F.col("as_of") if as_of is None else ts_lit(as_of)
     keyed = changes.select(
         id_key("contact_id").alias("_ckey"),
         F.struct("contact_id", "contact_email", "campaign_cd", "cell_cd",
                  F.col("rundate").cast("timestamp_ntz").alias("rundate"),
                  when_col.cast("timestamp_ntz").alias("as_of")).alias("_c"))
-    one = keyed.groupBy("_ckey").agg(F.min_by("_c", "_c.contact_id").alias("_c"))
-    stored = contacts.withColumn("_ckey", id_key("contact_id"))
-    hit = F.col("_c").isNotNull()
-    updated = stored.join(one, "_ckey", "left").select(*[
-        F.when(hit, F.coalesce("_c.contact_email", F.lit(""))).otherwise(F.col(c)).alias(c)
-        if c == "contact_email" else
-        F.when(hit, F.col("_c.as_of")).otherwise(F.col(c)).alias(c)
-        if c == "modified_at" else F.col(c)
-        for c in CONTACT_COLUMNS])
-    new = one.join(stored.select("_ckey"), "_ckey", "left_anti")
-    null = {f.name: F.lit(None).cast(f.dataType) for f in schemas.CONTACTS.fields}
-    values = {
-        **null,
+    return keyed.groupBy("_ckey").agg(F.min_by("_c", "_c.contact_id").alias("_c"))
+
+
+def new_contact_rows(one: DataFrame, stored_keys: DataFrame) -> DataFrame:
+    """Contact rows for the changes whose key is not stored: email (NULL becomes
+    ''), campaign attributes, zero bounce counts, ``valid = 'Y'`` and
+    ``added_at`` the change time; every other column NULL."""
+    new = one.join(stored_keys, "_ckey", "left_anti")
+    values = {f.name: F.lit(None).cast(f.dataType) for f in schemas.CONTACTS.fields}
+    values.update({
         "contact_id": F.col("_c.contact_id"),
         "contact_email": F.coalesce("_c.contact_email", F.lit("")),
         "campaign_cd": F.col("_c.campaign_cd"),
@@ -160,9 +148,42 @@ def merge_contacts(contacts: DataFrame, changes: DataFrame, as_of=None) -> DataF
         "hard_bounce_count": F.lit(0).cast("bigint"),
         "valid": F.lit("Y"),
         "added_at": F.col("_c.as_of"),
-    }
-    inserted = new.select(*[values[c].alias(c) for c in CONTACT_COLUMNS])
-    return updated.unionByName(inserted)
+    })
+    return new.select(*[values[c].alias(c) for c in CONTACT_COLUMNS])
+
+
+def merge_contacts(contacts: DataFrame, changes: DataFrame, as_of=None) -> DataFrame:
+    """Apply contact changes to the stored dimension.
+
+    A new id is inserted (see ``new_contact_rows``).  A known id keeps every
+    column except ``contact_email``, which takes the change's email (NULL
+    becomes ''), and ``modified_at``.  When ``as_of`` is None each change row
+    carries its own ``as_of`` column (a replay of several days).  The stored
+    table meets the changes through a left join, so when the changes are
+    small Spark broadcasts them and the stored rows are not shuffled.
+    """
+    one = one_change_per_key(changes, as_of)
+    stored = contacts.withColumn("_ckey", id_key("contact_id"))
+    hit = F.col("_c").isNotNull()
+    updated = stored.join(one, "_ckey", "left").select(*[
+        F.when(hit, F.coalesce("_c.contact_email", F.lit(""))).otherwise(F.col(c)).alias(c)
+        if c == "contact_email" else
+        F.when(hit, F.col("_c.as_of")).otherwise(F.col(c)).alias(c)
+        if c == "modified_at" else F.col(c)
+        for c in CONTACT_COLUMNS])
+    return updated.unionByName(new_contact_rows(one, stored.select("_ckey")))
+
+
+def insert_new_contacts(contacts: DataFrame, changes: DataFrame, as_of=None) -> DataFrame:
+    """The stored table plus a new row for every change whose id it lacks.
+
+    The insert-only half of ``merge_contacts``: stored rows pass through
+    untouched (a union, no join of the stored rows); only the stored id keys
+    meet the changes.
+    """
+    keys = contacts.select(id_key("contact_id").alias("_ckey"))
+    return contacts.select(*CONTACT_COLUMNS).unionByName(
+        new_contact_rows(one_change_per_key(changes, as_of), keys))
 
 
 def flag_has_email(contacts: DataFrame) -> DataFrame:

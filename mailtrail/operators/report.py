@@ -16,21 +16,21 @@ from mailtrail import schemas
 from mailtrail.functions.actions import action_code, action_desc
 from mailtrail.functions.formatting import format_ts, pipe_line, text_or_empty
 from mailtrail.functions.ids import id_key
-from mailtrail.operators.windows import filter_window
+from mailtrail.operators.windows import filter_window, prune_months
 
 REPORT_HEADER = "|".join(schemas.REPORT_COLUMNS)
 
 
 def activity_actions(facts: DataFrame, start=None, end=None) -> DataFrame:
     """Activity facts of ``[start, end)`` as ``(contact_id, type, action_at)``."""
-    rows = filter_window(facts, "sent_at", start, end, "half_open")
+    rows = filter_window(prune_months(facts, start, end), "sent_at", start, end, "half_open")
     return rows.select("contact_id", F.col("activity_type").alias("type"),
                        F.col("sent_at").alias("action_at"))
 
 
 def forward_actions(deliveries: DataFrame, start=None, end=None) -> DataFrame:
     """Merged forward deliveries of ``[start, end)`` as ``(contact_id, type, action_at)``."""
-    rows = filter_window(deliveries, "start", start, end, "half_open")
+    rows = filter_window(prune_months(deliveries, start, end), "start", start, end, "half_open")
     return rows.select("contact_id", F.lit(schemas.FORWARD_TYPE).alias("type"),
                        F.col("start").alias("action_at"))
 

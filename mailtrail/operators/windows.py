@@ -41,3 +41,31 @@ def filter_window(df: DataFrame, cols: Sequence[str] | str, start, end,
     cols = [cols] if isinstance(cols, str) else list(cols)
     cond = window_condition(cols, start, end, mode)
     return df if cond is None else df.filter(cond)
+
+
+def _month_number(value) -> int | None:
+    import datetime as dt
+    if value is None:
+        return None
+    if isinstance(value, dt.date):
+        return value.year * 100 + value.month
+    text = str(value).strip()
+    return int(text[:4]) * 100 + int(text[5:7])
+
+
+def prune_months(df: DataFrame, start, end) -> DataFrame:
+    """Add a ``year, month`` predicate covering ``[start, end]`` when the frame
+    carries those columns.
+
+    On a table partitioned by ``year, month`` this becomes a partition filter,
+    which Catalyst does not derive from a predicate on the event time itself;
+    on other frames it is a cheap row filter that never drops a row of the
+    window.
+    """
+    if start is None or end is None or not {"year", "month"} <= set(df.columns):
+        return df
+    lo, hi = _month_number(start), _month_number(end)
+    if lo is None or hi is None:
+        return df
+    ym = F.col("year") * 100 + F.col("month")
+    return df.filter((ym >= lo) & (ym <= hi))

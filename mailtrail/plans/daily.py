@@ -26,7 +26,7 @@ from mailtrail import schemas
 from mailtrail.functions.formatting import pipe_line
 from mailtrail.functions.ids import canonical_contact_id, id_key
 from mailtrail.functions.literals import date_lit
-from mailtrail.operators.contacts import (contact_changes, merge_contacts, resolve_contacts,
+from mailtrail.operators.contacts import (contact_changes, insert_new_contacts, resolve_contacts,
                                           stored_email_keys, tombstone_unresolved)
 from mailtrail.operators.deliveries import explode_recipients
 from mailtrail.operators.ledger import mark_exported
@@ -175,7 +175,7 @@ def backfill_window_range(spark: SparkSession, feed: DataFrame, delivery_feed: D
     stored_forwards = read_facts(spark, ws.deliveries, schemas.DELIVERY_FACTS)
     changes = first_seen_changes(stored_facts, stored_forwards, contacts, directory)
     snapshot = ws.contacts("final")
-    write_snapshot(merge_contacts(contacts, changes), snapshot)
+    write_snapshot(insert_new_contacts(contacts, changes), snapshot)
     final = spark.read.schema(schemas.CONTACTS).parquet(snapshot)
     actions = report_actions(stored_facts, stored_forwards, start, end).withColumn(
         "slice_start", F.to_date("action_at"))

@@ -14,6 +14,7 @@ and append them the same way.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -89,38 +90,80 @@ class IngestPaths:
     ledger: str
 
 
+def _window_stats(labeled: DataFrame, types: Sequence[str]) -> DataFrame:
+    seen = (labeled.filter(F.col("activity_type").isin(types))
+            .groupBy(F.col("activity_type").alias("type"))
+            .agg(F.count(F.lit(1)).alias("total"), F.max("activity_at").alias("last_event_at")))
+    requested = labeled.sparkSession.createDataFrame([(t,) for t in types], "type string")
+    return (requested.join(seen, "type", "left")
+            .select(F.lit("activity").alias("feed"), "type",
+                    F.coalesce("total", F.lit(0)).alias("total"), "last_event_at"))
+
+
+def _day_chunks(start, end, days: int) -> list[tuple[dt.datetime, dt.datetime]]:
+    lo, hi = _as_datetime(start), _as_datetime(end)
+    out = []
+    while lo < hi:
+        nxt = min(lo + dt.timedelta(days=days), hi)
+        out.append((lo, nxt))
+        lo = nxt
+    return out
+
+
+def _as_datetime(value) -> dt.datetime:
+    if isinstance(value, dt.datetime):
+        return value
+    if isinstance(value, dt.date):
+        return dt.datetime(value.year, value.month, value.day)
+    return dt.datetime.fromisoformat(str(value).strip())
+
+
 def ingest_activity_window(feed: DataFrame, directory: DataFrame, messages: DataFrame,
                            paths: IngestPaths, start, end,
                            types: Sequence[str] | None = None,
-                           run_id_base: int = 0, as_of=None) -> DataFrame:
-    """Ingest activity events of ``[start, end)`` and return the ledger rows written.
-
-    The labeled events are persisted for the two writes (quarantine, facts);
-    a lost executor's blocks are recomputed from the scan.
+                           run_id_base: int = 0, as_of=None,
+                           chunk_days: int | None = None) -> DataFrame:
+    """Ingest activity events of ``[start, end)`` and return the ledger.
+
+    The labeled events of a chunk are persisted for the two writes
+    (quarantine, facts); a lost executor's blocks are recomputed from the
+    scan.  With ``chunk_days`` the window is taken in chunks in time order, and
+    after each chunk one ledger row per type records the progress (events so
+    far, last event time) with a heartbeat and no finish time, so a stopped run
+    can be resumed from its last event time.  The final rows carry the finish
+    time.  Per-chunk figures reach the driver as one row per type.
     """
     types = check_activity_types(types)
-    labeled = labeled_activities(feed, directory, start, end, types).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    try:
-        rejected = labeled.filter(F.col("reason").isNotNull()).withColumnRenamed(
-            "reason", "reject_reason")
-        rejected.write.mode("append").parquet(paths.quarantine)
-        facts = facts_from_labeled(labeled, messages)
-        write_monthly(facts, paths.facts, "sent_at", ["activity_id"],
-                      months_between_bounds(start, end))
-        seen = (labeled.filter(F.col("activity_type").isin(types))
-                .groupBy(F.col("activity_type").alias("type"))
-                .agg(F.count(F.lit(1)).alias("total"), F.max("activity_at").alias("last_event_at"))
-                .withColumn("feed", F.lit("activity")))
-        requested = labeled.sparkSession.createDataFrame([(t,) for t in types], "type string")
-        stats = (requested.join(seen, "type", "left")
-                 .select(F.lit("activity").alias("feed"), "type",
-                         F.coalesce("total", F.lit(0)).alias("total"), "last_event_at"))
-        ledger = ledger_rows(stats, start, end, run_id_base, as_of or end)
-        ledger.write.mode("append").parquet(paths.ledger)
-    finally:
-        labeled.unpersist()
-    return labeled.sparkSession.read.parquet(paths.ledger)
+    spark = feed.sparkSession
+    chunks = _day_chunks(start, end, chunk_days) if chunk_days else [(start, end)]
+    totals = {t: 0 for t in types}
+    last: dict[str, dt.datetime | None] = {t: None for t in types}
+    for i, (lo, hi) in enumerate(chunks):
+        labeled = labeled_activities(feed, directory, lo, hi, types).persist(
+            StorageLevel.MEMORY_AND_DISK)
+        try:
+            rejected = labeled.filter(F.col("reason").isNotNull()).withColumnRenamed(
+                "reason", "reject_reason")
+            rejected.write.mode("append").parquet(paths.quarantine)
+            facts = facts_from_labeled(labeled, messages)
+            write_monthly(facts, paths.facts, "sent_at", ["activity_id"],
+                          months_between_bounds(lo, hi), (lo, hi))
+            for r in _window_stats(labeled, types).collect():
+                totals[r["type"]] += r["total"]
+                if r["last_event_at"] is not None:
+                    last[r["type"]] = max(filter(None, [last[r["type"]], r["last_event_at"]]))
+        finally:
+            labeled.unpersist()
+        finished = i + 1 == len(chunks)
+        stats = spark.createDataFrame(
+            [("activity", t, totals[t], last[t]) for t in types],
+            "feed string, type string, total bigint, last_event_at timestamp_ntz")
+        stamp = as_of or (end if finished else dt.datetime.now().replace(microsecond=0))
+        rows = ledger_rows(stats, start, end, run_id_base, stamp)
+        if not finished:
+            rows = rows.withColumn("finished_at", F.lit(None).cast("timestamp_ntz"))
+        rows.write.mode("append").parquet(paths.ledger)
+    return spark.read.schema(schemas.RUN_LOG).parquet(paths.ledger)
 
 
 def ingest_delivery_window(feed: DataFrame, paths: IngestPaths, start, end,
@@ -129,7 +172,7 @@ def ingest_delivery_window(feed: DataFrame, paths: IngestPaths, start, end,
     """Ingest forward deliveries of ``[start, end)``; return the ledger rows written."""
     facts = delivery_facts(feed, start, end, first_recipient_only)
     write_monthly(facts, paths.facts, "start", ["delivery_id", "contact_id"],
-                  months_between_bounds(start, end))
+                  months_between_bounds(start, end), (start, end))
     rows = select_deliveries(feed, start, end, [schemas.FORWARD_TYPE])
     seen = rows.agg(F.count_distinct("delivery_id").alias("total"),
                     F.max("start").alias("last_event_at"))

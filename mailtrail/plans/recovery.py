@@ -31,22 +31,27 @@ def facts_with_landing(labeled: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def interrupted_run_state(runs: DataFrame, start, as_of) -> dict | None:
-    """State of the newest activity run of the window starting at ``start``:
-    whether it finished, whether its heartbeat is stale, and the earliest last
-    event time over its type rows (None when a type saw no event)."""
+    """State of the newest activity run of each type for the window starting at
+    ``start``, combined: whether every type finished, whether any failed,
+    whether every heartbeat is stale, and the earliest recorded last event
+    time (``no_event`` when some type recorded none).  The newest row of a
+    run is the one with the latest heartbeat, since progress rows share the
+    run id."""
     rows = runs.filter((F.col("feed") == "activity") & (F.col("window_from") == date_lit(start)))
-    newest = rows.agg(F.max("run_id").alias("run_id")).first()["run_id"]
-    if newest is None:
-        return None
-    run = rows.filter(F.col("run_id") == newest)
-    r = run.agg(
+    order = F.struct(F.col("run_id"), heartbeat().alias("_hb"))
+    newest = (rows.groupBy("type")
+              .agg(F.max_by(F.struct("finished_at", "message", "modified_at", "started_at",
+                                     "last_event_at", "run_id"), order).alias("_r"))
+              .select("type", "_r.*"))
+    r = newest.agg(
+        F.count(F.lit(1)).alias("n"),
         F.bool_and(F.col("finished_at").isNotNull()).alias("finished"),
         F.bool_or(F.col("message").isNotNull()).alias("failed"),
         F.bool_and(is_stale(as_of)).alias("stale"),
-        F.max(heartbeat()).alias("heartbeat"),
         F.min("last_event_at").alias("last_event_at"),
-        F.bool_or(F.col("last_event_at").isNull()).alias("no_event")).first()
-    return r.asDict() | {"run_id": newest}
+        F.bool_or(F.col("last_event_at").isNull()).alias("no_event"),
+        F.max("run_id").alias("run_id")).first()
+    return None if not r["n"] else r.asDict()
 
 
 def resume_activity_ingest(feed: DataFrame, directory: DataFrame, messages: DataFrame,

@@ -42,3 +42,20 @@ def test_no_python_udf(spark, sf001, name):
 def test_no_explicit_broadcast_hints(spark, sf001):
     plan = jobs.response_report(spark, sf001)._jdf.queryExecution().logical().toString()
     assert "broadcast" not in plan.lower()
+
+
+def test_stored_facts_are_pruned_by_month(spark, sf0001, tmp_path):
+    from mailtrail.operators.report import report_actions
+    from mailtrail.plans.ingest import activity_facts, delivery_facts
+    from mailtrail.sources.sinks import write_monthly
+    from mailtrail.sources.tables import Tables
+    t = Tables(spark, sf0001)
+    path, fpath = str(tmp_path / "facts"), str(tmp_path / "fwd")
+    write_monthly(activity_facts(t.activity_feed, t.contact_directory, t.messages), path,
+                  "sent_at", ["activity_id"])
+    write_monthly(delivery_facts(t.delivery_feed), fpath, "start", ["delivery_id", "contact_id"])
+    actions = report_actions(spark.read.parquet(path), spark.read.parquet(fpath),
+                             "2024-02-14", "2024-02-15")
+    plan = _plan(actions)
+    assert plan.count("PartitionFilters: [") >= 2
+    assert "PartitionFilters: []" not in plan
