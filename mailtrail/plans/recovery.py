@@ -34,11 +34,12 @@ def interrupted_run_state(runs: DataFrame, start, as_of) -> dict | None:
     """State of the newest activity run of each type for the window starting at
     ``start``, combined: whether every type finished, whether any failed,
     whether every heartbeat is stale, and the earliest recorded last event
-    time (``no_event`` when some type recorded none).  The newest row of a
-    run is the one with the latest heartbeat, since progress rows share the
-    run id."""
+    time (``no_event`` when some type recorded none).  Progress rows share
+    their run's id; within a run the finished row wins, then the latest
+    heartbeat."""
     rows = runs.filter((F.col("feed") == "activity") & (F.col("window_from") == date_lit(start)))
-    order = F.struct(F.col("run_id"), heartbeat().alias("_hb"))
+    order = F.struct(F.col("run_id"), F.col("finished_at").isNotNull().alias("_done"),
+                     heartbeat().alias("_hb"))
     newest = (rows.groupBy("type")
               .agg(F.max_by(F.struct("finished_at", "message", "modified_at", "started_at",
                                      "last_event_at", "run_id"), order).alias("_r"))
@@ -56,7 +57,8 @@ def interrupted_run_state(runs: DataFrame, start, as_of) -> dict | None:
 
 def resume_activity_ingest(feed: DataFrame, directory: DataFrame, messages: DataFrame,
                            paths: IngestPaths, start, end, as_of,
-                           types: Sequence[str] | None = None, run_id_base: int = 0) -> str:
+                           types: Sequence[str] | None = None, run_id_base: int = 0,
+                           chunk_days: int | None = 7) -> str:
     """Finish an activity ingest of ``[start, end)`` that stopped part way.
 
     The ledger's newest run of the window decides: a finished run needs
@@ -64,7 +66,8 @@ def resume_activity_ingest(feed: DataFrame, directory: DataFrame, messages: Data
     run resumes from its recorded last event time (inclusive), or from the
     window start when it recorded none.  The resumed read overlaps what was
     written, and the sink skips stored events, so the facts end as if the run
-    had never stopped.  Returns what was done: ``done``, ``resumed`` or
+    had never stopped.  The restarted ingest records its progress every
+    ``chunk_days``.  Returns what was done: ``done``, ``resumed`` or
     ``started``.
     """
     spark = feed.sparkSession
@@ -80,7 +83,7 @@ def resume_activity_ingest(feed: DataFrame, directory: DataFrame, messages: Data
     if state and not state["no_event"] and state["last_event_at"] is not None:
         resume_from = state["last_event_at"]
     ingest_activity_window(feed, directory, messages, paths, resume_from, end, types,
-                           run_id_base=run_id_base, as_of=as_of)
+                           run_id_base=run_id_base, as_of=as_of, chunk_days=chunk_days)
     return "resumed" if state else "started"
 
 
