@@ -122,7 +122,8 @@ def ingest_activity_window(feed: DataFrame, directory: DataFrame, messages: Data
                            paths: IngestPaths, start, end,
                            types: Sequence[str] | None = None,
                            run_id_base: int = 0, as_of=None,
-                           chunk_days: int | None = None) -> DataFrame:
+                           chunk_days: int | None = None,
+                           ledger_window: tuple | None = None) -> DataFrame:
     """Ingest activity events of ``[start, end)`` and return the ledger.
 
     The labeled events of a chunk are persisted for the two writes
@@ -132,6 +133,8 @@ def ingest_activity_window(feed: DataFrame, directory: DataFrame, messages: Data
     far, last event time) with a heartbeat and no finish time, so a stopped run
     can be resumed from its last event time.  The final rows carry the finish
     time.  Per-chunk figures reach the driver as one row per type.
+    ``ledger_window`` names the run's window when this call covers only its
+    tail (a resumed run); the finished rows then count the whole window.
     """
     types = check_activity_types(types)
     spark = feed.sparkSession
@@ -155,11 +158,16 @@ def ingest_activity_window(feed: DataFrame, directory: DataFrame, messages: Data
         finally:
             labeled.unpersist()
         finished = i + 1 == len(chunks)
+        w_start, w_end = ledger_window or (start, end)
+        if finished and ledger_window:
+            whole = dedupe_activity_feed(select_activities(feed, w_start, w_end, types))
+            for r in _window_stats(whole, types).collect():
+                totals[r["type"]], last[r["type"]] = r["total"], r["last_event_at"]
         stats = spark.createDataFrame(
             [("activity", t, totals[t], last[t]) for t in types],
             "feed string, type string, total bigint, last_event_at timestamp_ntz")
         stamp = as_of or (end if finished else dt.datetime.now().replace(microsecond=0))
-        rows = ledger_rows(stats, start, end, run_id_base, stamp)
+        rows = ledger_rows(stats, w_start, w_end, run_id_base, stamp)
         if not finished:
             rows = rows.withColumn("finished_at", F.lit(None).cast("timestamp_ntz"))
         rows.write.mode("append").parquet(paths.ledger)

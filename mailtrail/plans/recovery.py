@@ -83,7 +83,8 @@ def resume_activity_ingest(feed: DataFrame, directory: DataFrame, messages: Data
     if state and not state["no_event"] and state["last_event_at"] is not None:
         resume_from = state["last_event_at"]
     ingest_activity_window(feed, directory, messages, paths, resume_from, end, types,
-                           run_id_base=run_id_base, as_of=as_of, chunk_days=chunk_days)
+                           run_id_base=run_id_base, as_of=as_of, chunk_days=chunk_days,
+                           ledger_window=(start, end))
     return "resumed" if state else "started"
 
 
