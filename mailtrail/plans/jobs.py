@@ -560,7 +560,8 @@ def stream_delivery_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(schemas.DELIVERY_FACTS).parquet(path)
 
 
-def _drain_fact_streams(spark: SparkSession, base_dir: str, name: str, delay="21 days") -> str:
+def _drain_fact_streams(spark: SparkSession, base_dir: str, name: str,
+                        delay="21 days") -> tuple[str, str]:
     from mailtrail.streaming import changelog, facts as sfacts
     t = Tables(spark, base_dir)
     root = _stream_root(spark, name)
@@ -568,8 +569,7 @@ def _drain_fact_streams(spark: SparkSession, base_dir: str, name: str, delay="21
         spark, feeds.activity_feed_path(base_dir), t.contact_directory, t.messages, root, delay))
     changelog.await_drained(sfacts.stream_delivery_facts(
         spark, feeds.delivery_feed_path(base_dir), root))
-    sfacts.compact_delivery_facts(spark, root)
-    return root
+    return root, sfacts.compact_delivery_facts(spark, root)
 
 
 def stream_engagement_daily(spark: SparkSession, base_dir: str, delay="21 days") -> DataFrame:
@@ -597,18 +597,18 @@ def stream_ingest_stats(spark: SparkSession, base_dir: str, start="2024-01-01",
 def stream_pending_contacts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Drain both fact streams into the contacts awaiting a directory lookup."""
     from mailtrail.streaming import aggregates, changelog
-    root = _drain_fact_streams(spark, base_dir, "stream_pending_contacts")
+    root, forwards = _drain_fact_streams(spark, base_dir, "stream_pending_contacts")
     changelog.await_drained(aggregates.stream_pending_contacts(
-        spark, root, Tables(spark, base_dir).contacts))
+        spark, root, Tables(spark, base_dir).contacts, forwards))
     return aggregates.pending_contacts_state(spark, root)
 
 
 def stream_response_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Drain both fact streams through the streaming response report; the rows emitted."""
     from mailtrail.streaming import changelog, report as sreport
-    root = _drain_fact_streams(spark, base_dir, "stream_response_report")
+    root, forwards = _drain_fact_streams(spark, base_dir, "stream_response_report")
     changelog.await_drained(sreport.stream_response_report(
-        spark, root, Tables(spark, base_dir).contacts))
+        spark, root, Tables(spark, base_dir).contacts, forwards))
     return sreport.streamed_response_rows(spark, root)
 
 

@@ -155,10 +155,10 @@ EXTRACT_OPTIONS = {
 
 
 def write_extract(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write an extract: ``|`` separator, header, every field in double quotes,
-    ``\\n`` line ends.  NULLs must already be rendered as text."""
+    """Write an extract into a new folder: ``|`` separator, header, every field
+    in double quotes, ``\\n`` line ends.  NULLs must already be rendered as text."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**EXTRACT_OPTIONS).csv(path)
+    out.write.mode("errorifexists").options(**EXTRACT_OPTIONS).csv(path)
 
 
 def read_extract(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:

@@ -17,7 +17,7 @@ from mailtrail.streaming.facts import read_stream, stream_paths
 
 
 def stream_response_report(spark: SparkSession, root: str, contacts: DataFrame,
-                           delivery_path: str | None = None, clock: str = "24h",
+                           delivery_path: str, clock: str = "24h",
                            trigger: dict | None = None):
     """Emit response rows as activity facts and forward rows arrive.
 
@@ -28,8 +28,7 @@ def stream_response_report(spark: SparkSession, root: str, contacts: DataFrame,
     """
     paths = stream_paths(root)
     facts = read_stream(spark, schemas.ACTIVITY_FACTS, paths["activity_facts"])
-    forwards = read_stream(spark, schemas.DELIVERY_FACTS,
-                           delivery_path or paths["delivery_facts"])
+    forwards = read_stream(spark, schemas.DELIVERY_FACTS, delivery_path)
     actions = activity_actions(facts).unionByName(forward_actions(forwards))
     rows = responses_for(actions, contacts, clock)
 

@@ -59,3 +59,31 @@ def test_stored_facts_are_pruned_by_month(spark, sf0001, tmp_path):
     plan = _plan(actions)
     assert plan.count("PartitionFilters: [") >= 2
     assert "PartitionFilters: []" not in plan
+
+
+def test_hot_contact_is_split_when_contacts_are_not_broadcast(spark, sf001):
+    """With broadcasts off and skew thresholds scaled to the sample size, the
+    report's join of facts to contacts splits the partition of the seed-inbox
+    contact (about a tenth of all events) across tasks."""
+    conf = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16KB",
+        "spark.sql.shuffle.partitions": "32",
+    }
+    old = {k: spark.conf.get(k, None) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        df = jobs.response_report(spark, sf001, "2024-01-01", "2024-04-01")
+        df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "SortMergeJoin" in plan and "skew=true" in plan
