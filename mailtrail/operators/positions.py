@@ -3,19 +3,19 @@
 Rows are range-partitioned and sorted by the order and written once to the
 checkpoint folder, so the counting pass and the numbering pass read the very
 same partitions even if the input's order is not deterministic.  Every
-partition is counted (one number per partition) and numbers its own rows from
-its offset.  Only the per-partition counts reach the driver, so the cost does
-not depend on the number of rows.
+partition is counted, and each row's position is its partition's offset plus
+its index inside the partition, which ``monotonically_increasing_id`` encodes
+in its low 33 bits.  Only the per-partition counts reach the driver, and the
+offset table holds one row per partition, so the cost does not depend on the
+number of rows and everything stays inside the JVM.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from mailtrail.session import checkpoint_root
 
@@ -31,22 +31,16 @@ def with_position(df: DataFrame, order_cols: Sequence[str], name: str = "positio
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     laid = (df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
             .checkpoint(eager=True)
-            .withColumn("_pid", F.spark_partition_id()))
-    counts = {r["_pid"]: r["count"] for r in laid.groupBy("_pid").count().collect()}
-    offsets, total = {}, 0
-    for pid in sorted(counts):
-        offsets[pid] = total
-        total += counts[pid]
-    schema = T.StructType(laid.schema.fields + [T.StructField(name, T.LongType(), False)])
-
-    def number(batches):
-        seen = 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            start = offsets.get(int(pdf["_pid"].iloc[0]), 0) + seen + 1
-            pdf[name] = pd.RangeIndex(start, start + len(pdf)).astype("int64")
-            seen += len(pdf)
-            yield pdf
-
-    return laid.mapInPandas(number, schema).drop("_pid")
+            .withColumn("_pid", F.spark_partition_id())
+            .withColumn("_mid", F.monotonically_increasing_id()))
+    counts = sorted((r["_pid"], r["count"]) for r in laid.groupBy("_pid").count().collect())
+    offsets, total = [], 0
+    for pid, count in counts:
+        offsets.append((pid, total))
+        total += count
+    table = spark.createDataFrame(offsets or [(0, 0)], "_pid int, _offset bigint")
+    index = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
+    # One row per partition: its size is bounded by the partition count.
+    return (laid.join(F.broadcast(table), "_pid", "left")
+            .withColumn(name, (F.col("_offset") + index + 1).cast("bigint"))
+            .drop("_pid", "_mid", "_offset"))
