@@ -55,6 +55,19 @@ def _forwards(t: Tables, start=None, end=None) -> DataFrame:
     return ing.delivery_facts(t.delivery_feed, start, end)
 
 
+def _sliced_inputs(t: Tables, lo: dt.date, hi: dt.date) -> tuple[DataFrame, DataFrame]:
+    """Facts and forward rows as ingests over each month slice of ``[lo, hi)``
+    make them (landings merge within their slice), unioned."""
+    facts = forwards = None
+    for s, e in exp.month_slices(lo, hi):
+        f, d = _facts(t, s, e), _forwards(t, s, e)
+        facts = f if facts is None else facts.unionByName(f)
+        forwards = d if forwards is None else forwards.unionByName(d)
+    if facts is None:
+        return _facts(t, lo, hi), _forwards(t, lo, hi)
+    return facts, forwards
+
+
 # Reading and validating landed events ---------------------------------------------------
 
 def read_activity_feed(spark: SparkSession, base_dir: str, start="2024-03-01 00:00:00",
@@ -330,9 +343,9 @@ def write_response_files(spark: SparkSession, base_dir: str, start="2023-12-20",
     t = Tables(spark, base_dir)
     lo, hi = exp.resolve_export_range(start, end)
     path = new_work_dir(spark, "write_response_files") + "/responses"
+    facts, forwards = _sliced_inputs(t, lo, hi)
     for _ in range(2):
-        exp.export_response_report(_facts(t, lo, hi), _forwards(t, lo, hi), t.contacts, None,
-                                   start, end, path)
+        exp.export_response_report(facts, forwards, t.contacts, None, start, end, path)
     return sinks.read_response_files(spark, path)
 
 
@@ -342,9 +355,9 @@ def export_response_report(spark: SparkSession, base_dir: str, start="2024-01-20
     t = Tables(spark, base_dir)
     lo, hi = exp.resolve_export_range(start, end)
     root = new_work_dir(spark, "export_response_report")
-    rows = exp.export_response_report(_facts(t, lo, hi), _forwards(t, lo, hi), t.contacts,
-                                      t.run_log, start, end, root + "/responses",
-                                      root + "/ledger", as_of)
+    facts, forwards = _sliced_inputs(t, lo, hi)
+    rows = exp.export_response_report(facts, forwards, t.contacts, t.run_log, start, end,
+                                      root + "/responses", root + "/ledger", as_of)
     return rows.select("slice_start", *schemas.REPORT_COLUMNS)
 
 

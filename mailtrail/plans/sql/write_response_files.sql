@@ -12,7 +12,11 @@ rows AS (
                CASE WHEN contains(cell_cd, '|') OR contains(cell_cd, '"')
                     THEN '"' || replace(cell_cd, '"', '""') || '"' ELSE cell_cd END,
                rundate, action_type_desc, action_type_code, action_date) AS line
-    FROM @include(report_rows, rstart=2023-12-20 00:00:00, rend=2024-02-10 00:00:00) r
+    FROM (SELECT * FROM @include(report_rows, rstart=2023-12-20 00:00:00, rend=2024-01-01 00:00:00) r1
+          UNION ALL
+          SELECT * FROM @include(report_rows, rstart=2024-01-01 00:00:00, rend=2024-02-01 00:00:00) r2
+          UNION ALL
+          SELECT * FROM @include(report_rows, rstart=2024-02-01 00:00:00, rend=2024-02-10 00:00:00) r3) r
 )
 SELECT slice_start, line FROM rows
 UNION ALL

@@ -195,3 +195,22 @@ def test_empty_slice_gets_header_only(spark, tmp_path):
     got = sorted((r.slice_start.isoformat(), r.line)
                  for r in read_response_files(spark, path).collect())
     assert got == [("2024-01-01", "h1|h2"), ("2024-01-01", "x|y"), ("2024-02-01", "h1|h2")]
+
+
+def test_bad_export_ranges_write_nothing(spark, tmp_path):
+    import os
+
+    import pytest
+
+    from mailtrail.plans.export import export_response_report, month_slices, resolve_export_range
+    feed, deliveries, directory, messages, contacts = golden.frames(spark)
+    facts = activity_facts(feed, directory, messages)
+    fwd = delivery_facts(deliveries)
+    for lo, hi in [("2024-02-10", "2024-01-01"), ("2024/01/05", None), ("2024-02-30", None),
+                   (" 2024-01-01", "2024-02-01"), ("2024-13", None)]:
+        path = str(tmp_path / f"x{abs(hash((lo, hi)))}")
+        with pytest.raises(ValueError):
+            export_response_report(facts, fwd, contacts, None, lo, hi, path)
+        assert not os.path.exists(path)
+    assert resolve_export_range("2024-02", None) == (dt.date(2024, 2, 1), dt.date(2024, 3, 1))
+    assert month_slices(dt.date(2024, 1, 10), dt.date(2024, 1, 10)) == []
