@@ -51,8 +51,15 @@ def new_first_landings(batch: DataFrame, batch_id: int, registry_path: str,
 
 
 def record_first_landings(firsts: DataFrame, batch_id: int, registry_path: str) -> None:
-    """Add the ids a batch took; rewriting the same batch replaces its rows."""
+    """Add the ids a batch took; rewriting the same batch replaces its rows.
+
+    Rows are range-partitioned by landing day and id, so each task writes a
+    contiguous stretch of days (few files per day) and a busy day is still
+    spread over several tasks.
+    """
+    n = int(firsts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (firsts.select("activity_id", "landed_at", F.lit(batch_id).cast("bigint").alias("batch_id"),
                    F.to_date("landed_at").alias("landing_day"))
+     .repartitionByRange(n, "landing_day", "activity_id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("landing_day", "batch_id").parquet(registry_path))
