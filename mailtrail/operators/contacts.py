@@ -193,3 +193,27 @@ def flag_has_email(contacts: DataFrame) -> DataFrame:
     return contacts.select(
         "contact_id", has.alias("has_email"),
         (has & (F.col("contact_email") != schemas.NOT_FOUND)).alias("is_resolved"))
+
+
+def campaign_attribution_drift(contacts: DataFrame, directory: DataFrame) -> DataFrame:
+    """Stored contacts whose frozen campaign or cell code differs from what the
+    directory says now (exact text; a stored NULL counts as '').
+
+    One row per stored contact held by the directory: its id as stored, the
+    stored and current campaign and cell codes, and which of them changed.
+    Both sides are keyed once and meet in one equi-join.
+    """
+    current = directory_attributes(directory).select(
+        id_key("contact_id").alias("_ckey"), F.col("campaign_cd").alias("directory_campaign_cd"),
+        F.col("cell_cd").alias("directory_cell_cd"))
+    stored = contacts.select(id_key("contact_id").alias("_ckey"), "contact_id",
+                             F.coalesce("campaign_cd", F.lit("")).alias("stored_campaign_cd"),
+                             F.coalesce("cell_cd", F.lit("")).alias("stored_cell_cd"))
+    j = stored.join(current, "_ckey", "inner")
+    campaign_changed = F.col("stored_campaign_cd") != F.col("directory_campaign_cd")
+    cell_changed = F.col("stored_cell_cd") != F.col("directory_cell_cd")
+    return (j.filter(campaign_changed | cell_changed)
+            .select("contact_id", "stored_campaign_cd", "directory_campaign_cd",
+                    "stored_cell_cd", "directory_cell_cd",
+                    campaign_changed.alias("campaign_changed"),
+                    cell_changed.alias("cell_changed")))

@@ -637,3 +637,9 @@ def contact_domain_health(spark: SparkSession, base_dir: str) -> DataFrame:
 def message_daily_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sends, opens, clicks and contacts per message and day."""
     return rol.message_daily_activity(_facts(Tables(spark, base_dir)))
+
+
+def campaign_attribution_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored contacts whose frozen campaign or cell code the directory has since changed."""
+    t = Tables(spark, base_dir)
+    return con.campaign_attribution_drift(t.contacts, t.contact_directory)
