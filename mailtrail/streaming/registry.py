@@ -25,7 +25,8 @@ from mailtrail.sources.sinks import path_exists
 REGISTRY_SCHEMA = "activity_id bigint, landed_at timestamp_ntz, batch_id bigint, landing_day date"
 
 
-def _delay_days(delay: str) -> int:
+def delay_days(delay: str) -> int:
+    """Whole days of a lateness allowance such as ``'21 days'`` or ``'3 weeks'``."""
     number, unit = delay.split()
     days = int(number) * {"day": 1, "days": 1, "week": 7, "weeks": 7}[unit.lower()]
     return max(days, 1)
@@ -43,7 +44,7 @@ def new_first_landings(batch: DataFrame, batch_id: int, registry_path: str,
     earliest = batch.agg(F.min("landed_at").alias("m")).first()["m"]
     if earliest is None:
         return firsts
-    since = (earliest - dt.timedelta(days=_delay_days(delay))).date()
+    since = (earliest - dt.timedelta(days=delay_days(delay))).date()
     taken = (spark.read.schema(REGISTRY_SCHEMA).parquet(registry_path)
              .filter((F.col("landing_day") >= F.lit(since)) & (F.col("batch_id") != batch_id))
              .select("activity_id"))
