@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from mailtrail import schemas
 from mailtrail.operators.activities import dedupe_activity_feed
+from mailtrail.sources.feeds import in_half_open
 
 
-def activity_ingest_stats(feed: DataFrame) -> DataFrame:
+def activity_ingest_stats(feed: DataFrame, start=None, end=None) -> DataFrame:
     """Per activity type and day of ``activity_at``: distinct events seen (valid
     or not) and the last event time.  Repeated landings count once because the
-    count is over distinct event ids."""
+    count is over distinct event ids.  ``[start, end)`` limits the days and is
+    applied on the scan."""
     rows = feed.filter(F.col("activity_type").isin(schemas.ACTIVITY_TYPES))
+    if start is not None and end is not None:
+        rows = rows.filter(in_half_open("activity_at", start, end))
     per_event = (dedupe_activity_feed(rows.select("activity_id", "activity_type", "activity_at",
                                                   "landed_at"))
                  .select(F.col("activity_type").alias("type"), F.col("activity_at").alias("at")))
@@ -22,10 +26,13 @@ def activity_ingest_stats(feed: DataFrame) -> DataFrame:
             .select(F.lit("activity").alias("feed"), "type", "day", "total", "last_event_at"))
 
 
-def delivery_ingest_stats(feed: DataFrame) -> DataFrame:
-    """Per day of ``start``: distinct non-empty forward delivery ids and the last start."""
+def delivery_ingest_stats(feed: DataFrame, start=None, end=None) -> DataFrame:
+    """Per day of ``start``: distinct non-empty forward delivery ids and the last
+    start; ``[start, end)`` limits the days and is applied on the scan."""
     rows = feed.filter((F.col("type") == schemas.FORWARD_TYPE) & F.col("delivery_id").isNotNull()
                        & (F.col("delivery_id") != "") & F.col("start").isNotNull())
+    if start is not None and end is not None:
+        rows = rows.filter(in_half_open("start", start, end))
     per_day = (rows.groupBy(F.to_date("start").alias("day"), "delivery_id")
                .agg(F.max("start").alias("_last")))
     return (per_day.groupBy("day")

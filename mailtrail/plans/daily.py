@@ -184,8 +184,8 @@ def backfill_window_range(spark: SparkSession, feed: DataFrame, delivery_feed: D
     days = spark.createDataFrame([(start + dt.timedelta(days=i),) for i in range(n_days)],
                                  "slice_start date")
     write_response_files(_report_lines(report), days, ws.responses, REPORT_HEADER)
-    window_stats = (activity_ingest_stats(feed).unionByName(delivery_ingest_stats(delivery_feed))
-                    .filter((F.col("day") >= date_lit(start)) & (F.col("day") < date_lit(end))))
+    window_stats = activity_ingest_stats(feed, start, end).unionByName(
+        delivery_ingest_stats(delivery_feed, start, end))
     day = F.col("day")
     next_midnight = F.date_add(day, 1).cast("timestamp_ntz")
     run_base = F.lit(run_id_base) + F.datediff(day, date_lit(start)) * 10

@@ -181,9 +181,8 @@ def ingest_stats(spark: SparkSession, base_dir: str, start="2024-01-01",
                  end="2024-04-30") -> DataFrame:
     """Per feed type and day: events seen and the last event time."""
     t = Tables(spark, base_dir)
-    stats = activity_ingest_stats(t.activity_feed).unionByName(
-        delivery_ingest_stats(t.delivery_feed))
-    return stats.filter((F.col("day") >= date_lit(start)) & (F.col("day") < date_lit(end)))
+    return activity_ingest_stats(t.activity_feed, start, end).unionByName(
+        delivery_ingest_stats(t.delivery_feed, start, end))
 
 
 # Contacts ---------------------------------------------------------------------------------
