@@ -144,3 +144,15 @@ def test_month_slices_tile_random_ranges(spark):
         assert all(p[1] == q[0] for p, q in zip(parts, parts[1:]))
         assert all(s < e and (e.day == 1 or e == b) for s, e in parts)
         assert all(s.month == (e - dt.timedelta(days=1)).month for s, e in parts)
+
+
+def test_normalize_id_columns(spark):
+    from mailtrail.operators.quality import normalize_id_columns
+    df = spark.createDataFrame([(DASHED.upper(), DASHED.replace("-", "")), ("0", None)],
+                               "a string, b string")
+    dashed = normalize_id_columns(df, ["a", "b"]).collect()
+    assert [tuple(r) for r in dashed] == [(DASHED, DASHED), (None, None)]
+    hexed = normalize_id_columns(df, "a", "hex").first()
+    assert hexed.a == DASHED.replace("-", "")
+    binary = normalize_id_columns(df, ["a", "b"], "binary").first()
+    assert bytes(binary.a) == bytes(binary.b) == bytes.fromhex(DASHED.replace("-", ""))
