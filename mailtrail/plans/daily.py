@@ -37,8 +37,8 @@ from mailtrail.plans.enrich import enrich_contacts
 from mailtrail.plans.ingest import (IngestPaths, activity_facts, ingest_activity_window,
                                     ingest_delivery_window, ledger_rows, read_facts)
 from mailtrail.sources.feeds import select_deliveries
-from mailtrail.sources.sinks import (months_between_bounds, read_response_files, write_monthly,
-                                     write_response_files, write_snapshot)
+from mailtrail.sources.sinks import (months_between_bounds, write_monthly, write_response_files,
+                                     write_snapshot)
 
 
 @dataclass
@@ -194,8 +194,3 @@ def backfill_window_range(spark: SparkSession, feed: DataFrame, delivery_feed: D
     ledger = ledger.withColumn("export_started_at", stamp).withColumn("export_finished_at", stamp)
     write_snapshot(ledger.select(*[f.name for f in schemas.RUN_LOG.fields]), ws.ledger)
     return report.withColumnRenamed("slice_start", "day")
-
-
-def read_daily_files(spark: SparkSession, ws: Workspace) -> DataFrame:
-    """The response files a daily run or backfill wrote, as ``(slice_start, line)``."""
-    return read_response_files(spark, ws.responses)
