@@ -87,3 +87,12 @@ def test_hot_contact_is_split_when_contacts_are_not_broadcast(spark, sf001):
             else:
                 spark.conf.set(k, v)
     assert "SortMergeJoin" in plan and "skew=true" in plan
+
+
+def test_narrow_projection_reads_few_columns(spark, sf001):
+    df = jobs.read_activity_feed(spark, sf001).select("activity_id", "activity_type")
+    schema = [line for line in _plan(df).split(", ") if line.startswith("ReadSchema")]
+    assert schema
+    read = schema[0]
+    assert "activity_id" in read and "activity_type" in read and "activity_at" in read
+    assert "contact_id" not in read and "bounce_type" not in read and "landed_at" not in read
