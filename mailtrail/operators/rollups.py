@@ -282,3 +282,15 @@ def message_daily_activity(facts: DataFrame) -> DataFrame:
         F.sum("_s").cast("bigint").alias("sends"), F.sum("_o").cast("bigint").alias("opens"),
         F.sum("_c").cast("bigint").alias("clicks"),
         F.count(F.lit(1)).cast("bigint").alias("contacts"))
+
+
+def opt_out_latency(rollup: DataFrame) -> DataFrame:
+    """Per message, exact nearest-rank median and 90th percentile of whole seconds
+    from a contact's first send to its opt-out, over rollup rows with both times
+    and the opt-out not before the send."""
+    ok = (F.col("sent_at_first").isNotNull() & F.col("unsubscribed_at_last").isNotNull()
+          & (F.col("unsubscribed_at_last") >= F.col("sent_at_first")))
+    lat = rollup.filter(ok).select(
+        "message_id", seconds_between("sent_at_first", "unsubscribed_at_last").alias("latency_s"))
+    counts = lat.groupBy("message_id", "latency_s").agg(F.count(F.lit(1)).alias("n"))
+    return nearest_rank(counts, "message_id", "latency_s", {"median_s": (1, 2), "p90_s": (9, 10)})

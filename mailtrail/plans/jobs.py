@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailtrail import schemas
+from mailtrail.functions.formatting import format_ts
 from mailtrail.functions.literals import date_lit
 from mailtrail.functions.months import explode_month_slices, resolve_range
 from mailtrail.operators import activities as act
@@ -638,3 +639,20 @@ def campaign_attribution_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored contacts whose frozen campaign or cell code the directory has since changed."""
     t = Tables(spark, base_dir)
     return con.campaign_attribution_drift(t.contacts, t.contact_directory)
+
+
+def opt_out_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact median and 90th percentile of send-to-opt-out seconds per message."""
+    return rol.opt_out_latency(engagement_rollup(spark, base_dir))
+
+
+SUPPRESSION_EXTRACT_COLUMNS = ["contact_id", "reason", "since"]
+
+
+def suppression_extract(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the suppression list as a quoted extract for the sending platform; read it back."""
+    rows = suppression_list(spark, base_dir).select(
+        "contact_id", "reason", format_ts("since").alias("since"))
+    path = new_work_dir(spark, "suppression_extract") + "/extract"
+    sinks.write_extract(rows, path)
+    return sinks.read_extract(spark, path, SUPPRESSION_EXTRACT_COLUMNS)
