@@ -36,6 +36,17 @@ def dedupe_activity_feed(feed: DataFrame) -> DataFrame:
             .filter(F.col("_rank") == 1).drop("_rank"))
 
 
+def first_acceptable(labeled: DataFrame) -> DataFrame:
+    """One row per ``activity_id``: the first landing without a ``reason``, else the first.
+
+    An event that first lands incomplete and later complete thus counts as
+    accepted.
+    """
+    best = Window.partitionBy("activity_id").orderBy(F.col("reason").isNotNull(), "landed_at")
+    return (labeled.withColumn("_rank", F.row_number().over(best))
+            .filter(F.col("_rank") == 1).drop("_rank"))
+
+
 def directory_email_keys(directory: DataFrame) -> DataFrame:
     """Id keys of directory contacts whose email is usable (not NULL, '' or '0')."""
     return (directory.filter(~is_empty_id("email"))

@@ -74,6 +74,18 @@ def high_water_marks(runs: DataFrame, types: Sequence[str] = schemas.ALL_FEED_TY
                     .alias("last_event_at")))
 
 
+def newest_records(runs: DataFrame) -> DataFrame:
+    """One row per run of a ledger kept as a log: progress, finish and export
+    stamps are added as further rows of the same run, and the furthest counts."""
+    known = lambda c: F.col(c).isNotNull()
+    order = F.struct(known("export_finished_at").alias("a"), known("export_started_at").alias("b"),
+                     known("finished_at").alias("c"), F.col("modified_at").alias("d"),
+                     F.col("total").alias("e"))
+    return (runs.groupBy("run_id", "type", "window_from", "window_to")
+            .agg(F.max_by(F.struct(*[F.col(c) for c in RUN_COLUMNS]), order).alias("_r"))
+            .select("_r.*"))
+
+
 def classify_runs(requests: DataFrame, runs: DataFrame, as_of) -> DataFrame:
     """Match each requested ingest window to its ledger run and label it.
 
@@ -90,7 +102,7 @@ def classify_runs(requests: DataFrame, runs: DataFrame, as_of) -> DataFrame:
     malformed = frm.isNull() | to.isNull()
     reqs = reqs.select("request_id", "type", frm.alias("window_from"), to.alias("window_to"),
                        malformed.alias("_bad"))
-    first_run = (runs.groupBy("type", "window_from")
+    first_run = (newest_records(runs).groupBy("type", "window_from")
                  .agg(F.min_by(F.struct(*[c for c in RUN_COLUMNS if c not in
                                           ("type", "window_from")]), "run_id").alias("_r")))
     first_run = first_run.select(
@@ -139,7 +151,7 @@ def exportable_windows(runs: DataFrame,
                        expected: Sequence[str] = schemas.ALL_FEED_TYPES) -> DataFrame:
     """Windows where every expected type has a run with no export started and no
     error, numbered 1, 2, ... oldest first; position 1 is exported next."""
-    ready = (runs.filter(F.col("window_to").isNotNull() & F.col("export_started_at").isNull()
+    ready = (newest_records(runs).filter(F.col("window_to").isNotNull() & F.col("export_started_at").isNull()
                          & F.col("message").isNull() & F.col("type").isin(list(expected)))
              .groupBy("window_from", "window_to")
              .agg(F.count_distinct("type").alias("_types"))

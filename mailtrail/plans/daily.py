@@ -29,12 +29,13 @@ from mailtrail.functions.literals import date_lit
 from mailtrail.operators.contacts import (contact_changes, insert_new_contacts, resolve_contacts,
                                           stored_email_keys, tombstone_unresolved)
 from mailtrail.operators.deliveries import explode_recipients
-from mailtrail.operators.ledger import mark_exported
+from mailtrail.operators.ledger import mark_exported, newest_records
 from mailtrail.operators.merge import upsert
 from mailtrail.operators.report import REPORT_HEADER, report_actions, responses_for
 from mailtrail.operators.stats import activity_ingest_stats, delivery_ingest_stats
 from mailtrail.plans.enrich import enrich_contacts
-from mailtrail.plans.ingest import (IngestPaths, activity_facts, ingest_activity_window,
+from mailtrail.plans.ingest import (IngestPaths, activity_facts, delivery_facts,
+                                    ingest_activity_window,
                                     ingest_delivery_window, ledger_rows, read_facts)
 from mailtrail.sources.feeds import select_deliveries
 from mailtrail.sources.sinks import (months_between_bounds, write_monthly, write_response_files,
@@ -87,11 +88,18 @@ def _report_lines(report: DataFrame) -> DataFrame:
 
 def daily_reporting_run(spark: SparkSession, feed: DataFrame, delivery_feed: DataFrame,
                         directory: DataFrame, messages: DataFrame, contacts: DataFrame,
-                        as_of, ws: Workspace, run_id_base: int = 0) -> tuple[DataFrame, str]:
+                        as_of, ws: Workspace,
+                        run_id_base: int | None = None) -> tuple[DataFrame, str]:
     """Run the day before ``as_of``; return its response rows and the new contact
-    snapshot's path.  Stages run in order and an exception stops later ones."""
+    snapshot's path.  Stages run in order and an exception stops later ones.
+
+    Forwards are reported from the day's own merge.  The ledger is one log over
+    all days: run ids follow from the day and type unless ``run_id_base`` is
+    given, and the export is recorded before the files are written and after."""
     end = _day(as_of)
     start = end - dt.timedelta(days=1)
+    if run_id_base is None:
+        run_id_base = (start - dt.date(1970, 1, 1)).days * 10
     midnight = dt.datetime(end.year, end.month, end.day)
     ingest_activity_window(feed, directory, messages,
                            IngestPaths(ws.facts, ws.quarantine, ws.ledger), start, end,
@@ -105,15 +113,21 @@ def daily_reporting_run(spark: SparkSession, feed: DataFrame, delivery_feed: Dat
     snapshot = ws.contacts(run_tag)
     stored = enrich_contacts(facts.filter(month), forwards.filter(month), contacts, directory,
                              midnight, snapshot)
-    report = responses_for(report_actions(facts, forwards, start, end)
+    runs = newest_records(spark.read.schema(schemas.RUN_LOG).parquet(ws.ledger))
+    window = spark.createDataFrame([(start, end)], "window_from date, window_to date")
+    own = runs.join(window, ["window_from", "window_to"], "left_semi")
+    started = mark_exported(own, window, "started", midnight)
+    write_snapshot(started, ws.path(f"ledger_started/{run_tag}"))
+    started = spark.read.schema(schemas.RUN_LOG).parquet(ws.path(f"ledger_started/{run_tag}"))
+    started.write.mode("append").parquet(ws.ledger)
+    day_forwards = delivery_facts(delivery_feed, start, end)
+    report = responses_for(report_actions(facts, day_forwards, start, end)
                            .withColumn("slice_start", date_lit(start)), stored)
     slices = spark.createDataFrame([(start,)], "slice_start date")
     write_response_files(_report_lines(report), slices, ws.responses, REPORT_HEADER)
-    runs = spark.read.schema(schemas.RUN_LOG).parquet(ws.ledger)
-    window = spark.createDataFrame([(start, end)], "window_from date, window_to date")
-    stamped = mark_exported(mark_exported(runs, window, "started", midnight),
-                            window, "finished", midnight)
+    stamped = mark_exported(started, window, "finished", midnight)
     write_snapshot(stamped, ws.path(f"ledger_exported/{run_tag}"))
+    stamped.write.mode("append").parquet(ws.ledger)
     return report.drop("slice_start"), snapshot
 
 
@@ -134,10 +148,10 @@ def first_seen_changes(facts: DataFrame, forwards: DataFrame, contacts: DataFram
                            tombstone_unresolved(pending, directory))
 
 
-def replay_delivery_facts(delivery_feed: DataFrame, start, end) -> DataFrame:
-    """Forward rows as daily ingests of every day in ``[start, end)`` store them:
-    landings merge within the day their start falls in, and the first day's
-    row of a delivery and contact wins within a month."""
+def daily_forward_rows(delivery_feed: DataFrame, start, end) -> DataFrame:
+    """Forward rows as the daily runs of ``[start, end)`` report them: landings
+    merge within the day their start falls in, so a delivery that moved past
+    midnight is reported on both days."""
     rows = select_deliveries(delivery_feed, start, end, [schemas.FORWARD_TYPE])
     recipients = (explode_recipients(rows)
                   .filter(F.col("contact_id").isNotNull() & (F.col("contact_id") != ""))
@@ -147,7 +161,12 @@ def replay_delivery_facts(delivery_feed: DataFrame, start, end) -> DataFrame:
                                              "recipient_pos"),
                      ["_day", "delivery_id", "contact_id"], ["landed_at", "recipient_pos"],
                      {"start": "overwrite"})
-    per_day = per_day.withColumn("year", F.year("start")).withColumn("month", F.month("start"))
+    return per_day.withColumn("year", F.year("start")).withColumn("month", F.month("start"))
+
+
+def stored_forward_rows(per_day: DataFrame) -> DataFrame:
+    """Daily forward rows as the ingests store them: the first day's row of a
+    delivery and contact wins within a month."""
     first = upsert(None, per_day.select("year", "month", "delivery_id", "contact_id", "start",
                                         "message_id", "status", "type", "_day"),
                    ["year", "month", "delivery_id", "contact_id"], ["_day"], {})
@@ -168,8 +187,8 @@ def backfill_window_range(spark: SparkSession, feed: DataFrame, delivery_feed: D
     start, end = _day(first_day), _day(end_day)
     facts = activity_facts(feed, directory, messages, start, end)
     write_monthly(facts, ws.facts, "sent_at", ["activity_id"], months_between_bounds(start, end))
-    forwards = replay_delivery_facts(delivery_feed, start, end)
-    write_monthly(forwards, ws.deliveries, "start", ["delivery_id", "contact_id"],
+    per_day = daily_forward_rows(delivery_feed, start, end)
+    write_monthly(stored_forward_rows(per_day), ws.deliveries, "start", ["delivery_id", "contact_id"],
                   months_between_bounds(start, end))
     stored_facts = read_facts(spark, ws.facts, schemas.ACTIVITY_FACTS)
     stored_forwards = read_facts(spark, ws.deliveries, schemas.DELIVERY_FACTS)
@@ -177,7 +196,7 @@ def backfill_window_range(spark: SparkSession, feed: DataFrame, delivery_feed: D
     snapshot = ws.contacts("final")
     write_snapshot(insert_new_contacts(contacts, changes), snapshot)
     final = spark.read.schema(schemas.CONTACTS).parquet(snapshot)
-    actions = report_actions(stored_facts, stored_forwards, start, end).withColumn(
+    actions = report_actions(stored_facts, per_day, start, end).withColumn(
         "slice_start", F.to_date("action_at"))
     report = responses_for(actions, final)
     n_days = (end - start).days

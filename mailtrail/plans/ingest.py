@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from mailtrail import schemas
 from mailtrail.functions.literals import date_lit, ts_lit
 from mailtrail.operators.activities import (attach_message_names, dedupe_activity_feed,
-                                            label_activities, to_fact_rows, with_month)
+                                            first_acceptable, label_activities, to_fact_rows,
+                                            with_month)
 from mailtrail.operators.deliveries import explode_recipients, merge_deliveries
 from mailtrail.sources.feeds import check_activity_types, select_activities, select_deliveries
 from mailtrail.sources.sinks import months_between_bounds, path_exists, write_monthly
@@ -33,9 +34,10 @@ from mailtrail.sources.sinks import months_between_bounds, path_exists, write_mo
 
 def labeled_activities(feed: DataFrame, directory: DataFrame, start=None, end=None,
                        types: Sequence[str] | None = None) -> DataFrame:
-    """First landing of every event of the window, with ``reason`` (NULL = accepted)."""
+    """One landing of every event of the window, with ``reason`` (NULL = accepted):
+    the first acceptable one, else the first."""
     rows = select_activities(feed, start, end, types)
-    return label_activities(dedupe_activity_feed(rows), directory)
+    return first_acceptable(label_activities(rows, directory))
 
 
 def activity_facts(feed: DataFrame, directory: DataFrame, messages: DataFrame,
@@ -150,7 +152,7 @@ def ingest_activity_window(feed: DataFrame, directory: DataFrame, messages: Data
             rejected.write.mode("append").parquet(paths.quarantine)
             facts = facts_from_labeled(labeled, messages)
             write_monthly(facts, paths.facts, "sent_at", ["activity_id"],
-                          months_between_bounds(lo, hi), (lo, hi))
+                          months_between_bounds(lo, hi))
             for r in _window_stats(labeled, types).collect():
                 totals[r["type"]] += r["total"]
                 if r["last_event_at"] is not None:
@@ -166,7 +168,7 @@ def ingest_activity_window(feed: DataFrame, directory: DataFrame, messages: Data
         stats = spark.createDataFrame(
             [("activity", t, totals[t], last[t]) for t in types],
             "feed string, type string, total bigint, last_event_at timestamp_ntz")
-        stamp = as_of or (end if finished else dt.datetime.now().replace(microsecond=0))
+        stamp = as_of or (end if finished else hi)
         rows = ledger_rows(stats, w_start, w_end, run_id_base, stamp)
         if not finished:
             rows = rows.withColumn("finished_at", F.lit(None).cast("timestamp_ntz"))
@@ -180,7 +182,7 @@ def ingest_delivery_window(feed: DataFrame, paths: IngestPaths, start, end,
     """Ingest forward deliveries of ``[start, end)``; return the ledger rows written."""
     facts = delivery_facts(feed, start, end, first_recipient_only)
     write_monthly(facts, paths.facts, "start", ["delivery_id", "contact_id"],
-                  months_between_bounds(start, end), (start, end))
+                  months_between_bounds(start, end))
     rows = select_deliveries(feed, start, end, [schemas.FORWARD_TYPE])
     seen = rows.agg(F.count_distinct("delivery_id").alias("total"),
                     F.max("start").alias("last_event_at"))

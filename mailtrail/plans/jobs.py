@@ -368,7 +368,9 @@ def export_activity_extract(spark: SparkSession, base_dir: str, start="2024-02-0
                             end="2024-02-29 23:59:59") -> DataFrame:
     """Write the quoted 13-column activity extract and read it back."""
     t = Tables(spark, base_dir)
-    rows = ext.activity_extract(_facts(t), t.contacts, start, end)
+    # A fact's times are its event's time, so the closed window also bounds the scan.
+    after = dt.datetime.fromisoformat(end) + dt.timedelta(microseconds=1)
+    rows = ext.activity_extract(_facts(t, start, after), t.contacts, start, end)
     path = new_work_dir(spark, "export_activity_extract") + "/extract"
     sinks.write_extract(rows, path)
     return sinks.read_extract(spark, path, ext.ACTIVITY_EXTRACT_COLUMNS)

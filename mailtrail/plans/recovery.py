@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailtrail import schemas
 from mailtrail.functions.literals import date_lit, ts_lit
 from mailtrail.operators.activities import attach_message_names, shape_activity_facts, with_month
-from mailtrail.operators.ledger import heartbeat, is_stale
+from mailtrail.operators.ledger import heartbeat, is_stale, newest_records
 from mailtrail.operators.quality import landed_late, late_events
 from mailtrail.plans.ingest import IngestPaths, ingest_activity_window, labeled_activities
 from mailtrail.sources.sinks import path_exists, write_monthly, write_snapshot
@@ -85,9 +85,26 @@ def resume_activity_ingest(feed: DataFrame, directory: DataFrame, messages: Data
     ingest_activity_window(feed, directory, messages, paths, resume_from, end, types,
                            run_id_base=run_id_base, as_of=as_of, chunk_days=chunk_days,
                            ledger_window=(start, end))
+    if state:
+        _finish_stopped_runs(spark, paths.ledger, start)
     return "resumed" if state else "started"
 
 
+def _finish_stopped_runs(spark: SparkSession, ledger: str, start) -> None:
+    """Give runs of the window that never finished the figures of the run that did."""
+    runs = newest_records(spark.read.schema(schemas.RUN_LOG).parquet(ledger)).filter(
+        (F.col("feed") == "activity") & (F.col("window_from") == date_lit(start)))
+    figures = ["last_event_at", "total", "modified_at", "finished_at"]
+    done = (runs.filter(F.col("finished_at").isNotNull()).groupBy("type")
+            .agg(F.max_by(F.struct(*figures), "run_id").alias("_done")))
+    closed = (runs.filter(F.col("finished_at").isNull() & F.col("message").isNull())
+              .join(done, "type")
+              .select(*[F.col(f"_done.{c}" if c in figures else c).alias(c)
+                        for c in schemas.RUN_LOG.fieldNames()]))
+    rows = spark.createDataFrame(closed.collect(), schemas.RUN_LOG)  # one row per type
+    rows.write.mode("append").parquet(ledger)
+
+
 def recover_late_events(feed: DataFrame, directory: DataFrame, messages: DataFrame,
                         facts_path: str, ledger_path: str | None, new_ledger_path: str | None,
                         grace_seconds: int = 7200) -> DataFrame:

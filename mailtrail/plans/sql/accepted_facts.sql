@@ -17,18 +17,17 @@ SELECT a.activity_id,
        CAST(month(a.activity_at) AS INTEGER) AS month,
        a.landed_at AS first_landed_at
 FROM (
-    SELECT f.*, lower(replace(f.contact_id, '-', '')) AS ck
-    FROM (SELECT *, row_number() OVER (PARTITION BY activity_id ORDER BY landed_at) AS rn
-          FROM activity_feed
-          WHERE activity_type IN ('send', 'open', 'click', 'bounce', 'unsubscribe')) f
-    WHERE f.rn = 1
+    SELECT *, row_number() OVER (PARTITION BY activity_id ORDER BY landed_at) AS rn
+    FROM (SELECT *, lower(replace(contact_id, '-', '')) AS ck FROM activity_feed
+          WHERE activity_type IN ('send', 'open', 'click', 'bounce', 'unsubscribe')) a
+    WHERE a.contact_id IS NOT NULL AND a.contact_id NOT IN ('', '0')
+      AND a.message_id IS NOT NULL AND a.message_id NOT IN ('', '0')
+      AND a.delivery_id IS NOT NULL AND a.delivery_id NOT IN ('', '0')
+      AND year(a.activity_at) >= 2000
+      AND (a.activity_type <> 'bounce'
+           OR (a.bounce_type IN ('conn_perm', 'sub_perm', 'content_perm')
+               AND a.ck IN (SELECT lower(replace(contact_id, '-', '')) FROM contact_directory
+                            WHERE email IS NOT NULL AND email NOT IN ('', '0'))))
 ) a
 LEFT JOIN messages m ON a.message_id = m.message_id
-WHERE a.contact_id IS NOT NULL AND a.contact_id NOT IN ('', '0')
-  AND a.message_id IS NOT NULL AND a.message_id NOT IN ('', '0')
-  AND a.delivery_id IS NOT NULL AND a.delivery_id NOT IN ('', '0')
-  AND year(a.activity_at) >= 2000
-  AND (a.activity_type <> 'bounce'
-       OR (a.bounce_type IN ('conn_perm', 'sub_perm', 'content_perm')
-           AND a.ck IN (SELECT lower(replace(contact_id, '-', '')) FROM contact_directory
-                        WHERE email IS NOT NULL AND email NOT IN ('', '0'))))
+WHERE a.rn = 1

@@ -21,10 +21,7 @@ per_day AS (
     WHERE rn = 1
 ),
 forwards AS (
-    SELECT contact_id, 'forwardtoafriend' AS type, start AS action_at
-    FROM (SELECT *, row_number() OVER (PARTITION BY year(start), month(start), delivery_id,
-                                       contact_id ORDER BY day) AS rn FROM per_day)
-    WHERE rn = 1
+    SELECT contact_id, 'forwardtoafriend' AS type, start AS action_at FROM per_day
 ),
 actions AS (SELECT * FROM facts UNION ALL SELECT * FROM forwards),
 pending AS (

@@ -16,7 +16,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailtrail.functions.literals import ts_lit
 from mailtrail.operators.activities import with_month
 
 
@@ -43,18 +42,15 @@ def split_pre_2000(df: DataFrame, ts_col: str) -> tuple[DataFrame, DataFrame]:
 
 
 def write_monthly(df: DataFrame, path: str, ts_col: str, keys: Sequence[str],
-                  months: Sequence[tuple[int, int]] | None = None,
-                  time_range: tuple | None = None) -> DataFrame:
+                  months: Sequence[tuple[int, int]] | None = None) -> DataFrame:
     """Append rows to ``path`` partitioned by the year and month of ``ts_col``.
 
     Rows with a year before 2000 (or no time) are refused and returned so the
     caller can report them.  Rows whose ``keys`` already exist in their month
     partition are skipped, so a rerun adds nothing and keeps the first values.
-    ``months`` optionally names the partitions the batch can touch, and
-    ``time_range`` (``start``, ``end``, half-open) the event times it holds;
-    the lookup of stored keys then reads only those partitions and, because
-    each partition is written sorted by event time, only the row groups of
-    that time range.
+    ``months`` optionally names the partitions the batch can touch; the lookup
+    of stored keys then reads only the key columns of those.  It covers whole
+    months, as a row may land again with a changed time.
     """
     spark = df.sparkSession
     storable, refused = split_pre_2000(df, ts_col)
@@ -64,18 +60,14 @@ def write_monthly(df: DataFrame, path: str, ts_col: str, keys: Sequence[str],
         for y, m in months or []:
             c = (F.col("year") == y) & (F.col("month") == m)
             cond = c if cond is None else cond | c
-        if time_range is not None:
-            lo, hi = time_range
-            c = (F.col(ts_col) >= ts_lit(lo)) & (F.col(ts_col) < ts_lit(hi))
-            cond = c if cond is None else cond & c
         stored = spark.read.schema(rows.schema).parquet(path)
         if cond is not None:
             stored = stored.filter(cond)
         rows = rows.join(stored.select("year", "month", *keys), ["year", "month", *keys],
                          "left_anti")
-    # Sorting by event time inside each month keeps Parquet min/max statistics
-    # tight, so later window scans skip row groups.
-    (rows.sortWithinPartitions("year", "month", ts_col)
+    # Each task gets a stretch of time, so a month has few files, each file spans a
+    # narrow range, and window scans skip the others by their statistics.
+    (rows.repartitionByRange("year", "month", ts_col).sortWithinPartitions("year", "month", ts_col)
      .write.mode("append").partitionBy("year", "month").parquet(path))
     return refused
 

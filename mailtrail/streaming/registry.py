@@ -17,9 +17,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailtrail.operators.activities import dedupe_activity_feed
 from mailtrail.sources.sinks import path_exists
 
 REGISTRY_SCHEMA = "activity_id bigint, landed_at timestamp_ntz, batch_id bigint, landing_day date"
@@ -32,23 +33,26 @@ def delay_days(delay: str) -> int:
     return max(days, 1)
 
 
-def new_first_landings(batch: DataFrame, batch_id: int, registry_path: str,
-                       delay: str) -> DataFrame:
-    """The batch's earliest landing of every event id no earlier batch took."""
-    first = Window.partitionBy("activity_id").orderBy("landed_at")
-    firsts = (batch.withColumn("_rank", F.row_number().over(first))
-              .filter(F.col("_rank") == 1).drop("_rank"))
+def untaken_landings(batch: DataFrame, batch_id: int, registry_path: str,
+                     delay: str) -> DataFrame:
+    """The batch's landings of event ids no earlier batch took."""
     spark = batch.sparkSession
     if not path_exists(spark, registry_path):
-        return firsts
+        return batch
     earliest = batch.agg(F.min("landed_at").alias("m")).first()["m"]
     if earliest is None:
-        return firsts
+        return batch
     since = (earliest - dt.timedelta(days=delay_days(delay))).date()
     taken = (spark.read.schema(REGISTRY_SCHEMA).parquet(registry_path)
              .filter((F.col("landing_day") >= F.lit(since)) & (F.col("batch_id") != batch_id))
              .select("activity_id"))
-    return firsts.join(taken, "activity_id", "left_anti")
+    return batch.join(taken, "activity_id", "left_anti")
+
+
+def new_first_landings(batch: DataFrame, batch_id: int, registry_path: str,
+                       delay: str) -> DataFrame:
+    """The batch's earliest landing of every event id no earlier batch took."""
+    return untaken_landings(dedupe_activity_feed(batch), batch_id, registry_path, delay)
 
 
 def record_first_landings(firsts: DataFrame, batch_id: int, registry_path: str) -> None:

@@ -71,6 +71,8 @@ def test_hot_contact_is_split_when_contacts_are_not_broadcast(spark, sf001):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16KB",
+        # A partition is split between map tasks, so the small tables need several.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16KB",
         "spark.sql.shuffle.partitions": "32",
     }
     old = {k: spark.conf.get(k, None) for k in conf}
