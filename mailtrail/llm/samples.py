@@ -17,3 +17,10 @@ def labelled_sample(rows: DataFrame, label_col: str, id_col: str, per_label: int
     draw = F.pmod(F.xxhash64(id_col), F.lit(1_000_003)) / 1_000_003.0
     chosen = [(F.col(label_col) == r[0]) & (draw < per_label / r[1]) for r in counts]
     return rows.where(reduce(lambda a, b: a | b, chosen, F.lit(False)))
+
+
+def free_name(rows: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as keep it apart from the columns of ``rows``."""
+    while name.lower() in map(str.lower, rows.columns):
+        name = f"_{name}"
+    return name

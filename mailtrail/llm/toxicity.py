@@ -8,7 +8,7 @@ of all its places by a soft maximum: one toxic remark counts in a long text.
 Embeddings and softmax are trained jointly, by gradient steps over the pooled
 log odds of whole documents, on a bounded sample; scores cover whole texts.
 
-Texts without words, and null texts, get the score of the classifier's bias alone.
+Texts without words, and null texts, get score 0.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ LENGTHS = (3, 4, 5)
 BUCKET_BITS = 16
 SPAN = 2
 CACHED_WORDS = 500_000
+#: Training goes over the vocabulary in parts of this many words, which bounds its memory.
+WORDS_AT_ONCE = 20_000
 
 
 def subwords(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -44,6 +46,12 @@ def subwords(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(buckets), np.concatenate(owners)
 
 
+def _grams(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The n-grams of some words in little memory, and one over each word's number of them."""
+    buckets, owner = subwords(words)
+    return buckets.astype(np.uint16), owner, 1 / np.bincount(owner, minlength=len(words))
+
+
 def _word_means(values: np.ndarray, words: list[str]) -> np.ndarray:
     """Mean of a value per bucket over each word's n-grams."""
     if not words:
@@ -54,9 +62,9 @@ def _word_means(values: np.ndarray, words: list[str]) -> np.ndarray:
 
 def _places(per_word: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Mean over each word and its followers in the same document."""
-    total, count = per_word.copy(), np.ones(len(per_word))
+    total, count = per_word.copy(), np.ones(len(per_word), per_word.dtype)
     for k in range(1, SPAN):
-        inside = np.arange(len(per_word)) + k < ends
+        inside = np.arange(k, len(per_word) + k, dtype=np.int32) < ends
         total[inside] += per_word[k:][inside[: len(per_word) - k]] if len(per_word) > k else 0
         count[inside] += 1
     return total / count
@@ -85,11 +93,11 @@ class ToxicityModel:
             cache.clear()
         new = list(set().union(*split).difference(cache))
         cache.update(zip(new, _word_means(self.buckets, new).tolist()))
-        out = np.full(len(texts), self.bias)
+        out = np.full(len(texts), -np.inf)
         for i, words in enumerate(split):
             if words:
                 places = _places(np.fromiter(map(cache.__getitem__, words), float, len(words)), np.full(len(words), len(words)))
-                out[i] += _pooled(places, np.array([0]), np.array([len(words)]))[0][0]
+                out[i] = self.bias + _pooled(places, np.array([0]), np.array([len(words)]))[0][0]
         return out
 
     def scores(self, texts: list[str], cache: dict[str, float]) -> np.ndarray:
@@ -102,12 +110,13 @@ def train(texts: list[str], toxic: np.ndarray, dims: int = 16, steps: int = 120,
     if not fit or len(set(toxic.tolist())) < 2:
         return ToxicityModel(np.zeros(1 << BUCKET_BITS), 8.0 if len(toxic) and toxic.min() else -8.0)
     number: dict[str, int] = {}
-    split = [[number.setdefault(w, len(number)) for w in WORD.findall(texts[i].lower())] for i in fit]
+    split = [np.array([number.setdefault(w, len(number)) for w in WORD.findall(texts[i].lower())], np.int32) for i in fit]
     sizes = np.array(list(map(len, split)))
     at, y = np.concatenate(split), toxic[fit].astype(float)
-    starts, ends = np.cumsum(sizes) - sizes, np.repeat(np.cumsum(sizes), sizes)
-    buckets, owner = subwords(list(number))
-    share = 1 / np.bincount(owner)[owner]
+    starts, ends = np.cumsum(sizes) - sizes, np.repeat(np.cumsum(sizes).astype(np.int32), sizes)
+    words = list(number)
+    parts = [(i, *_grams(words[i : i + WORDS_AT_ONCE])) for i in range(0, len(words), WORDS_AT_ONCE)]
+    del split, number
     weight = np.where(y == 1, 0.5 / max(y.sum(), 1), 0.5 / max((1 - y).sum(), 1))
 
     rng = np.random.default_rng(seed)
@@ -116,14 +125,17 @@ def train(texts: list[str], toxic: np.ndarray, dims: int = 16, steps: int = 120,
     for step in range(1, steps + 1):
         embeddings, softmax, bias = params
         direction = softmax[1] - softmax[0]
-        per_word = np.bincount(owner, (embeddings @ direction)[buckets] * share, len(number))
+        odds = embeddings @ direction
+        per_word = np.concatenate([np.bincount(owner, odds[buckets], len(share)) * share for _, buckets, owner, share in parts]).astype(np.float32)
         pooled, part = _pooled(_places(per_word[at], ends), starts, sizes)
         error = (1 / (1 + np.exp(-np.clip(pooled + bias[1] - bias[0], -500, 500))) - y) * weight
-        place = part * np.repeat(error, sizes) / np.minimum(SPAN, ends - np.arange(len(at)))
+        place = part * np.repeat(error.astype(np.float32), sizes) / np.minimum(SPAN, ends - np.arange(len(at), dtype=np.int32))
         of_place = place.copy()
         for k in range(1, SPAN):
-            of_place[k:] += np.where(np.arange(len(at) - k) + k < ends[:-k], place[:-k], 0)
-        of_bucket = np.bincount(buckets, np.bincount(at, of_place, len(number))[owner] * share, 1 << BUCKET_BITS)
+            of_place[k:] += np.where(np.arange(k, len(at), dtype=np.int32) < ends[:-k], place[:-k], 0)
+        of_word, of_bucket = np.bincount(at, of_place, len(words)), np.zeros(1 << BUCKET_BITS)
+        for i, buckets, owner, share in parts:
+            of_bucket += np.bincount(buckets, (of_word[i : i + len(share)] * share)[owner], 1 << BUCKET_BITS)
         of_class = of_bucket @ embeddings
         grads = [of_bucket[:, None] * direction, np.stack([-of_class, of_class]), np.array([-error.sum(), error.sum()])]
         for p, g, (m, v) in zip(params, grads, moments):  # Adam
@@ -137,6 +149,9 @@ def train(texts: list[str], toxic: np.ndarray, dims: int = 16, steps: int = 120,
 def calibrated(model: ToxicityModel, texts: list[str], toxic: np.ndarray) -> ToxicityModel:
     """Logistic regression of the labels on the log odds."""
     z, a, b = model.log_odds(texts, {}), 1.0, 0.0
+    toxic, z = toxic[np.isfinite(z)], z[np.isfinite(z)]
+    if not len(z):
+        return model
     spread = z.std() or 1.0
     z = z / spread
     for _ in range(200):
@@ -146,7 +161,7 @@ def calibrated(model: ToxicityModel, texts: list[str], toxic: np.ndarray) -> Tox
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-                 per_label: int = 4000) -> ToxicityModel:
+                 per_label: int = 3000) -> ToxicityModel:
     """Trains on about ``per_label`` labelled texts of each class; of repeated labels of an id, the highest counts."""
     known = labels.groupBy(id_col).agg(F.max(label_col).alias("_label"))
     chosen = labelled_sample(known.join(docs.select(id_col).distinct(), id_col), "_label", id_col, per_label)
