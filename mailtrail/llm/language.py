@@ -100,7 +100,8 @@ def fit_language(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     usable = docs.select(id_col, text_col, lang_col).where(F.col(text_col).isNotNull())
     rows = labelled_sample(usable, lang_col, id_col, per_language).select(F.xxhash64(id_col).alias("k"), packed(text_col), lang_col)
     found = sorted(rows.collect())
-    return train(np.unpackbits(np.array([np.frombuffer(r[1], np.uint8) for r in found]).reshape(len(found), -1), axis=1), [r[2] for r in found])
+    rows = np.array([np.frombuffer(r[1], np.uint8) for r in found], np.uint8).reshape(len(found), 1 << COLUMN_BITS - 3)
+    return train(np.unpackbits(rows, axis=1), [r[2] for r in found])
 
 
 def with_language(docs: DataFrame, model: LanguageModel, text_col: str = "text", name: str = "language") -> DataFrame:

@@ -35,11 +35,11 @@ DIGIT_WORDS = {w: str(i) for i, w in enumerate("zero one two three four five six
 LOOKALIKES = dict(zip("аеорсухіјѕԁһкмтвнАВЕКМНОРСТУХІЈЅαοριντυΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "aeopcyxijsdhkmtbhABEKMHOPCTYXIJSaopivtuABEZHIKMNOPTYX"))
 
 SPOKEN = "|".join(DIGIT_WORDS)
-#: What may be a disguise: look-alikes beside Latin letters, digits or signs of an address; "at" or "dot" in brackets or between words with both; six spelled digits.
+#: What may be a disguise: look-alikes beside Latin letters, digits or signs of an address; "at" or "dot" in brackets, between words with both, or "dot" between digits; six spelled digits.
 TRIGGER = re.compile(rf"""(?ix)
     [{''.join(LOOKALIKES)}！-～] (?=[\x21-\x7e]) | (?<=[\x21-\x7e]) [{''.join(LOOKALIKES)}！-～]
     | [\[({{] \s? (?:at|dot) \s? [\])}}]
-    | \sat\s [a-z0-9-]+ (?:\sdot\s[a-z0-9-]+)+ | @ [a-z0-9-]+ \sdot\s
+    | [0-9]\sdot\s[0-9] | \sat\s [a-z0-9-]+ (?:\sdot\s[a-z0-9-]+)+ | @ [a-z0-9-]+ \sdot\s
     | \b(?:{SPOKEN}) (?:[ -](?:{SPOKEN}|[0-9]+)\b){{5,}}""")
 REWRITE = re.compile(rf"""(?ix)
     (?P<at> \s?[\[({{]\s?at\s?[\])}}]\s? | \sat\s (?=[a-z0-9-]+(?:\sdot\s|\s?[\[({{]\s?dot|\.[a-z])) )
