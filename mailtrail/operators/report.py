@@ -9,6 +9,8 @@ is broadcast once Spark has measured it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,10 +30,12 @@ def activity_actions(facts: DataFrame, start=None, end=None) -> DataFrame:
                        F.col("sent_at").alias("action_at"))
 
 
-def forward_actions(deliveries: DataFrame, start=None, end=None) -> DataFrame:
-    """Merged forward deliveries of ``[start, end)`` as ``(contact_id, type, action_at)``."""
+def forward_actions(deliveries: DataFrame, start=None, end=None,
+                    keep: Sequence[str] = ()) -> DataFrame:
+    """Merged forward deliveries of ``[start, end)`` as ``(contact_id, type, action_at)``,
+    after the columns named in ``keep``."""
     rows = filter_window(prune_months(deliveries, start, end), "start", start, end, "half_open")
-    return rows.select("contact_id", F.lit(schemas.FORWARD_TYPE).alias("type"),
+    return rows.select(*keep, "contact_id", F.lit(schemas.FORWARD_TYPE).alias("type"),
                        F.col("start").alias("action_at"))
 
 

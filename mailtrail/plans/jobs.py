@@ -577,14 +577,14 @@ def stream_delivery_facts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _drain_fact_streams(spark: SparkSession, base_dir: str, name: str,
-                        delay="21 days") -> tuple[str, str]:
+                        delay="21 days") -> str:
     t = Tables(spark, base_dir)
     root = _stream_root(spark, name)
     changelog.await_drained(sfacts.stream_activity_facts(
         spark, feeds.activity_feed_path(base_dir), t.contact_directory, t.messages, root, delay))
     changelog.await_drained(sfacts.stream_delivery_facts(
         spark, feeds.delivery_feed_path(base_dir), root))
-    return root, sfacts.compact_delivery_facts(spark, root)
+    return root
 
 
 def stream_engagement_daily(spark: SparkSession, base_dir: str, delay="21 days") -> DataFrame:
@@ -609,17 +609,17 @@ def stream_ingest_stats(spark: SparkSession, base_dir: str, start="2024-01-01",
 
 def stream_pending_contacts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Drain both fact streams into the contacts awaiting a directory lookup."""
-    root, forwards = _drain_fact_streams(spark, base_dir, "stream_pending_contacts")
+    root = _drain_fact_streams(spark, base_dir, "stream_pending_contacts")
     changelog.await_drained(aggregates.stream_pending_contacts(
-        spark, root, Tables(spark, base_dir).contacts, forwards))
+        spark, root, Tables(spark, base_dir).contacts))
     return aggregates.pending_contacts_state(spark, root)
 
 
 def stream_response_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Drain both fact streams through the streaming response report; the rows emitted."""
-    root, forwards = _drain_fact_streams(spark, base_dir, "stream_response_report")
+    root = _drain_fact_streams(spark, base_dir, "stream_response_report")
     changelog.await_drained(sreport.stream_response_report(
-        spark, root, Tables(spark, base_dir).contacts, forwards))
+        spark, root, Tables(spark, base_dir).contacts))
     return sreport.streamed_response_rows(spark, root)
 
 

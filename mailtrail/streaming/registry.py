@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from mailtrail.operators.activities import dedupe_activity_feed
 from mailtrail.sources.sinks import path_exists
+from mailtrail.streaming.changelog import read_days
 
 REGISTRY_SCHEMA = "activity_id bigint, landed_at timestamp_ntz, batch_id bigint, landing_day date"
 
@@ -43,9 +44,8 @@ def untaken_landings(batch: DataFrame, batch_id: int, registry_path: str,
     if earliest is None:
         return batch
     since = (earliest - dt.timedelta(days=delay_days(delay))).date()
-    taken = (spark.read.schema(REGISTRY_SCHEMA).parquet(registry_path)
-             .filter((F.col("landing_day") >= F.lit(since)) & (F.col("batch_id") != batch_id))
-             .select("activity_id"))
+    taken = (read_days(spark, registry_path, "landing_day", since, REGISTRY_SCHEMA)
+             .filter(F.col("batch_id") != batch_id).select("activity_id"))
     return batch.join(taken, "activity_id", "left_anti")
 
 
