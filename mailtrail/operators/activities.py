@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailtrail import schemas
@@ -36,13 +38,13 @@ def dedupe_activity_feed(feed: DataFrame) -> DataFrame:
             .filter(F.col("_rank") == 1).drop("_rank"))
 
 
-def first_acceptable(labeled: DataFrame) -> DataFrame:
+def first_acceptable(labeled: DataFrame, within: Sequence[str | Column] = ()) -> DataFrame:
     """One row per ``activity_id``: the first landing without a ``reason``, else the first.
 
     An event that first lands incomplete and later complete thus counts as
-    accepted.
+    accepted.  ``within`` names further keys, to choose once per event and key.
     """
-    best = Window.partitionBy("activity_id").orderBy(F.col("reason").isNotNull(), "landed_at")
+    best = Window.partitionBy("activity_id", *within).orderBy(F.col("reason").isNotNull(), "landed_at")
     return (labeled.withColumn("_rank", F.row_number().over(best))
             .filter(F.col("_rank") == 1).drop("_rank"))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,19 +24,21 @@ def explode_recipients(deliveries: DataFrame) -> DataFrame:
                     canonical_contact_id(F.col("_r.id")).alias("contact_id")))
 
 
-def merge_deliveries(recipients: DataFrame, first_recipient_only: bool = False) -> DataFrame:
+def merge_deliveries(recipients: DataFrame, first_recipient_only: bool = False,
+                     within: Sequence[str] = ()) -> DataFrame:
     """One row per delivery and recipient contact across repeated landings.
 
     Rows are ordered by ``landed_at`` then recipient position: ``start`` comes
     from the last row (even if NULL); message, status and type from the first.
     With ``first_recipient_only`` the key is the delivery alone and the
-    contact is taken from the first row too.
+    contact is taken from the first row too.  ``within`` names further key
+    columns, such as a period in which landings merge; they come first.
     """
     rows = recipients.filter(F.col("contact_id") != "")
-    keys = ["delivery_id"] if first_recipient_only else ["delivery_id", "contact_id"]
+    keys = [*within, "delivery_id"] if first_recipient_only else [*within, "delivery_id", "contact_id"]
     cols = ["start", "message_id", "status", "type"]
     if first_recipient_only:
         cols = ["contact_id"] + cols
     merged = upsert(None, rows.select(*keys, *cols, "landed_at", "recipient_pos"),
                     keys, ["landed_at", "recipient_pos"], {"start": "overwrite"})
-    return merged.select("delivery_id", "contact_id", "start", "message_id", "status", "type")
+    return merged.select(*within, "delivery_id", "contact_id", "start", "message_id", "status", "type")

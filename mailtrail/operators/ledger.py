@@ -8,6 +8,7 @@ group is sorted as a whole.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -147,20 +148,32 @@ def incomplete_windows(runs: DataFrame,
             .agg(F.array_sort(F.collect_set("type")).alias("missing")))
 
 
+def ready_windows(runs: DataFrame,
+                  expected: Sequence[str] = schemas.ALL_FEED_TYPES) -> DataFrame:
+    """Windows where every expected type has a run with no export started and no error."""
+    open_runs = newest_records(runs).filter(
+        F.col("window_to").isNotNull() & F.col("export_started_at").isNull()
+        & F.col("message").isNull() & F.col("type").isin(list(expected)))
+    return (open_runs.groupBy("window_from", "window_to")
+            .agg(F.count_distinct("type").alias("_types"))
+            .filter(F.col("_types") == len(set(expected)))
+            .select("window_from", "window_to"))
+
+
 def exportable_windows(runs: DataFrame,
                        expected: Sequence[str] = schemas.ALL_FEED_TYPES) -> DataFrame:
-    """Windows where every expected type has a run with no export started and no
-    error, numbered 1, 2, ... oldest first; position 1 is exported next."""
-    ready = (newest_records(runs).filter(F.col("window_to").isNotNull() & F.col("export_started_at").isNull()
-                         & F.col("message").isNull() & F.col("type").isin(list(expected)))
-             .groupBy("window_from", "window_to")
-             .agg(F.count_distinct("type").alias("_types"))
-             .filter(F.col("_types") == len(set(expected)))
-             .select("window_from", "window_to"))
-    return (with_position(ready, ["window_from", "window_to"])
+    """The ready windows numbered 1, 2, ... oldest first; position 1 is exported next."""
+    return (with_position(ready_windows(runs, expected), ["window_from", "window_to"])
             .select("position", "window_from", "window_to"))
 
 
+def next_export_window(runs: DataFrame) -> tuple[dt.date, dt.date] | None:
+    """The oldest ready window, or None when nothing waits for export."""
+    oldest = F.min(F.struct("window_from", "window_to")).alias("w")
+    window = ready_windows(runs).filter(F.col("window_from").isNotNull()).agg(oldest).first()["w"]
+    return tuple(window) if window else None
+
+
 def mark_exported(runs: DataFrame, windows: DataFrame, phase: str, as_of) -> DataFrame:
     """The ledger with export start (``phase='started'``) or finish
     (``'finished'``) stamped on every row of the given windows."""

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mailtrail.functions.actions import action_code
+from mailtrail.functions.formatting import text_or_empty
 from mailtrail.functions.ids import id_key
 from mailtrail.functions.times import seconds_between
 from mailtrail.operators.merge import upsert
@@ -98,16 +100,18 @@ def upsert_activity_counters(facts: DataFrame, first_landed: DataFrame | None =
         .alias("activity_type"))
 
 
-def distinct_per_code(report: DataFrame, group_cols: Sequence[str]) -> DataFrame:
-    """Distinct contacts per group and action code, reduced to distinct keys first."""
-    return report.select(*group_cols, "action_type_code", "contact_id").distinct()
+def daily_action_counts(actions: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Per day and action code: responses of stored contacts and distinct contacts.
 
-
-def daily_action_counts(report: DataFrame) -> DataFrame:
-    """Per day of ``action_date`` and code: report rows and distinct contacts."""
-    rows = report.withColumn("day", F.try_to_date(F.substring("action_date", 1, 10), "yyyy-MM-dd"))
-    per_contact = (rows.groupBy("day", "action_type_code", "contact_id")
-                   .agg(F.count(F.lit(1)).alias("_n")))
+    Actions are counted per contact, day and code before they meet the contacts."""
+    counted = (actions.groupBy(id_key("contact_id").alias("_ckey"),
+                               F.to_date("action_at").alias("day"),
+                               text_or_empty(action_code("type")).alias("action_type_code"))
+               .agg(F.count(F.lit(1)).alias("_n")))
+    stored = contacts.select(id_key("contact_id").alias("_ckey"),
+                             text_or_empty("contact_id").alias("contact_id"))
+    per_contact = (counted.join(stored, "_ckey").groupBy("day", "action_type_code", "contact_id")
+                   .agg(F.sum("_n").alias("_n")))
     return (per_contact.groupBy("day", "action_type_code")
             .agg(F.sum("_n").cast("bigint").alias("responses"),
                  F.count(F.lit(1)).cast("bigint").alias("contacts")))
@@ -117,12 +121,19 @@ CODE_COLUMNS = [("SE", "sent"), ("OP", "opened"), ("CL", "clicked"), ("HB", "har
                 ("OO", "opted_out"), ("FR", "forwarded")]
 
 
-def campaign_response_summary(report: DataFrame) -> DataFrame:
-    """Per campaign and cell code: distinct contacts overall and per action code."""
+def campaign_response_summary(actions: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Per campaign and cell code: distinct contacts overall and per action code.
+
+    Actions shrink to one row per contact before they meet the stored contacts."""
+    code = action_code("type")
+    acted = (actions.groupBy(id_key("contact_id").alias("_ckey"))
+             .agg(*[F.coalesce(F.bool_or(code == c), F.lit(False)).alias(name)
+                    for c, name in CODE_COLUMNS]))
     keys = ["campaign_cd", "cell_cd"]
-    per_contact = (report.groupBy(*keys, "contact_id")
-                   .agg(*[F.bool_or(F.col("action_type_code") == code).alias(name)
-                          for code, name in CODE_COLUMNS]))
+    stored = contacts.select(id_key("contact_id").alias("_ckey"),
+                             *[text_or_empty(c).alias(c) for c in (*keys, "contact_id")])
+    per_contact = (acted.join(stored, "_ckey").groupBy(*keys, "contact_id")
+                   .agg(*[F.bool_or(name).alias(name) for _, name in CODE_COLUMNS]))
     return per_contact.groupBy(*keys).agg(
         F.count(F.lit(1)).cast("bigint").alias("contacts"),
         *[F.count_if(F.col(name)).cast("bigint").alias(name) for _, name in CODE_COLUMNS])

@@ -29,7 +29,7 @@ from mailtrail.functions.literals import date_lit
 from mailtrail.operators.contacts import (contact_changes, insert_new_contacts, resolve_contacts,
                                           stored_email_keys, tombstone_unresolved)
 from mailtrail.operators.deliveries import explode_recipients
-from mailtrail.operators.ledger import mark_exported, newest_records
+from mailtrail.operators.ledger import classify_runs, mark_exported, newest_records
 from mailtrail.operators.merge import upsert
 from mailtrail.operators.report import REPORT_HEADER, report_actions, responses_for
 from mailtrail.operators.stats import activity_ingest_stats, delivery_ingest_stats
@@ -37,9 +37,11 @@ from mailtrail.plans.enrich import enrich_contacts
 from mailtrail.plans.ingest import (IngestPaths, activity_facts, delivery_facts,
                                     ingest_activity_window,
                                     ingest_delivery_window, ledger_rows, read_facts)
+from mailtrail.plans.recovery import finish_stopped_runs
+from mailtrail.session import computed_once
 from mailtrail.sources.feeds import select_deliveries
-from mailtrail.sources.sinks import (months_between_bounds, write_monthly, write_response_files,
-                                     write_snapshot)
+from mailtrail.sources.sinks import (months_between_bounds, path_exists, write_monthly,
+                                     write_response_files, write_snapshot)
 
 
 @dataclass
@@ -86,26 +88,56 @@ def _report_lines(report: DataFrame) -> DataFrame:
     return report.select("slice_start", pipe_line(schemas.REPORT_COLUMNS).alias("line"))
 
 
+def types_to_ingest(spark: SparkSession, ledger: str, start: dt.date, end: dt.date,
+                    as_of: dt.datetime) -> dict[str, str]:
+    """Feed types the ledger still wants ingested for ``[start, end)``, with the
+    label of ``classify_runs``.  Finished types are left out; a run in progress,
+    a failed one or one of a shorter window is an error."""
+    requests = spark.createDataFrame(
+        [(i, "activity" if t in schemas.ACTIVITY_TYPES else "delivery", t, str(start), str(end),
+          as_of) for i, t in enumerate(schemas.ALL_FEED_TYPES)], schemas.RUN_REQUESTS)
+    runs = spark.read.schema(schemas.RUN_LOG).parquet(ledger)
+    labels = {r["type"]: r["label"] for r in classify_runs(requests, runs, as_of).collect()}
+    refused = {t: label for t, label in labels.items()
+               if label in ("running", "failed", "range_conflict")}
+    if refused:
+        raise RuntimeError(f"the ledger does not allow an ingest of {start}: {refused}")
+    return {t: label for t, label in labels.items() if label != "completed"}
+
+
 def daily_reporting_run(spark: SparkSession, feed: DataFrame, delivery_feed: DataFrame,
                         directory: DataFrame, messages: DataFrame, contacts: DataFrame,
                         as_of, ws: Workspace,
-                        run_id_base: int | None = None) -> tuple[DataFrame, str]:
+                        history: DataFrame | None = None) -> tuple[DataFrame, str]:
     """Run the day before ``as_of``; return its response rows and the new contact
     snapshot's path.  Stages run in order and an exception stops later ones.
 
-    Forwards are reported from the day's own merge.  The ledger is one log over
-    all days: run ids follow from the day and type unless ``run_id_base`` is
-    given, and the export is recorded before the files are written and after."""
+    The workspace's ledger is one log over all days.  It is asked first: types
+    it has finished for the day are not ingested again, stopped ones are read
+    again (the sinks skip what is stored) and finished, and running or failed
+    ones stop the job.  A new workspace takes over the runs of ``history`` on
+    earlier days, and run ids go on from there.  Forwards are reported from the
+    day's own merge.  The export is recorded before the files are written and after."""
     end = _day(as_of)
     start = end - dt.timedelta(days=1)
-    if run_id_base is None:
-        run_id_base = (start - dt.date(1970, 1, 1)).days * 10
     midnight = dt.datetime(end.year, end.month, end.day)
-    ingest_activity_window(feed, directory, messages,
-                           IngestPaths(ws.facts, ws.quarantine, ws.ledger), start, end,
-                           run_id_base=run_id_base, as_of=midnight)
-    ingest_delivery_window(delivery_feed, IngestPaths(ws.deliveries, ws.quarantine, ws.ledger),
-                           start, end, run_id_base=run_id_base, as_of=midnight)
+    if not path_exists(spark, ws.ledger):
+        earlier = (spark.createDataFrame([], schemas.RUN_LOG) if history is None
+                   else history.filter(F.col("window_from") < date_lit(start)))
+        write_snapshot(earlier, ws.ledger)
+    todo = types_to_ingest(spark, ws.ledger, start, end,
+                           as_of if isinstance(as_of, dt.datetime) else midnight)
+    last_run = spark.read.schema(schemas.RUN_LOG).parquet(ws.ledger).agg(F.max("run_id")).first()[0]
+    activity_types = [t for t in schemas.ACTIVITY_TYPES if t in todo]
+    if activity_types:
+        ingest_activity_window(feed, directory, messages,
+                               IngestPaths(ws.facts, ws.quarantine, ws.ledger), start, end,
+                               activity_types, run_id_base=last_run or 0, as_of=midnight)
+    if schemas.FORWARD_TYPE in todo:
+        ingest_delivery_window(delivery_feed, IngestPaths(ws.deliveries, ws.quarantine, ws.ledger),
+                               start, end, run_id_base=last_run or 0, as_of=midnight)
+    if any(label != "new" for label in todo.values()):
+        finish_stopped_runs(spark, ws.ledger, start)
     month = (F.col("year") == start.year) & (F.col("month") == start.month)
     facts = read_facts(spark, ws.facts, schemas.ACTIVITY_FACTS)
     forwards = read_facts(spark, ws.deliveries, schemas.DELIVERY_FACTS)
@@ -115,14 +147,15 @@ def daily_reporting_run(spark: SparkSession, feed: DataFrame, delivery_feed: Dat
                              midnight, snapshot)
     runs = newest_records(spark.read.schema(schemas.RUN_LOG).parquet(ws.ledger))
     window = spark.createDataFrame([(start, end)], "window_from date, window_to date")
-    own = runs.join(window, ["window_from", "window_to"], "left_semi")
+    own = (runs.join(window, ["window_from", "window_to"], "left_semi")
+           .filter(F.col("export_finished_at").isNull()))
     started = mark_exported(own, window, "started", midnight)
     write_snapshot(started, ws.path(f"ledger_started/{run_tag}"))
     started = spark.read.schema(schemas.RUN_LOG).parquet(ws.path(f"ledger_started/{run_tag}"))
     started.write.mode("append").parquet(ws.ledger)
     day_forwards = delivery_facts(delivery_feed, start, end)
-    report = responses_for(report_actions(facts, day_forwards, start, end)
-                           .withColumn("slice_start", date_lit(start)), stored)
+    report = computed_once(responses_for(report_actions(facts, day_forwards, start, end)
+                                         .withColumn("slice_start", date_lit(start)), stored))
     slices = spark.createDataFrame([(start,)], "slice_start date")
     write_response_files(_report_lines(report), slices, ws.responses, REPORT_HEADER)
     stamped = mark_exported(started, window, "finished", midnight)
@@ -198,7 +231,7 @@ def backfill_window_range(spark: SparkSession, feed: DataFrame, delivery_feed: D
     final = spark.read.schema(schemas.CONTACTS).parquet(snapshot)
     actions = report_actions(stored_facts, per_day, start, end).withColumn(
         "slice_start", F.to_date("action_at"))
-    report = responses_for(actions, final)
+    report = computed_once(responses_for(actions, final))
     n_days = (end - start).days
     days = spark.createDataFrame([(start + dt.timedelta(days=i),) for i in range(n_days)],
                                  "slice_start date")

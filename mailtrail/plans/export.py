@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from mailtrail import schemas
 from mailtrail.functions.formatting import pipe_line
 from mailtrail.functions.literals import date_lit
-from mailtrail.operators.ledger import mark_exported
+from mailtrail.operators.ledger import mark_exported, next_export_window
 from mailtrail.operators.report import REPORT_HEADER, report_actions, responses_for
+from mailtrail.session import computed_once
 from mailtrail.sources.sinks import write_response_files, write_snapshot
 
 _MONTH = re.compile(r"^(\d{4})-(\d{2})$")
@@ -73,30 +74,39 @@ def sliced_report(facts: DataFrame, deliveries: DataFrame, contacts: DataFrame,
 
 
 def export_response_report(facts: DataFrame, deliveries: DataFrame, contacts: DataFrame,
-                           runs: DataFrame | None, from_text: str, to_text: str | None,
+                           runs: DataFrame | None, from_text: str | None, to_text: str | None,
                            files_path: str, ledger_path: str | None = None, as_of=None,
                            clock: str = "24h", single_file: bool = False) -> DataFrame:
     """Write one headed ``|``-separated file per month slice of the range and
     return the exported rows with their ``slice_start``.
 
-    A malformed bound or a backward range raises before anything is written.
-    When a ledger is given, its rows whose window lies inside the range are
-    stamped export-started, then export-finished, in a new ledger snapshot.
+    Without dates the oldest window the ledger has ready is exported.  A
+    malformed bound, a backward range or nothing ready raises before anything
+    is written.  When a ledger is given, its rows whose window lies inside the
+    range are stamped export-started in a new ledger snapshot before the files
+    are written, and export-finished in another one after.
     """
-    start, end = resolve_export_range(from_text, to_text)
+    if from_text is None:
+        window = next_export_window(runs) if runs is not None else None
+        if window is None:
+            raise ValueError("no window is ready for export")
+        start, end = window
+    else:
+        start, end = resolve_export_range(from_text, to_text)
     slices = month_slices(start, end)
     spark = facts.sparkSession
-    rows = sliced_report(facts, deliveries, contacts, start, end, clock)
+    stamp = runs is not None and ledger_path is not None
+    if stamp:
+        inside = (runs.filter((F.col("window_from") >= date_lit(start))
+                              & (F.col("window_to") <= date_lit(end)))
+                  .select("window_from", "window_to").distinct())
+        write_snapshot(mark_exported(runs, inside, "started", as_of), ledger_path + "/started")
+    rows = computed_once(sliced_report(facts, deliveries, contacts, start, end, clock))
     if slices:
         slice_df = spark.createDataFrame([(s,) for s, _ in slices], "slice_start date")
         lines = rows.select("slice_start", pipe_line(schemas.REPORT_COLUMNS).alias("line"))
         write_response_files(lines, slice_df, files_path, REPORT_HEADER, single_file)
-    if runs is not None and ledger_path is not None:
-        inside = (runs.filter((F.col("window_from") >= date_lit(start))
-                              & (F.col("window_to") <= date_lit(end)))
-                  .select("window_from", "window_to").distinct())
-        started = mark_exported(runs, inside, "started", as_of)
-        write_snapshot(started, ledger_path + "/started")
+    if stamp:
         started = spark.read.schema(runs.schema).parquet(ledger_path + "/started")
         finished = mark_exported(started, inside, "finished", as_of)
         write_snapshot(finished, ledger_path + "/finished")

@@ -28,6 +28,7 @@ from mailtrail.operators.activities import (attach_message_names, dedupe_activit
                                             first_acceptable, label_activities, to_fact_rows,
                                             with_month)
 from mailtrail.operators.deliveries import explode_recipients, merge_deliveries
+from mailtrail.operators.windows import filter_window
 from mailtrail.sources.feeds import check_activity_types, select_activities, select_deliveries
 from mailtrail.sources.sinks import months_between_bounds, path_exists, write_monthly
 
@@ -47,6 +48,13 @@ def activity_facts(feed: DataFrame, directory: DataFrame, messages: DataFrame,
     return facts_from_labeled(labeled, messages)
 
 
+def monthly_activity_facts(feed: DataFrame, directory: DataFrame, messages: DataFrame,
+                           start, end) -> DataFrame:
+    """The facts of ``[start, end)`` as one ingest per calendar month stores them."""
+    labeled = label_activities(select_activities(feed, start, end), directory)
+    return facts_from_labeled(first_acceptable(labeled, [F.trunc("activity_at", "MM")]), messages)
+
+
 def facts_from_labeled(labeled: DataFrame, messages: DataFrame) -> DataFrame:
     accepted = labeled.filter(F.col("reason").isNull()).drop("reason")
     return to_fact_rows(attach_message_names(accepted, messages))
@@ -64,6 +72,15 @@ def delivery_facts(feed: DataFrame, start=None, end=None,
     return with_month(merge_deliveries(recipients, first_recipient_only), "start")
 
 
+def monthly_delivery_facts(feed: DataFrame, start, end) -> DataFrame:
+    """The forward rows of ``[start, end)`` as one ingest per calendar month makes
+    them: landings merge within the month of their start."""
+    recipients = explode_recipients(select_deliveries(feed, start, end, [schemas.FORWARD_TYPE]))
+    months = with_month(recipients.filter(F.col("contact_id").isNotNull()), "start")
+    merged = merge_deliveries(months, within=["year", "month"])
+    return merged.select(*schemas.DELIVERY_FACTS.fieldNames())
+
+
 def ledger_rows(stats: DataFrame, window_from, window_to, run_id_base: int,
                 as_of, message: str | None = None) -> DataFrame:
     """Run-ledger rows (one per type) from per-type totals and last event times.
@@ -92,6 +109,18 @@ class IngestPaths:
     ledger: str
 
 
+def _quarantine(rejected: DataFrame, path: str, start, end) -> None:
+    """Append rejected events of ``[start, end)``, but none that is there already."""
+    spark = rejected.sparkSession
+    if path_exists(spark, path):
+        stored = filter_window(spark.read.schema(rejected.schema).parquet(path), "activity_at",
+                               start, end, "half_open")
+        stored = stored.select(F.col("activity_id").alias("_id"), F.col("landed_at").alias("_at"))
+        rejected = rejected.join(stored, F.col("activity_id").eqNullSafe(F.col("_id"))
+                                 & F.col("landed_at").eqNullSafe(F.col("_at")), "left_anti")
+    rejected.write.mode("append").parquet(path)
+
+
 def _window_stats(labeled: DataFrame, types: Sequence[str]) -> DataFrame:
     seen = (labeled.filter(F.col("activity_type").isin(types))
             .groupBy(F.col("activity_type").alias("type"))
@@ -149,7 +178,7 @@ def ingest_activity_window(feed: DataFrame, directory: DataFrame, messages: Data
         try:
             rejected = labeled.filter(F.col("reason").isNotNull()).withColumnRenamed(
                 "reason", "reject_reason")
-            rejected.write.mode("append").parquet(paths.quarantine)
+            _quarantine(rejected, paths.quarantine, lo, hi)
             facts = facts_from_labeled(labeled, messages)
             write_monthly(facts, paths.facts, "sent_at", ["activity_id"],
                           months_between_bounds(lo, hi))

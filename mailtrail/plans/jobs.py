@@ -60,16 +60,9 @@ def _forwards(t: Tables, start=None, end=None) -> DataFrame:
 
 
 def _sliced_inputs(t: Tables, lo: dt.date, hi: dt.date) -> tuple[DataFrame, DataFrame]:
-    """Facts and forward rows as ingests over each month slice of ``[lo, hi)``
-    make them (landings merge within their slice), unioned."""
-    facts = forwards = None
-    for s, e in exp.month_slices(lo, hi):
-        f, d = _facts(t, s, e), _forwards(t, s, e)
-        facts = f if facts is None else facts.unionByName(f)
-        forwards = d if forwards is None else forwards.unionByName(d)
-    if facts is None:
-        return _facts(t, lo, hi), _forwards(t, lo, hi)
-    return facts, forwards
+    """Facts and forward rows as ingests over each month slice of ``[lo, hi)`` make them."""
+    return (ing.monthly_activity_facts(t.activity_feed, t.contact_directory, t.messages, lo, hi),
+            ing.monthly_delivery_facts(t.delivery_feed, lo, hi))
 
 
 # Reading and validating landed events ---------------------------------------------------
@@ -342,13 +335,12 @@ def split_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def write_response_files(spark: SparkSession, base_dir: str, start="2023-12-20",
                          end="2024-02-10") -> DataFrame:
-    """Write one headed file per month slice of a range, twice; read the files back."""
+    """Write one headed file per month slice of a range; read the files back."""
     t = Tables(spark, base_dir)
     lo, hi = exp.resolve_export_range(start, end)
     path = new_work_dir(spark, "write_response_files") + "/responses"
     facts, forwards = _sliced_inputs(t, lo, hi)
-    for _ in range(2):
-        exp.export_response_report(facts, forwards, t.contacts, None, start, end, path)
+    exp.export_response_report(facts, forwards, t.contacts, None, start, end, path)
     return sinks.read_response_files(spark, path)
 
 
@@ -427,18 +419,20 @@ def upsert_activity_counters(spark: SparkSession, base_dir: str) -> DataFrame:
     return rol.upsert_activity_counters(facts)
 
 
-def _full_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return response_report(spark, base_dir, *FULL_SPAN)
+def _full_actions(t: Tables) -> DataFrame:
+    return rep.report_actions(_facts(t, *FULL_SPAN), _forwards(t, *FULL_SPAN), *FULL_SPAN)
 
 
 def daily_action_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily responses and distinct contacts per action code."""
-    return rol.daily_action_counts(_full_report(spark, base_dir))
+    t = Tables(spark, base_dir)
+    return rol.daily_action_counts(_full_actions(t), t.contacts)
 
 
 def campaign_response_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct contacts per campaign and cell code and action."""
-    return rol.campaign_response_summary(_full_report(spark, base_dir))
+    t = Tables(spark, base_dir)
+    return rol.campaign_response_summary(_full_actions(t), t.contacts)
 
 
 def message_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -470,7 +464,7 @@ def approx_daily_reach(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_campaign_reach(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate distinct openers and clickers per campaign code."""
-    return rol.approx_campaign_reach(_full_report(spark, base_dir))
+    return rol.approx_campaign_reach(response_report(spark, base_dir, *FULL_SPAN))
 
 
 # Run ledger ----------------------------------------------------------------------------
@@ -535,7 +529,8 @@ def daily_reporting_run(spark: SparkSession, base_dir: str, as_of="2024-02-15")
     t = Tables(spark, base_dir)
     ws = dly.Workspace(new_work_dir(spark, "daily_reporting_run"))
     report, _ = dly.daily_reporting_run(spark, t.activity_feed, t.delivery_feed,
-                                        t.contact_directory, t.messages, t.contacts, as_of, ws)
+                                        t.contact_directory, t.messages, t.contacts, as_of, ws,
+                                        history=t.run_log)
     return report
 
 

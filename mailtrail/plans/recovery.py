@@ -17,6 +17,7 @@ from mailtrail.operators.activities import attach_message_names, shape_activity_
 from mailtrail.operators.ledger import heartbeat, is_stale, newest_records
 from mailtrail.operators.quality import landed_late, late_events
 from mailtrail.plans.ingest import IngestPaths, ingest_activity_window, labeled_activities
+from mailtrail.session import computed_once
 from mailtrail.sources.sinks import path_exists, write_monthly, write_snapshot
 
 
@@ -86,14 +87,14 @@ def resume_activity_ingest(feed: DataFrame, directory: DataFrame, messages: Data
                            run_id_base=run_id_base, as_of=as_of, chunk_days=chunk_days,
                            ledger_window=(start, end))
     if state:
-        _finish_stopped_runs(spark, paths.ledger, start)
+        finish_stopped_runs(spark, paths.ledger, start)
     return "resumed" if state else "started"
 
 
-def _finish_stopped_runs(spark: SparkSession, ledger: str, start) -> None:
+def finish_stopped_runs(spark: SparkSession, ledger: str, start) -> None:
     """Give runs of the window that never finished the figures of the run that did."""
     runs = newest_records(spark.read.schema(schemas.RUN_LOG).parquet(ledger)).filter(
-        (F.col("feed") == "activity") & (F.col("window_from") == date_lit(start)))
+        F.col("window_from") == date_lit(start))
     figures = ["last_event_at", "total", "modified_at", "finished_at"]
     done = (runs.filter(F.col("finished_at").isNotNull()).groupBy("type")
             .agg(F.max_by(F.struct(*figures), "run_id").alias("_done")))
@@ -115,10 +116,11 @@ def recover_late_events(feed: DataFrame, directory: DataFrame, messages: DataFra
     """
     spark = feed.sparkSession
     facts = facts_with_landing(labeled_activities(feed, directory), messages)
-    late = late_events(facts, grace_seconds)
-    recovered = facts.filter(landed_late(grace_seconds))
+    recovered = computed_once(facts.filter(landed_late(grace_seconds)))
+    late = late_events(recovered, grace_seconds)
+    months = [tuple(r) for r in recovered.select("year", "month").distinct().collect()]
     write_monthly(recovered.select(*[f.name for f in schemas.ACTIVITY_FACTS.fields]),
-                  facts_path, "sent_at", ["activity_id"])
+                  facts_path, "sent_at", ["activity_id"], months)
     if ledger_path and new_ledger_path and path_exists(spark, ledger_path):
         runs = spark.read.schema(schemas.RUN_LOG).parquet(ledger_path)
         added = (late.groupBy(F.col("activity_type").alias("_type"), F.col("day").alias("_day"))
@@ -127,8 +129,11 @@ def recover_late_events(feed: DataFrame, directory: DataFrame, messages: DataFra
                               & (F.col("window_to") == F.date_add("window_from", 1)))
                   .groupBy("type", "window_from").agg(F.max("run_id").alias("_rid")))
         target = newest.join(added, (newest.type == added._type)
-                             & (newest.window_from == added._day)).select("_rid", "_added")
-        updated = (runs.join(target, runs.run_id == target._rid, "left")
+                             & (newest.window_from == added._day)).select(
+                                 "_rid", "_type", "_day", "_added")
+        own = ((runs.run_id == target._rid) & (runs.type == target._type)
+               & (runs.window_from == target._day))
+        updated = (runs.join(target, own, "left")
                    .withColumn("total", F.col("total") + F.coalesce("_added", F.lit(0)))
                    .select(*[f.name for f in schemas.RUN_LOG.fields]))
         write_snapshot(updated, new_ledger_path)

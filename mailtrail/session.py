@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for: adaptive execution (runtime join choice,
 # skew splitting, partition coalescing) and an explicit broadcast threshold so
@@ -63,6 +63,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """``df`` computed now and kept in the checkpoint folder, for a result that is
+    both written and returned; it outlives lost executors."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A folder no earlier run has used, below the checkpoint root."""
     return os.path.join(checkpoint_root(spark), "mailtrail", job, uuid.uuid4().hex)
