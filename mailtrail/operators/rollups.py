@@ -227,20 +227,24 @@ def approx_open_latency_quantiles(rollup: DataFrame, accuracy: int = 10000) -> D
                     F.col("_q")[1].cast("bigint").alias("p90_s")))
 
 
-def approx_daily_reach(facts: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct contacts per day of ``sent_at`` and message (HyperLogLog++)."""
+def approx_distinct(c: str | Column, lg_k: int = 14) -> Column:
+    """Approximate distinct count from a sketch that stays small for small groups.
+    ``lg_k`` sets the precision: 14 gives a standard error of about 0.8%."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, F.lit(lg_k))).cast("double")
+
+
+def approx_daily_reach(facts: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Approximate distinct contacts per day of ``sent_at`` and message."""
     return (facts.groupBy(F.to_date("sent_at").alias("day"), "message_id")
-            .agg(F.approx_count_distinct("contact_id", rsd).cast("double").alias("reach")))
+            .agg(approx_distinct("contact_id", lg_k).alias("reach")))
 
 
-def approx_campaign_reach(report: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_campaign_reach(report: DataFrame, lg_k: int = 14) -> DataFrame:
     """Approximate distinct openers and clickers per campaign code of the report."""
-    code = F.col("action_type_code")
+    acting = lambda code: F.when(F.col("action_type_code") == code, F.col("contact_id"))
     return report.groupBy("campaign_cd").agg(
-        F.approx_count_distinct(F.when(code == "OP", F.col("contact_id")), rsd)
-        .cast("double").alias("openers"),
-        F.approx_count_distinct(F.when(code == "CL", F.col("contact_id")), rsd)
-        .cast("double").alias("clickers"))
+        approx_distinct(acting("OP"), lg_k).alias("openers"),
+        approx_distinct(acting("CL"), lg_k).alias("clickers"))
 
 
 def email_domain(c) -> Column:
