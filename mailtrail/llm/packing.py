@@ -29,6 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
 from mailtrail.llm.bpe import Codec, vocabulary_text
+from mailtrail.llm.samples import free_name
 from mailtrail.session import new_work_dir
 
 GROUP_ROWS = 60_000
@@ -118,11 +119,21 @@ def pack(pieces: DataFrame, capacity: int = 2048, group_rows: int = GROUP_ROWS)
     return pieces.repartition(groups).mapInPandas(run, schema)
 
 
-def pack_documents(docs: DataFrame, capacity: int = 2048, **options) -> DataFrame:
-    """Pieces of all documents with their place; ``options`` go to :func:`token_pieces`.
+def pack_documents(docs: DataFrame, capacity: int = 2048, keep_ids: bool = False, **options) -> DataFrame:
+    """Pieces of all documents with their place, and their token ``ids`` if asked for; ``options`` go to :func:`token_pieces`.
 
-    The pieces' short rows are written to the shared folder first, so texts are encoded once.
+    The pieces are written to the shared folder first, so texts are encoded once.
+    Only their short rows are packed.  The places are written too and meet the
+    ids by a key of the piece's own, as documents' ids may be null or repeated.
     """
-    folder = new_work_dir(docs.sparkSession, "packing")
-    token_pieces(docs, capacity=capacity, **options).write.parquet(folder)
-    return pack(docs.sparkSession.read.parquet(folder), capacity)
+    spark = docs.sparkSession
+    folder = new_work_dir(spark, "packing")
+    pieces = token_pieces(docs, capacity=capacity, keep_ids=keep_ids, **options)
+    if not keep_ids:
+        pieces.write.parquet(folder)
+        return pack(spark.read.parquet(folder), capacity)
+    key = free_name(pieces, "key")
+    pieces.withColumn(key, F.monotonically_increasing_id()).write.parquet(f"{folder}/pieces")
+    written = spark.read.parquet(f"{folder}/pieces")
+    pack(written.drop("ids"), capacity).write.parquet(f"{folder}/places")
+    return spark.read.parquet(f"{folder}/places").join(written.select(key, "ids"), key).drop(key)

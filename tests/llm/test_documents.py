@@ -11,6 +11,7 @@ import pytest
 
 import corpus_pipeline
 from mailtrail.llm import language, packing, pii, quality, simhash, toxicity
+from mailtrail.llm.bpe import Codec, vocabulary_text
 
 WORDS = {"en": "the and that with from this have ring thing other".split(), "de": "der und nicht eine auch werden schön über ich zeit".split()}
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, quality string"
@@ -133,4 +134,8 @@ def test_pipeline_stages_on_odd_tables(spark, tmp_path):
         found = {r.doc_id: r for r in kept.collect()}
         if table is docs:
             assert set(found) == {*range(20), 22} and found[22].text.startswith("call me: <email> ") and found[22].quality == "kept"
-    assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == {*range(20), 22}
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in pieces} == {*range(20), 22}
+    codec = Codec(vocabulary_text(None))
+    texts = {p.doc_id: codec.decode(p.ids[:-1]) for p in pieces}  # each is shorter than a sequence
+    assert texts[0] == rows[0][1] and texts[22].startswith("call me: <email> the other thing ")
