@@ -5,7 +5,7 @@ in the text as it stands.  Then a transducer rewrites disguises: letters and
 digits of other scripts that look like Latin ones, spelled digits, and "at" and
 "dot" written out.  It keeps, for every rewritten part, where it came from, so
 that what is detected in the rewritten text maps back to characters of the
-source.  Only the surroundings of possible disguises are rewritten.
+source.  The whole text is rewritten and searched.
 
 Spans are ``kind``, ``start``, ``end`` in code points, end exclusive.  Null texts
 count as empty.
@@ -14,7 +14,6 @@ count as empty.
 from __future__ import annotations
 
 import re
-import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
 
@@ -34,19 +33,19 @@ DIGIT_WORDS = {w: str(i) for i, w in enumerate("zero one two three four five six
 #: Cyrillic and Greek letters with the Latin letter each looks like.
 LOOKALIKES = dict(zip("аеорсухіјѕԁһкмтвнАВЕКМНОРСТУХІЈЅαοριντυΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "aeopcyxijsdhkmtbhABEKMHOPCTYXIJSaopivtuABEZHIKMNOPTYX"))
 
+#: Characters that stand for one other character: look-alikes and full-width forms.
+SINGLE = {ord(c): latin for c, latin in LOOKALIKES.items()} | {c: chr(c - 0xFEE0) for c in range(0xFF01, 0xFF5F)}
+ANY_SINGLE = re.compile(f"[{''.join(map(chr, SINGLE))}]")
+
 SPOKEN = "|".join(DIGIT_WORDS)
-#: What may be a disguise: look-alikes beside Latin letters, digits or signs of an address; "at" or "dot" in brackets, between words with both, or "dot" between digits; six spelled digits.
-TRIGGER = re.compile(rf"""(?ix)
-    [{''.join(LOOKALIKES)}！-～] (?=[\x21-\x7e]) | (?<=[\x21-\x7e]) [{''.join(LOOKALIKES)}！-～]
-    | [\[({{] \s? (?:at|dot) \s? [\])}}]
-    | [0-9]\sdot\s[0-9] | \sat\s [a-z0-9-]+ (?:\sdot\s[a-z0-9-]+)+ | @ [a-z0-9-]+ \sdot\s
-    | \b(?:{SPOKEN}) (?:[ -](?:{SPOKEN}|[0-9]+)\b){{5,}}""")
-REWRITE = re.compile(rf"""(?ix)
+#: Every match of REWRITE has one of these words, at most three characters after its start.
+WORD = re.compile(rf"\b(?:at|dot|{SPOKEN})\b")
+REWRITE = re.compile(rf"""(?x)
     (?P<at> \s?[\[({{]\s?at\s?[\])}}]\s? | \sat\s (?=[a-z0-9-]+(?:\sdot\s|\s?[\[({{]\s?dot|\.[a-z])) )
     | (?P<dot> \s?[\[({{]\s?dot\s?[\])}}]\s? | \sdot\s )
-    | (?P<digit> \b(?:{SPOKEN})\b (?:[ -](?=(?:{SPOKEN})\b))? )
-    | (?P<char> [{''.join(LOOKALIKES)}！-～] )""")
-AROUND = 80
+    | (?P<digit> \b(?:{SPOKEN})\b (?:[ -](?=(?:{SPOKEN})\b))? )""")
+FIRST_DIGIT = re.compile(rf"(?i)(?:{SPOKEN})[ -]")
+LAST_DIGIT = re.compile(rf"(?i)[ -](?:{SPOKEN})\Z")
 
 
 def emails(text: str) -> Iterator[Span]:
@@ -95,18 +94,25 @@ class Rewritten:
     """A text with disguises undone, and the way back to the source."""
 
     def __init__(self, source: str) -> None:
+        plain = source.translate(SINGLE) if not source.isascii() and ANY_SINGLE.search(source) else source
+        lower = plain.replace("İ", "I").lower()  # the only letter that gets longer
         parts, self.at, self.source = [], [0], [0]  # from here on, rewritten and source positions run side by side
         length = done = 0
-        for m in REWRITE.finditer(source):
-            new = {"at": "@", "dot": "."}.get(m.lastgroup) or (
-                DIGIT_WORDS[m[0].rstrip(" -").lower()] if m.lastgroup == "digit" else LOOKALIKES.get(m[0]) or unicodedata.normalize("NFKC", m[0]))
-            parts += [source[done : m.start()], new]
+        for word in WORD.finditer(lower):
+            if LOOKALIKES.keys() >= set(source[word.start() : word.end()]):
+                continue  # a word of another language
+            starts = range(max(done, word.start() - 3), word.start() + 1)
+            m = next((m for i in starts if (m := REWRITE.match(lower, i)) and m.end() >= word.end()), None)
+            if m is None:
+                continue
+            new = {"at": "@", "dot": "."}.get(m.lastgroup) or DIGIT_WORDS[m[0].rstrip(" -")]
+            parts += [plain[done : m.start()], new]
             length += m.start() - done
             self.at += [length, length + len(new)]
             self.source += [m.start(), m.end()]
             length += len(new)
             done = m.end()
-        self.text = "".join([*parts, source[done:]])
+        self.text = "".join([*parts, plain[done:]])
 
     def back(self, start: int, end: int) -> Span:
         """The source characters behind a part of the rewritten text."""
@@ -117,27 +123,38 @@ class Rewritten:
 
 
 def disguised_spans(text: str) -> list[tuple[str, int, int]]:
-    """Personal data that shows only once disguises are undone."""
-    found, done = [], 0
-    for trigger in TRIGGER.finditer(text):
-        if trigger.end() <= done:
-            continue
-        start = max(done, trigger.start() - AROUND)
-        done = min(len(text), trigger.end() + AROUND)
-        area = Rewritten(text[start:done])
-        for kind, find in FINDERS.items():
-            for a, b in find(area.text):
-                a, b = area.back(a, b)
-                source = text[start + a : start + b]
-                b -= len(source) - len(source.rstrip())
-                found.append((kind, start + a, start + b))
+    """Personal data in the text with disguises undone; none if it has no disguise."""
+    undone, found = Rewritten(text), []
+    if undone.text == text:
+        return found
+    for kind, find in FINDERS.items():
+        for span in find(undone.text):
+            start, end = undone.back(*span)
+            source = text[start:end]
+            found.append((kind, start, end - len(source) + len(source.rstrip())))
     return found
 
 
 def all_spans(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]]]:
-    """Plain spans, and plain and disguised ones together; a disguised span inside a plain one of its kind is left out."""
+    """Plain spans, and plain and disguised ones together.
+
+    A disguised span inside a plain one of its kind is left out, and one that only
+    adds a single spelled digit to a plain one: "+49 30 1234567 one day".
+    """
     plain = plain_spans(text)
-    more = {s for s in disguised_spans(text) if not any(s[0] == k and a <= s[1] and s[2] <= b for k, a, b in plain)}
+    of_kind = {kind: [s[1:] for s in plain if s[0] == kind] for kind in KINDS}
+
+    def inside(kind: str, start: int, end: int) -> bool:
+        i = bisect_right(of_kind[kind], start, key=lambda s: s[0])
+        return i > 0 and end <= of_kind[kind][i - 1][1]
+
+    def is_new(kind: str, start: int, end: int) -> bool:
+        if inside(kind, start, end):
+            return False
+        first, last = FIRST_DIGIT.match(text, start, end), LAST_DIGIT.search(text, start, end)
+        return not any((first and inside(k, first.end(), end)) or (last and inside(k, start, last.start())) for k in KINDS)
+
+    more = {s for s in disguised_spans(text) if is_new(*s)}
     return plain, sorted({*plain, *more}, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 

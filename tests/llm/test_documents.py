@@ -95,6 +95,7 @@ def test_near_duplicates_of_odd_rows(spark):
     ("10 dot 0 dot 0 dot 1 or 300.1.1.1", [("ip", "10 dot 0 dot 0 dot 1")]),
     ("4111-1111-1111-1111 not 4111-1111-1111-1112", [("card", "4111-1111-1111-1111")]),
     ("call +four nine three zero one two three four five six", [("phone", "+four nine three zero one two three four five six")]),
+    ("call +49 30 1234567 one day", [("phone", "+49 30 1234567")]),
     ("look at the dot, one two three", []), ("", []), ("9" * 50_000, []),
 ])
 def test_personal_data(text, spans):
@@ -102,6 +103,13 @@ def test_personal_data(text, spans):
     assert [(kind, text[a:b]) for kind, a, b in pii.all_spans(text)[1]] == spans
 
 
+def test_disguised_addresses_in_a_long_list():
+    """The addresses are invented."""
+    listed = [f"user{i} [at] example [dot] com" for i in range(100)]
+    text = "\n".join(listed)
+    assert [text[a:b] for _, a, b in pii.all_spans(text)[1]] == listed
+
+
 def test_sequences_hold_every_piece_once(spark):
     rng = random.Random(6)
     rows = [(i, prose(rng, "en", rng.randint(0, 120)) or None) for i in range(60)]
