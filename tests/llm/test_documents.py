@@ -95,6 +95,8 @@ def test_near_duplicates_of_odd_rows(spark):
     ("10 dot 0 dot 0 dot 1 or 300.1.1.1", [("ip", "10 dot 0 dot 0 dot 1")]),
     ("4111-1111-1111-1111 not 4111-1111-1111-1112", [("card", "4111-1111-1111-1111")]),
     ("call +four nine three zero one two three four five six", [("phone", "+four nine three zero one two three four five six")]),
+    ("write ｊｏｈｎ＠ｅｘａｍｐｌｅ．ｃｏｍ or ４１１１１１１１１１１１１１１１ now", [("email", "ｊｏｈｎ＠ｅｘａｍｐｌｅ．ｃｏｍ"), ("card", "４１１１１１１１１１１１１１１１")]),
+    ("host one nine two dot one six eight dot zero dot one is up", [("ip", "one nine two dot one six eight dot zero dot one")]),
     ("call +49 30 1234567 one day", [("phone", "+49 30 1234567")]),
     ("look at the dot, one two three", []), ("", []), ("9" * 50_000, []),
 ])
