@@ -129,6 +129,17 @@ def test_sequences_hold_every_piece_once(spark):
     assert packing.pack_documents(frame.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    """Repeated rows, rows without an id, and an id that two different texts share."""
+    rng = random.Random(8)
+    a, b, c, d = (prose(rng, "en", 40) for _ in range(4))
+    rows = [(1, a), (1, a), (2, a), (2, b), (None, c), (None, c), (None, d), (9, d)]
+    docs = spark.createDataFrame([(i, t, "en", "s", 1, "x") for i, t in rows], SCHEMA)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == sorted([(a, 1), (b, 2), (c, None), (d, 9)])
+
+
 def test_pipeline_stages_on_odd_tables(spark, tmp_path):
     rng = random.Random(7)
     rows = [(i, prose(rng, "en", 50), "en", "s", 1, "kept") for i in range(20)] + [
