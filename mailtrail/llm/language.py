@@ -10,12 +10,18 @@ N-grams are hashed to a fixed number of columns.  A batch of texts is a 0/1
 matrix over them, scored by one product with the landmark matrix times the
 regression weights, which is multiplied out once after fitting.
 
+The largest function says which language fits best, not whether it fits.  That
+is told by familiarity: the share of the language's sample texts that have an
+n-gram, averaged over all n-grams of the text.  It depends neither on the number
+of languages nor on the text's length.
+
 Null texts and texts without a letter are ``und`` with score 0.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -28,9 +34,8 @@ COLUMN_BITS = 15
 UNDETERMINED = "und"
 
 
-def presence(text: str) -> np.ndarray:
-    """0/1 per column: whether any of its n-grams occurs in the lower-cased text."""
-    row = np.zeros(1 << COLUMN_BITS, np.uint8)
+def ngram_columns(text: str) -> Iterator[np.ndarray]:
+    """The columns of all n-grams of the lower-cased text, one array for each length."""
     codes = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint32)
     rolling = codes
     for n in range(2, max(LENGTHS) + 1):
@@ -38,7 +43,14 @@ def presence(text: str) -> np.ndarray:
             break
         rolling = rolling[:-1] * np.uint32(0x01000193) ^ codes[n - 1 :]
         if n in LENGTHS:
-            row[(rolling * np.uint32(0x9E3779B1)) >> np.uint32(32 - COLUMN_BITS)] = 1
+            yield (rolling * np.uint32(0x9E3779B1)) >> np.uint32(32 - COLUMN_BITS)
+
+
+def presence(text: str) -> np.ndarray:
+    """0/1 per column: whether any of its n-grams occurs in the lower-cased text."""
+    row = np.zeros(1 << COLUMN_BITS, np.uint8)
+    for columns in ngram_columns(text):
+        row[columns] = 1
     return row
 
 
@@ -53,11 +65,24 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """Languages, and a weight for each column and language."""
+    """Languages, a weight for each column and language, and the share of each language's sample texts that have a column."""
 
     languages: list[str]
     weights: np.ndarray
     bias: np.ndarray
+    shares: dict[str, np.ndarray]
+    least: float = 0.0  # familiarity of a known language
+
+    def familiarity(self, text: str, lang: str) -> float:
+        found = [self.shares[lang][columns] for columns in ngram_columns(text)]
+        return float(sum(x.sum(dtype=float) for x in found) / max(1, sum(map(len, found))))
+
+    def known(self, texts: list[str | None]) -> list[bool]:
+        """Whether each text has a letter and is like the language that fits it best; with no language learned, letters suffice."""
+        if not self.languages:
+            return [has_letter(t) for t in texts]
+        return [lang != UNDETERMINED and (len(t) < min(LENGTHS) or self.familiarity(t, lang) >= self.least)
+                for t, lang in zip(texts, self.predict(texts)[0])]
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """The language of each text and its score from 0 to 1."""
@@ -77,7 +102,7 @@ def train(rows: np.ndarray, labels: list[str], landmarks: int = 256, ridge: floa
     """One-versus-rest kernel ridge regression on presence rows, of which the first ``landmarks`` are landmarks."""
     languages = sorted(set(labels))
     if not languages:
-        return LanguageModel([], np.zeros((1 << COLUMN_BITS, 0), np.float32), np.zeros(0))
+        return LanguageModel([], np.zeros((1 << COLUMN_BITS, 0), np.float32), np.zeros(0), {})
     marks = _unit(rows[:landmarks])
     values, vectors = np.linalg.eigh(marks @ marks.T)
     kept = values > 1e-5 * values.max()
@@ -86,7 +111,8 @@ def train(rows: np.ndarray, labels: list[str], landmarks: int = 256, ridge: floa
     features = np.hstack([features, np.ones((len(features), 1), np.float32)]).astype(float)
     targets = np.where(np.array(labels)[:, None] == np.array(languages)[None, :], 1.0, -1.0)
     solved = np.linalg.solve(features.T @ features + ridge * len(rows) * np.eye(features.shape[1]), features.T @ targets)
-    return LanguageModel(languages, (marks.T @ (root @ solved[:-1].astype(np.float32))), solved[-1])
+    shares = {lang: rows[np.array(labels) == lang].mean(axis=0, dtype=np.float32) for lang in languages}
+    return LanguageModel(languages, (marks.T @ (root @ solved[:-1].astype(np.float32))), solved[-1], shares)
 
 
 def fit_language(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
@@ -104,6 +130,39 @@ def fit_language(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return train(np.unpackbits(rows, axis=1), [r[2] for r in found])
 
 
+def fit_known_language(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
+                       per_language: int = 400) -> LanguageModel:
+    """Fits on four fifths of the texts and sets the least familiarity by labelled ones among the others.
+
+    It lies a fifth below what 99% of the texts of every language reach.
+    """
+    held_out = F.pmod(F.xxhash64(id_col, F.lit("held out")), F.lit(5)) == 0
+    model = fit_language(docs.where(~held_out), id_col, text_col, lang_col, per_language)
+    if not model.languages:
+        return model
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("double")
+    def familiarity(texts: pd.Series, langs: pd.Series) -> pd.Series:
+        return pd.Series([shared.value.familiarity(t, lang) if has_letter(t) else None for t, lang in zip(texts, langs)], dtype=float)
+
+    usable = docs.where(held_out & F.col(text_col).isNotNull() & F.col(lang_col).isin(model.languages)).select(id_col, text_col, lang_col)
+    found = labelled_sample(usable, lang_col, id_col, per_language).select(lang_col, familiarity(text_col, lang_col).alias("value"))
+    reached = found.where("value is not null and not isnan(value)").groupBy(lang_col).agg(F.percentile("value", F.lit(0.01)).alias("value"))
+    return replace(model, least=0.8 * (reached.agg(F.min("value")).first()[0] or 0))
+
+
+def with_known_language(docs: DataFrame, model: LanguageModel, text_col: str = "text", name: str = "known") -> DataFrame:
+    """Adds whether each whole text is in a language the model knows."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("boolean")
+    def known(texts: pd.Series) -> pd.Series:
+        return pd.Series(shared.value.known(texts.tolist()), dtype=bool)
+
+    return docs.withColumn(name, known(F.col(text_col)))
+
+
 def with_language(docs: DataFrame, model: LanguageModel, text_col: str = "text", name: str = "language") -> DataFrame:
     """Adds a struct of ``lang`` and ``score`` for each whole text."""
     shared = docs.sparkSession.sparkContext.broadcast(model)

@@ -8,6 +8,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from mailtrail.llm import language, packing, pii, quality, simhash, toxicity
@@ -129,6 +130,16 @@ def test_sequences_hold_every_piece_once(spark):
     assert packing.pack_documents(frame.limit(0)).count() == 0
 
 
+def test_texts_unlike_every_known_language_go(spark):
+    rng = random.Random(9)
+    rows = [(i, prose(rng, lang, rng.randint(5, 60)), lang) for i, lang in enumerate(["en", "de"] * 60)]
+    rows += [(200, "Все люди рождаются свободными и равными в своем достоинстве", None), (201, "qG7xZk9QwL2vJp0TbX8fYh3RcN5mUe1D", None), (202, "12 !", None)]
+    docs = spark.createDataFrame([(i, t, lang, "s", 1, "x") for i, t, lang in rows], SCHEMA)
+    kept = lambda table: {r.doc_id for r in corpus_pipeline.keep_known_language(spark, table, "").collect()}
+    assert kept(docs) == set(range(120))
+    assert kept(docs.withColumn("lang", F.lit(None).cast("string"))) == {*range(120), 200, 201}
+
+
 def test_one_row_of_each_group_stays(spark):
     """Repeated rows, rows without an id, and an id that two different texts share."""
     rng = random.Random(8)
