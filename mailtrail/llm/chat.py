@@ -14,7 +14,11 @@ Conversations are sorted by the hashes of their turns, which brings those with
 a common beginning together; whether turns are equal is decided on the turns
 themselves.  Sequences are bounded in characters and conversations, so a
 beginning shared by very many conversations is repeated once per sequence.
-A conversation of very many turns is written in parts.
+A conversation of very many turns is written in parts, which may lie in different
+sequences.  A turn of a later part also attends to all earlier parts, and says so
+by ``earlier``: a conversation and its part before this one.  That part's last turn
+has the intervals there, and its own ``earlier`` leads on.  Later parts share turns
+only if all turns before them are equal too, by 128 bits of checksums.
 
 Turns are ordered by number, role and text, repeated rows kept.  Null roles and
 texts count as empty; rows without a conversation id belong to one conversation
@@ -50,7 +54,8 @@ def _role_back(role: str) -> str:
 
 
 SEQUENCE = """text string,
-    turns array<struct<start:int,end:int,parent:int,position:long,loss_start:int,loss_end:int,attends:array<struct<start:int,end:int>>>>,
+    turns array<struct<start:int,end:int,parent:int,position:long,loss_start:int,loss_end:int,attends:array<struct<start:int,end:int>>,
+        earlier:struct<conv_id:long,part:int>>>,
     conversations array<struct<conv_id:long,part:int,last_turn:int>>"""
 
 
@@ -58,7 +63,8 @@ def format_conversations(rows: DataFrame, conv_col: str = "conv_id", turn_col: s
                          text_col: str = "text") -> DataFrame:
     """Sequences of prefix trees: ``text``, its ``turns`` and the ``conversations`` with their last turn.
 
-    ``parent`` and ``last_turn`` are places in ``turns``; a first turn's parent is -1.
+    ``parent`` and ``last_turn`` are places in ``turns``; the parent of a part's first
+    turn is -1.  ``earlier`` is null in first parts.
     """
     role = F.regexp_replace(F.regexp_replace(F.coalesce(role_col, F.lit("")), r"\\", r"\\\\"), "\n", r"\\n")
     turns = rows.select(
@@ -66,13 +72,15 @@ def format_conversations(rows: DataFrame, conv_col: str = "conv_id", turn_col: s
         F.concat(F.lit(OPEN), escaped(role), F.lit("\n")).alias("head"), escaped(F.coalesce(text_col, F.lit(""))).alias("body"),
     ).withColumn("chars", F.length("head") + F.length("body") + len(CLOSE))
     order = Window.partitionBy("conv_id").orderBy("turn", "head", "body")
-    numbered = turns.withColumns({"n": F.row_number().over(order) - 1,
-                                  "position": F.sum("chars").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("chars")})
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    numbered = turns.withColumn("n", F.row_number().over(order) - 1).withColumns({
+        "position": F.sum("chars").over(so_far) - F.col("chars"),
+        **{f"sum{i}": F.bit_xor(F.xxhash64(F.lit(i), "n", "head", "body")).over(so_far) for i in (0, 1)}})
     parts = numbered.groupBy("conv_id", F.floor(F.col("n") / PART_TURNS).cast("int").alias("part")).agg(
-        F.min("position").alias("position"), F.sort_array(F.collect_list(F.struct("n", "head", "body"))).alias("turns"))
+        F.min("position").alias("position"), F.min_by(F.array("sum0", "sum1"), "n").alias("sums"), F.sort_array(F.collect_list(F.struct("n", "head", "body"))).alias("turns"))
     path = F.transform("turns", lambda t: F.xxhash64(t["head"], t["body"]))
     ordered = parts.withColumn("path", path).repartitionByRange("path", "conv_id", "part").sortWithinPartitions("path", "conv_id", "part")
-    return ordered.select("conv_id", "part", "position", F.col("turns.head").alias("heads"), F.col("turns.body").alias("bodies")).mapInPandas(
+    return ordered.select("conv_id", "part", "position", "sums", F.col("turns.head").alias("heads"), F.col("turns.body").alias("bodies")).mapInPandas(
         _sequences, SEQUENCE)
 
 
@@ -81,20 +89,22 @@ def _sequences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     turns: list[tuple] = []
     conversations: list[tuple] = []
     open_turns: list[tuple[str, str, int]] = []  # the latest conversation's turns and their places
-    length, first = 0, 0
+    length, before = 0, None
     for batch in batches:
-        for conv_id, part, position, heads, bodies in batch.itertuples(index=False):
+        for conv_id, part, position, sums, heads, bodies in batch.itertuples(index=False):
             if length > SEQUENCE_CHARS or len(conversations) >= SEQUENCE_CONVERSATIONS:
                 yield pd.DataFrame({"text": ["".join(text)], "turns": [turns], "conversations": [conversations]})
                 text, turns, conversations, open_turns, length = [], [], [], [], 0
-            shared = 0
-            if position == first:
+            conv_id = None if pd.isna(conv_id) else int(conv_id)
+            earlier = (conv_id, part - 1) if part else None
+            shared, here = 0, (part, position, *sums) if part else None  # the sums include the part's first turn
+            if here == before:
                 for (head, body, _), new in zip(open_turns, zip(heads, bodies)):
                     if (head, body) != new:
                         break
                     shared += 1
             del open_turns[shared:]
-            first = position
+            before = here
             for head, body in zip(heads[shared:], bodies[shared:]):
                 end = length + len(head) + len(body) + len(CLOSE)
                 parent = open_turns[-1][2] if open_turns else -1
@@ -107,11 +117,11 @@ def _sequences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     attends = [*seen[:-1], (seen[-1][0], end)] if seen[-1][1] == length else [*seen, (length, end)]
                 spoken = head == f"{OPEN}assistant\n"
                 start = length + len(head)
-                turns.append((length, end, parent, at, start, start + len(body) if spoken else start, attends))
+                turns.append((length, end, parent, at, start, start + len(body) if spoken else start, attends, earlier))
                 open_turns.append((head, body, len(turns) - 1))
                 text += [head, body, CLOSE]
                 length = end
-            conversations.append((None if pd.isna(conv_id) else int(conv_id), part, open_turns[-1][2]))
+            conversations.append((conv_id, part, open_turns[-1][2]))
     if conversations:
         yield pd.DataFrame({"text": ["".join(text)], "turns": [turns], "conversations": [conversations]})
 

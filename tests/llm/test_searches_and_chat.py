@@ -89,3 +89,22 @@ def test_long_conversations_are_written_in_parts(spark, monkeypatch):
     assert sum(len(s.conversations) for s in chat.format_conversations(rows).collect()) == 4
     expected = hashlib.sha256("".join(f"user\nturn {i}\n" for i in range(10)).encode()).hexdigest()
     assert [(r.n_turns, r.turns_sha256) for r in conversation_digests(rows).collect()] == [(10, expected)]
+
+
+def test_turns_attend_to_earlier_parts(spark, monkeypatch):
+    """Conversations 1 and 2 are equal up to the last turn; 3 differs from them in its first turn only, by one letter."""
+    monkeypatch.setattr(chat, "PART_TURNS", 3)
+    said = {c: [f"turn {i}" for i in range(7)] + [f"end {c}"] for c in (1, 2, 3)}
+    said[3][0] = "turn x"
+    rows = spark.createDataFrame([(c, i, "user", t) for c, texts in said.items() for i, t in enumerate(texts)], "conv_id long, turn long, role string, text string")
+    sequences = chat.format_conversations(rows).coalesce(1).collect()
+    last = {(c.conv_id, c.part): (s, s.turns[c.last_turn]) for s in sequences for c in s.conversations}
+    for c, texts in said.items():
+        (s, turn), seen = last[c, 2], ""
+        position = turn.position + turn.end - turn.start
+        while True:
+            seen = "".join(s.text[a.start : a.end] for a in turn.attends) + seen
+            if turn.earlier is None:
+                break
+            s, turn = last[turn.earlier.conv_id, turn.earlier.part]
+        assert seen == "".join(f"<s>user\n{t}</s>" for t in texts) and position == len(seen)
