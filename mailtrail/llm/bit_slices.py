@@ -8,7 +8,7 @@ downward, rows that have the bit stay ahead as long as they are fewer than
 ``k``; rows still level at the end share the boundary score, and the smallest
 ids among them fill the places left.
 
-Scores are exact integers; null vectors and those with null or non-finite
+Scores are exact integers, and one that doesn't fit 64 bits is an error; null vectors and those with null or non-finite
 components take no part.
 """
 
@@ -102,8 +102,18 @@ def _places(bitmap: np.ndarray) -> np.ndarray:
 
 
 def quantised(vectors: np.ndarray, scale: int) -> np.ndarray:
-    """floor(scale * x); components beyond 2**24 either way count as that, so sums stay exact in 64 bits."""
-    return np.clip(np.floor(scale * vectors), -(1 << 24), 1 << 24).astype(np.int64)
+    """floor(scale * x); an error if a component leaves 62 bits, as differences of two must fit 64."""
+    whole = np.floor(scale * vectors)
+    if (np.abs(whole) >= 1 << 62).any():
+        raise OverflowError(f"a vector component times {scale} is beyond 2**62")
+    return whole.astype(np.int64)
+
+
+def exact_products(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Inner products of whole numbers; an error if one doesn't fit 64 bits."""
+    if (np.abs(values.astype(float)) @ np.abs(weights.astype(float)) < 1 << 62).all():
+        return values @ weights
+    return np.array((values.astype(object) @ weights.astype(object)).tolist(), np.int64)
 
 
 def highest_products(rows: DataFrame, every: int = 50, k: int = 5, scale: int = 256, id_col: str = "vec_id",
@@ -114,7 +124,7 @@ def highest_products(rows: DataFrame, every: int = 50, k: int = 5, scale: int =
         out: list[tuple] = [(np.zeros(0, np.int64),) * 3]
         for query, weights in zip(ids.tolist(), quantised(vectors, scale)):
             best = index.top(weights, k, query)
-            out.append((np.full(len(best), query), index.ids[best], index.values[best] @ weights))
+            out.append((np.full(len(best), query), index.ids[best], exact_products(index.values[best], weights)))
         return tuple(map(np.concatenate, zip(*out)))
 
     return top_matches(usable_vectors(rows, id_col, vector_col), every, k, shard_rows, "long",

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pytest
 
 from mailtrail.llm import bit_slices, chat, graph_search
 from mailtrail.llm.jobs import conversation_digests
@@ -108,3 +109,13 @@ def test_turns_attend_to_earlier_parts(spark, monkeypatch):
                 break
             s, turn = last[turn.earlier.conv_id, turn.earlier.part]
         assert seen == "".join(f"<s>user\n{t}</s>" for t in texts) and position == len(seen)
+
+
+def test_products_of_large_components(spark):
+    def best(*vectors):
+        rows = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+        return [(r.vec_id, r.score) for r in bit_slices.highest_products(rows, k=2).orderBy("rank").collect()]
+
+    assert best([1.0, 0.0], [1e5, 0.0], [3e5, 0.0]) == [(2, 3 * 256 * 256 * 10**5), (1, 256 * 256 * 10**5)]
+    with pytest.raises(Exception, match="too large|too big"):
+        best([1e12, 0.0], [1e12, 0.0])
