@@ -1,6 +1,7 @@
 """Byte-level BPE as a streaming transducer, and its inverse.
 
-Texts go through :class:`StreamingEncoder` in blocks.  It emits a token as soon
+Texts longer than a block or with special tokens go through :class:`StreamingEncoder`
+in blocks; the others are split at once and their pieces merged side by side.  The encoder emits a token as soon
 as no later text can change it and holds back only what is still open, so its
 memory doesn't grow with the text.  Two facts make that possible:
 
