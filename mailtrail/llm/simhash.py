@@ -105,6 +105,11 @@ def anchors(half: np.ndarray, distance: int) -> np.ndarray:
     return GOLAY.nearest(near & 0x7FFFFF) | HAMMING.nearest(near >> 23 & 0x7F) << 23 | near >> 30 << 30
 
 
+def differing_bits(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many of the 64 bits differ; counted on unsigned numbers, as numpy counts the bits of a signed one's absolute value."""
+    return np.bitwise_count((a ^ b).view(np.uint64))
+
+
 def _links(prints: np.ndarray, other: int, distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Links within one crowded anchor, through equal parts of the other half."""
     edges = np.linspace(0, 32, distance + 2).astype(int)
@@ -113,7 +118,7 @@ def _links(prints: np.ndarray, other: int, distance: int) -> Iterator[tuple[np.n
         order = np.argsort(part, kind="stable")
         for group in np.split(prints[order], np.flatnonzero(np.diff(part[order])) + 1):
             for i in range(0, len(group) - 1):
-                near = group[i + 1 :][np.bitwise_count(group[i + 1 :] ^ group[i]) <= distance]
+                near = group[i + 1 :][differing_bits(group[i + 1 :], group[i]) <= distance]
                 yield np.full(len(near), group[i]), near
 
 
@@ -135,8 +140,11 @@ def _forest(left: np.ndarray, right: np.ndarray) -> list[tuple[int, int]]:
     return kept
 
 
-def fingerprint_links(prints: DataFrame, distance: int = 2) -> DataFrame:
-    """Links ``a``, ``b`` that join all distinct fingerprints (column ``fingerprint``, long) within ``distance`` bits."""
+def fingerprint_links(prints: DataFrame, distance: int = 2, crowded_from: int = CROWDED) -> DataFrame:
+    """Links ``a``, ``b`` that join all distinct fingerprints (column ``fingerprint``, long) within ``distance`` bits.
+
+    Anchors with more than ``crowded_from`` fingerprints are divided further, which finds the same links.
+    """
 
     def to_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -161,12 +169,12 @@ def fingerprint_links(prints: DataFrame, distance: int = 2) -> DataFrame:
         ends = np.searchsorted(anchor, anchor, side="right")
         starts = np.searchsorted(anchor, anchor, side="left")
         found = [(np.array([], np.int64), np.array([], np.int64))]
-        crowded = ends - starts > CROWDED
+        crowded = ends - starts > crowded_from
         for start in np.unique(starts[crowded]).tolist():
             found += _links(x[start : ends[start]], 1 - int(anchor[start] & 1), distance)
         at, step = np.flatnonzero(~crowded), 1
         while len(at := at[at + step < ends[at]]):  # all anchors side by side: each row with the one 1, 2, ... places on
-            near = np.bitwise_count(x[at] ^ x[at + step]) <= distance
+            near = differing_bits(x[at], x[at + step]) <= distance
             found.append((x[at[near]], x[at[near] + step]))
             step += 1
         return pd.DataFrame(_forest(*map(np.concatenate, zip(*found))), columns=["a", "b"], dtype="int64")

@@ -9,10 +9,12 @@ import zlib
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 import corpus_pipeline
 from mailtrail.llm import language, packing, pii, quality, simhash, toxicity
 from mailtrail.llm.bpe import Codec, vocabulary_text
+from mailtrail.llm.components import components
 
 WORDS = {"en": "the and that with from this have ring thing other".split(), "de": "der und nicht eine auch werden schön über ich zeit".split()}
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, quality string"
@@ -62,25 +64,47 @@ def test_anchors_of_linked_words_meet():
     assert all(h in set(row) for h, row in zip(home.tolist(), near.tolist()))
 
 
-def test_links_equal_brute_force(spark, monkeypatch):
-    rng = np.random.default_rng(4)
-    centres = rng.integers(-(1 << 63), 1 << 63, 40)
-    prints = np.unique(np.concatenate([centres, *[centres ^ (1 << rng.integers(0, 63, 40)) ^ (1 << rng.integers(0, 63, 40)) for _ in range(12)]]))
-    frame = spark.createDataFrame([(int(p),) for p in prints], "fingerprint long")
-    from mailtrail.llm.components import components
-    group = {int(p): int(p) for p in prints}
+def bits_apart(a: int, b: int) -> int:
+    return ((a ^ b) & (1 << 64) - 1).bit_count()
+
+
+@pytest.mark.parametrize("crowded", [simhash.CROWDED, 3])
+def test_links_equal_brute_force(spark, crowded):
+    """Random groups, and one fingerprint with its top bit flipped together with each other bit; anchors crowded or not."""
+    rng = random.Random(4)
+    centres = [rng.getrandbits(64) for _ in range(40)]
+    near = {c ^ 1 << rng.randrange(64) ^ 1 << rng.randrange(64) for c in centres for _ in range(12)} | set(centres)
+    near |= {centres[0] ^ 1 << 63 ^ 1 << i for i in range(63)}
+    prints = [p - (p >> 63 << 64) for p in near]
+    group = {p: p for p in prints}
     changed = True
     while changed:
         changed = False
         for p in group:
-            least = min(group[int(q)] for q in prints[np.bitwise_count(prints ^ p) <= 2])
+            least = min(group[q] for q in prints if bits_apart(p, q) <= 2)
             changed |= least < group[p]
             group[p] = min(group[p], least)
-    found = {r.node: r.component for r in components(simhash.fingerprint_links(frame)).collect()}
+    links = simhash.fingerprint_links(spark.createDataFrame([(p,) for p in prints], "fingerprint long"), crowded_from=crowded)
+    found = {r.node: r.component for r in components(links).collect()}
     assert {p: found.get(p, p) for p in group} == group
-    monkeypatch.setattr(simhash, "CROWDED", 3)
-    pairs = simhash._links(prints, 0, 2)
-    assert all((np.bitwise_count(a ^ b) <= 2).all() for a, b in pairs)
+
+
+def test_crowded_anchors_lose_no_link():
+    """Fingerprints that share one half, as those of an anchor nearly do."""
+    rng = random.Random(5)
+    prints = sorted({rng.getrandbits(12) << 52 | rng.getrandbits(3) << 32 | 12345 for _ in range(600)})
+    signed = np.array([p - (p >> 63 << 64) for p in prints])
+    found = {frozenset(pair) for a, b in simhash._links(signed, 1, 2) for pair in zip(a.tolist(), b.tolist())}
+    assert found == {frozenset((p, q)) for i, p in enumerate(signed.tolist()) for q in signed[:i].tolist() if bits_apart(p, q) <= 2}
+
+
+@pytest.mark.parametrize("text, words", [("One TWO three  four\tfive É", 3), ("a a a a a a", 3), ("b", 3), ("x y z", 1)])
+def test_fingerprint_by_its_definition(text, words):
+    parts = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+    shingles = [" ".join(parts[i : i + words]) for i in range(max(1, len(parts) - words + 1))]
+    hashes = [xxh64_intdigest(s.encode(), 42) for s in shingles]
+    expected = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+    assert simhash.fingerprint(text, words) % (1 << 64) == expected
 
 
 def test_near_duplicates_of_odd_rows(spark):
