@@ -11,10 +11,21 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from mailtrail.llm import bit_slices, bpe, chat, graph_search, language, packing, pii, quality, simhash, toxicity
+from mailtrail.llm import (bit_slices, bpe, chat, clustering, exact_copies, graph_search, language, packing, pii, quality, simhash, toxicity,
+                           vector_codes)
+from mailtrail.session import new_work_dir
+
+#: DuckDB SQL that states the result of :func:`identical_documents`.
+IDENTICAL_DOCUMENTS_SQL = """
+SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size, doc_id = max(doc_id) OVER same AS kept,
+       sha256(coalesce(text, '')) AS text_sha256
+FROM documents
+WINDOW same AS (PARTITION BY coalesce(text, ''))
+"""
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -120,3 +131,35 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector as a code of 4 bytes, the error this makes, also summed over its label, and a checksum of the codebooks."""
+    rows = _table(spark, tables_dir, "embeddings")
+    books = vector_codes.fit_codebooks(rows)
+    folder = new_work_dir(spark, "vector_codes")
+    rows.select("vec_id", "label", vector_codes.encoded(F.col("embedding"), books).alias("found")).where("found is not null").write.parquet(folder)
+    coded = spark.read.parquet(folder).select("vec_id", "label", "found.*")
+    of_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return coded.join(of_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(_checksum(books)).alias("codebooks_sha256"))
+
+
+def _checksum(numbers: np.ndarray) -> str:
+    return hashlib.sha256(",".join(map(str, numbers.ravel().tolist())).encode()).hexdigest()
+
+
+def identical_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents with equal texts, of which that with the largest id is kept."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"))
+    found = exact_copies.equal_texts(docs, largest=True, carried=["text_sha256"])
+    return found.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every vector among 8, its squared distance, the sums of these, and a checksum of the centroid."""
+    found, centroids = clustering.cluster_vectors(_table(spark, tables_dir, "embeddings"))
+    sums = {r.cluster: r.s for r in found.groupBy("cluster").agg(F.sum("distance").alias("s")).collect()}  # one row per cluster
+    known = [(i, sums.get(i, 0), sum(sums.values()), _checksum(c)) for i, c in enumerate(centroids)]
+    of_cluster = spark.createDataFrame(known, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.join(F.broadcast(of_cluster), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
