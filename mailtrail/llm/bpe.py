@@ -68,6 +68,18 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+def bytes_of(letters: dict[str, int], token: str) -> bytes:
+    return bytes(letters[c] for c in token)
+
+
+def token_ids(vocabulary: str) -> tuple[dict[bytes, int], dict[str, int]]:
+    """The ids of plain and of special tokens in a vocabulary file."""
+    data, letters = json.loads(vocabulary), _byte_letters()
+    special = {t["content"]: t["id"] for t in data["added_tokens"]}
+    taken = set(special.values())
+    return {bytes_of(letters, t): i for t, i in data["model"]["vocab"].items() if i not in taken}, special
+
+
 def lookahead(merges: Iterable[tuple[bytes, bytes]]) -> int:
     """Bytes behind a token that can decide whether the token exists.
 
@@ -174,7 +186,7 @@ class Codec:
     def __init__(self, vocabulary: str) -> None:
         data = json.loads(vocabulary)
         letters = _byte_letters()
-        to_bytes = lambda token: bytes(letters[c] for c in token)
+        to_bytes = lambda token: bytes_of(letters, token)
         ids = {to_bytes(t): i for t, i in data["model"]["vocab"].items()}
         merges = [tuple(map(to_bytes, m.split(" ") if isinstance(m, str) else m)) for m in data["model"]["merges"]]
         self.special = {t["content"]: t["id"] for t in data["added_tokens"]}

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
@@ -28,7 +29,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
-from mailtrail.llm.bpe import Codec, vocabulary_text
+from mailtrail.llm.bpe import token_ids, vocabulary_text
 from mailtrail.llm.samples import free_name
 from mailtrail.session import new_work_dir
 
@@ -39,11 +40,17 @@ GROUP_ROWS = 60_000
 FAST_SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 
+@dataclass(eq=False)
+class Vocabulary:
+    """Token ids, read once by the driver, so that workers don't parse the vocabulary file."""
+
+    ranks: dict[bytes, int]
+    special: dict[str, int]
+
+
 @lru_cache(maxsize=1)
-def _encoding(vocabulary: str) -> tiktoken.Encoding:
-    codec = Codec(vocabulary)
-    ranks = {t: i for i, t in enumerate(codec.tokens) if i not in codec.special.values()}
-    return tiktoken.Encoding("packing", pat_str=FAST_SPLIT, mergeable_ranks=ranks, special_tokens=codec.special)
+def _encoding(vocabulary: Vocabulary) -> tiktoken.Encoding:
+    return tiktoken.Encoding("packing", pat_str=FAST_SPLIT, mergeable_ranks=vocabulary.ranks, special_tokens=vocabulary.special)
 
 
 def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", capacity: int = 2048,
@@ -52,7 +59,7 @@ def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     ``ids_crc32`` is the checksum of the ids as little-endian unsigned 32-bit numbers.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary_text(vocabulary_path))
+    shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(*token_ids(vocabulary_text(vocabulary_path))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = _encoding(shared.value)
