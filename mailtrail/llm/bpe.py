@@ -1,7 +1,6 @@
 """Byte-level BPE as a streaming transducer, and its inverse.
 
-Texts longer than a block or with special tokens go through :class:`StreamingEncoder`
-in blocks; the others are split at once and their pieces merged side by side.  The encoder emits a token as soon
+Texts go through :class:`StreamingEncoder` in blocks.  It emits a token as soon
 as no later text can change it and holds back only what is still open, so its
 memory doesn't grow with the text.  Two facts make that possible:
 
@@ -14,6 +13,10 @@ memory doesn't grow with the text.  Two facts make that possible:
 Tokens found so far never depend on what was emitted before them, because BPE
 splits the text behind a token border as it would split that text alone.
 
+What becomes certain are mostly whole pieces of the split pattern, whose tokens are
+remembered.  New pieces of many blocks are merged side by side, much faster than
+one by one.
+
 :class:`StreamingDecoder` is the inverse: bytes of the tokens go through an
 incremental UTF-8 decoder that holds at most one unfinished character.
 
@@ -47,6 +50,8 @@ NOT_QUICK = re.compile("[\x1c-\x1f²³¹¼½¾]|[^\x00-\u052f]")
 BEYOND_CYRILLIC = re.compile("[^\x00-\u052f]")
 
 BLOCK_CHARS = 1 << 16
+#: Settled text of many blocks that is merged at once.
+MERGED_CHARS = 1 << 20
 #: Open text beyond this many characters is treated as an endless run.
 RUN_CHARS = 1 << 12
 #: Pieces of text whose tokens a worker remembers; the memory is emptied when full.
@@ -110,12 +115,14 @@ def _plain(text: str) -> str:
 
 
 class _Pieces(dict):
-    """Pieces of the split pattern and their ids."""
+    """Pieces of the split pattern and their ids; ids (bytes) stand for themselves."""
 
     def __init__(self, codec: Codec) -> None:
         self.codec = codec
 
-    def __missing__(self, piece: str) -> bytes:
+    def __missing__(self, piece: str | bytes) -> bytes:
+        if isinstance(piece, bytes):
+            return piece
         ids = array("I", self.codec.merge(piece.encode("utf-8", "surrogatepass"))).tobytes()
         if len(piece) < LONG_PIECE:
             if len(self) >= CACHED_PIECES:
@@ -210,17 +217,29 @@ class Codec:
             return QUICK_SPLIT.findall(text)
         return [text[slice(*m.span())] for m in self.split.finditer(_plain(text))]
 
-    def encode_settled(self, text: str) -> bytes:
-        return b"".join(map(self.pieces.__getitem__, self.split_settled(text)))
-
     def encode_all(self, texts: list[str]) -> list[array]:
-        """Ids of many texts.  New pieces of all texts that fit a block are merged side by side, much faster than one by one."""
-        split = [self.split_settled(t) if len(t) <= BLOCK_CHARS and not self.special_split.search(t) else None for t in texts]
+        """Ids of many texts."""
+        out, settled, chars = [array("I") for _ in texts], [], 0
+        for ids, text in zip(out, texts):
+            encoder = StreamingEncoder(self)
+            for i in range(0, len(text), BLOCK_CHARS):
+                settled.append((ids, encoder.settle(text[i : i + BLOCK_CHARS])))
+                chars += min(BLOCK_CHARS, len(text) - i)
+                if chars > MERGED_CHARS:
+                    self._write(settled)
+                    settled, chars = [], 0
+            settled.append((ids, encoder.settle_rest()))
+        self._write(settled)
+        return out
+
+    def _write(self, settled: list[tuple[array, list[str | bytes]]]) -> None:
+        """Adds the ids of settled pieces to the texts they belong to."""
         if len(self.pieces) > CACHED_PIECES // 2:
             self.pieces.clear()
-        new = [p for p in set().union(*filter(None, split)).difference(self.pieces) if len(p) < LONG_PIECE]
+        new = [p for p in set().union(*(pieces for _, pieces in settled)).difference(self.pieces) if isinstance(p, str) and len(p) < LONG_PIECE]
         self.pieces.update(zip(new, self.pair_table.merge_all(self.of_byte, [p.encode("utf-8", "surrogatepass") for p in new])))
-        return [self.encode(t) if p is None else array("I", b"".join(map(self.pieces.__getitem__, p))) for t, p in zip(texts, split)]
+        for ids, pieces in settled:
+            ids.frombytes(b"".join(map(self.pieces.__getitem__, pieces)))
 
     def merge(self, data: bytes) -> list[int]:
         """Token ids of one piece: the lowest-ranked pair merges first, the leftmost among equals."""
@@ -262,12 +281,7 @@ class Codec:
 
     def encode(self, text: str) -> array:
         """All ids of a text."""
-        encoder = StreamingEncoder(self)
-        ids = array("I")
-        for i in range(0, len(text), BLOCK_CHARS):
-            ids.frombytes(encoder.feed(text[i : i + BLOCK_CHARS]))
-        ids.frombytes(encoder.finish())
-        return ids
+        return self.encode_all([text])[0]
 
     def decode(self, ids: Iterable[int]) -> str:
         decoder = StreamingDecoder(self)
@@ -275,7 +289,11 @@ class Codec:
 
 
 class StreamingEncoder:
-    """Takes text in blocks and returns the ids that have become certain, as bytes of unsigned 32-bit numbers."""
+    """Takes text in blocks and returns what has become certain.
+
+    ``feed`` and ``finish`` return ids, as bytes of unsigned 32-bit numbers.  ``settle`` and ``settle_rest`` take the
+    same steps but return pieces of text whose ids depend on nothing else, and ids where a piece is too long to wait for.
+    """
 
     def __init__(self, codec: Codec) -> None:
         self.codec = codec
@@ -285,44 +303,49 @@ class StreamingEncoder:
         self.run = b""
 
     def feed(self, text: str) -> bytes:
+        return b"".join(map(self.codec.pieces.__getitem__, self.settle(text)))
+
+    def finish(self) -> bytes:
+        return b"".join(map(self.codec.pieces.__getitem__, self.settle_rest()))
+
+    def settle(self, text: str) -> list[str | bytes]:
         codec, text, out = self.codec, self.tail + text, []
         while m := codec.special_split.search(text):
-            out += [self._feed(text[: m.start()]), self._finish(), array("I", [codec.special[m[0]]]).tobytes()]
+            out += [*self._feed(text[: m.start()]), *self._finish(), array("I", [codec.special[m[0]]]).tobytes()]
             text = text[m.end() :]
         keep = max((n for s in codec.special for n in range(1, len(s)) if text.endswith(s[:n])), default=0)
         self.tail = text[len(text) - keep :]
-        return b"".join([*out, self._feed(text[: len(text) - keep])])
+        return out + self._feed(text[: len(text) - keep])
 
-    def finish(self) -> bytes:
+    def settle_rest(self) -> list[str | bytes]:
         out = self._feed(self.tail) + self._finish()
         self.tail = ""
         return out
 
-    def _feed(self, text: str) -> bytes:
+    def _feed(self, text: str) -> list[str | bytes]:
         if self.kind is not None:
             return self._feed_run(text)
         held = self.held + text
         words = held.rsplit(" ", 1)  # a border, if the space follows another character
         if len(words) == 2 and words[0] and words[1][:1].strip() and words[0][-1].strip():
             self.held = held[len(words[0]) :]
-            return self.codec.encode_settled(words[0])
+            return self.codec.split_settled(words[0])
         self.held = held
-        return self._open_run() if len(held) > RUN_CHARS else b""
+        return self._open_run() if len(held) > RUN_CHARS else []
 
-    def _open_run(self) -> bytes:
+    def _open_run(self) -> list[str | bytes]:
         """Settles the pieces before the last one, which later text may still extend, and opens it as a run if it is long."""
         spans = [m.span() for m in self.codec.split.finditer(_plain(self.held))]
         settled = [self.held[a:b] for a, b in spans[:-2] if b <= len(self.held) - 3]
-        out = b"".join(map(self.codec.pieces.__getitem__, settled))
         self.held = held = self.held[sum(map(len, settled)) :]
         if len(held) > RUN_CHARS:
             for kind, run in enumerate(RUNS):
                 if (m := run.match(_plain(held))) and m.end() == len(held):
                     self.kind, self.held, self.run = kind, "", b""
-                    return out + self._feed_run(held)
-        return out
+                    return settled + self._feed_run(held)
+        return settled
 
-    def _feed_run(self, text: str) -> bytes:
+    def _feed_run(self, text: str) -> list[str | bytes]:
         kind = self.kind
         text, self.held = self.held + text, ""
         end = REST[kind].match(_plain(text)).end() if self.run else RUNS[kind].match(_plain(text)).end()
@@ -331,10 +354,9 @@ class StreamingEncoder:
             end = max(0, end - 1)
         self.run += text[:end].encode("utf-8", "surrogatepass")
         if over:
-            out = self._close_run()
-            return out + self._feed(text[end:])
+            return [self._close_run(), *self._feed(text[end:])]
         self.held = text[end:]
-        return self._settle_run()
+        return [self._settle_run()]
 
     def _settle_run(self) -> bytes:
         """Tokens whose lookahead is known."""
@@ -354,13 +376,13 @@ class StreamingEncoder:
         self.kind, self.run = None, b""
         return out
 
-    def _finish(self) -> bytes:
+    def _finish(self) -> list[str | bytes]:
         if self.kind is not None:
             self.run += self.held.encode("utf-8", "surrogatepass")
             self.held = ""
-            return self._close_run()
+            return [self._close_run()]
         held, self.held = self.held, ""
-        return self.codec.encode_settled(held)
+        return self.codec.split_settled(held)
 
 
 class StreamingDecoder:

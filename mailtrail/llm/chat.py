@@ -14,7 +14,7 @@ Conversations are sorted by the hashes of their turns, which brings those with
 a common beginning together; whether turns are equal is decided on the turns
 themselves.  Sequences are bounded in characters and conversations, so a
 beginning shared by very many conversations is repeated once per sequence.
-A conversation of very many turns is written in parts, which may lie in different
+A conversation of very many or very long turns is written in parts, which may lie in different
 sequences.  A turn of a later part also attends to all earlier parts, and says so
 by ``earlier``: a conversation and its part before this one.  That part's last turn
 has the intervals there, and its own ``earlier`` leads on.  Later parts share turns
@@ -36,7 +36,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 OPEN, CLOSE = "<s>", "</s>"
 #: What follows < or [ in control strings, those of common chat vocabularies included.
 CONTROL_REST = r"(?=/?(?:s>|INST\]))"
-PART_TURNS = 1024
+PART_TURNS, PART_CHARS = 1024, 1 << 20
 SEQUENCE_CHARS = 1 << 19
 SEQUENCE_CONVERSATIONS = 2048
 
@@ -76,7 +76,10 @@ def format_conversations(rows: DataFrame, conv_col: str = "conv_id", turn_col: s
     numbered = turns.withColumn("n", F.row_number().over(order) - 1).withColumns({
         "position": F.sum("chars").over(so_far) - F.col("chars"),
         **{f"sum{i}": F.bit_xor(F.xxhash64(F.lit(i), "n", "head", "body")).over(so_far) for i in (0, 1)}})
-    parts = numbered.groupBy("conv_id", F.floor(F.col("n") / PART_TURNS).cast("int").alias("part")).agg(
+    stretch = F.floor(F.col("n") / PART_TURNS) + F.floor(F.col("position") / PART_CHARS)
+    starts = stretch != F.lag(stretch).over(order)
+    numbered = numbered.withColumn("starts", F.coalesce(starts, F.lit(False)).cast("int")).withColumn("part", F.sum("starts").over(so_far).cast("int"))
+    parts = numbered.groupBy("conv_id", "part").agg(
         F.min("position").alias("position"), F.min_by(F.array("sum0", "sum1"), "n").alias("sums"), F.sort_array(F.collect_list(F.struct("n", "head", "body"))).alias("turns"))
     path = F.transform("turns", lambda t: F.xxhash64(t["head"], t["body"]))
     ordered = parts.withColumn("path", path).repartitionByRange("path", "conv_id", "part").sortWithinPartitions("path", "conv_id", "part")

@@ -124,7 +124,7 @@ def fit_language(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         return pd.Series([np.packbits(presence(t)).tobytes() for t in texts], dtype=object)
 
     usable = docs.select(id_col, text_col, lang_col).where(F.col(text_col).isNotNull())
-    rows = labelled_sample(usable, lang_col, id_col, per_language).select(F.xxhash64(id_col).alias("k"), packed(text_col), lang_col)
+    rows = labelled_sample(usable, lang_col, [id_col, text_col], per_language).select(F.xxhash64(id_col).alias("k"), packed(text_col), lang_col)
     found = sorted(rows.collect())
     rows = np.array([np.frombuffer(r[1], np.uint8) for r in found], np.uint8).reshape(len(found), 1 << COLUMN_BITS - 3)
     return train(np.unpackbits(rows, axis=1), [r[2] for r in found])
@@ -147,7 +147,7 @@ def fit_known_language(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         return pd.Series([shared.value.familiarity(t, lang) if has_letter(t) else None for t, lang in zip(texts, langs)], dtype=float)
 
     usable = docs.where(held_out & F.col(text_col).isNotNull() & F.col(lang_col).isin(model.languages)).select(id_col, text_col, lang_col)
-    found = labelled_sample(usable, lang_col, id_col, per_language).select(lang_col, familiarity(text_col, lang_col).alias("value"))
+    found = labelled_sample(usable, lang_col, [id_col, text_col], per_language).select(lang_col, familiarity(text_col, lang_col).alias("value"))
     reached = found.where("value is not null and not isnan(value)").groupBy(lang_col).agg(F.percentile("value", F.lit(0.01)).alias("value"))
     return replace(model, least=0.8 * (reached.agg(F.min("value")).first()[0] or 0))
 

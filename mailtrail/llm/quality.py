@@ -119,9 +119,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     known = labels.select(F.col(id_col), F.col(label_col).alias("_label")).where("_label is not null").dropDuplicates([id_col])
     rows = docs.select(id_col, text_col, source_col, lang_col, F.col(length_col).cast("double").alias(length_col))
     ids = rows.select(id_col).join(known, id_col, "left").select(id_col, F.coalesce("_label", F.lit(-1)).alias("_label"))
-    chosen = labelled_sample(ids.where("_label >= 0"), "_label", id_col, per_label).union(
-        labelled_sample(ids.where("_label < 0"), "_label", id_col, unlabelled)).distinct()
-    found = rows.join(F.broadcast(chosen), id_col).select(F.xxhash64(id_col).alias("k"), "_label", views(text_col, source_col, lang_col, length_col).alias("v")).collect()
+    chosen = labelled_sample(ids.where("_label >= 0"), "_label", [id_col], per_label).union(
+        labelled_sample(ids.where("_label < 0"), "_label", [id_col], unlabelled))
+    found = rows.join(F.broadcast(chosen), id_col).dropDuplicates([id_col]).select(F.xxhash64(id_col).alias("k"), "_label", views(text_col, source_col, lang_col, length_col).alias("v")).collect()
     found.sort(key=lambda r: (r[0], r[1]))
     y = np.array([r[1] for r in found])
     if len(set(y[y >= 0].tolist())) < 2:

@@ -22,8 +22,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from mailtrail.llm.samples import labelled_sample
 
-#: Words with at least one letter; bare numbers say nothing about toxicity.
-WORD = re.compile(r"\w*[^\W\d_]\w*")
+WORD, LETTER = re.compile(r"\w+"), re.compile(r"[^\W\d_]")
 LENGTHS = (3, 4, 5)
 BUCKET_BITS = 16
 SPAN = 2
@@ -32,6 +31,11 @@ CACHED_WORDS = 500_000
 WORDS_AT_ONCE = 20_000
 
 
+def words_of(text: str) -> list[str]:
+    """Lower-cased words with at least one letter; bare numbers say nothing about toxicity."""
+    return [w for w in WORD.findall(text.lower()) if w.isalpha() or LETTER.search(w)]
+
+
 def subwords(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of the n-grams of all words, and the word each belongs to."""
     codes = np.frombuffer("".join(f"<{w}>" for w in words).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint32)
@@ -88,7 +92,7 @@ class ToxicityModel:
     shift: float = 0.0
 
     def log_odds(self, texts: list[str], cache: dict[str, float]) -> np.ndarray:
-        split = [WORD.findall(t.lower()) for t in texts]
+        split = list(map(words_of, texts))
         if len(cache) > CACHED_WORDS:
             cache.clear()
         new = list(set().union(*split).difference(cache))
@@ -106,11 +110,11 @@ class ToxicityModel:
 
 def train(texts: list[str], toxic: np.ndarray, dims: int = 16, steps: int = 120, rate: float = 0.1, seed: int = 7) -> ToxicityModel:
     """Fits embeddings and softmax on four fifths of the texts, and the calibration on the rest."""
-    fit = [i for i in range(len(texts)) if i % 5 and WORD.search(texts[i])]
+    fit = [i for i in range(len(texts)) if i % 5 and LETTER.search(texts[i])]
     if not fit or len(set(toxic.tolist())) < 2:
         return ToxicityModel(np.zeros(1 << BUCKET_BITS), 8.0 if len(toxic) and toxic.min() else -8.0)
     number: dict[str, int] = {}
-    split = [np.array([number.setdefault(w, len(number)) for w in WORD.findall(texts[i].lower())], np.int32) for i in fit]
+    split = [np.array([number.setdefault(w, len(number)) for w in words_of(texts[i])], np.int32) for i in fit]
     sizes = np.array(list(map(len, split)))
     at, y = np.concatenate(split), toxic[fit].astype(float)
     starts, ends = np.cumsum(sizes) - sizes, np.repeat(np.cumsum(sizes).astype(np.int32), sizes)
@@ -161,11 +165,16 @@ def calibrated(model: ToxicityModel, texts: list[str], toxic: np.ndarray) -> Tox
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-                 per_label: int = 3000) -> ToxicityModel:
-    """Trains on about ``per_label`` labelled texts of each class; of repeated labels of an id, the highest counts."""
+                 per_label: int = 3000, longest: int = 200_000) -> ToxicityModel:
+    """Trains on about ``per_label`` labelled texts of each class, none of more than ``longest`` characters.
+
+    Of repeated labels of an id, the highest counts, and of its texts, the first in order.
+    """
     known = labels.groupBy(id_col).agg(F.max(label_col).alias("_label"))
-    chosen = labelled_sample(known.join(docs.select(id_col).distinct(), id_col), "_label", id_col, per_label)
-    rows = docs.select(id_col, text_col).join(F.broadcast(chosen), id_col).orderBy(F.xxhash64(id_col), text_col).collect()
+    usable = docs.where(F.coalesce(F.length(text_col), F.lit(0)) <= longest)
+    chosen = labelled_sample(known.join(usable.select(id_col).distinct(), id_col), "_label", [id_col], per_label)
+    texts = usable.select(id_col, text_col).join(F.broadcast(chosen), id_col).groupBy(id_col, "_label").agg(F.min(text_col).alias("text"))
+    rows = texts.select(id_col, "text", "_label").orderBy(F.xxhash64(id_col)).collect()
     return train([r[1] or "" for r in rows], np.array([r[2] for r in rows], int))
 
 
