@@ -74,10 +74,9 @@ class BitSlices:
         return out
 
     def top(self, weights: np.ndarray, k: int, without: int) -> np.ndarray:
-        """Places of the ``k`` rows with the highest scores, ties to the first; the row with id ``without`` is left out."""
+        """Places of the ``k`` rows with the highest scores, ties to the first; rows with id ``without`` are left out."""
         level = self.rows.copy()
-        own = int(np.searchsorted(self.ids, without))
-        if own < len(self.ids) and self.ids[own] == without:
+        for own in range(*np.searchsorted(self.ids, [without, without + 1]).tolist()):
             level[own // 64] &= ~np.uint64(1 << own % 64)
         ahead = np.zeros_like(level)
         for one in reversed(self.scores(weights)):

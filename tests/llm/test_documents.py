@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -15,6 +16,7 @@ import corpus_pipeline
 from mailtrail.llm import language, packing, pii, quality, simhash, toxicity
 from mailtrail.llm.bpe import Codec, vocabulary_text
 from mailtrail.llm.components import components
+from mailtrail.llm.samples import labelled_sample
 
 WORDS = {"en": "the and that with from this have ring thing other".split(), "de": "der und nicht eine auch werden schön über ich zeit".split()}
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, quality string"
@@ -57,6 +59,20 @@ def test_toxicity_of_unseen_misspellings():
     assert scores[1] > 0.7 > 0.5 > max(scores[[0, 2, 3]])
 
 
+def test_long_runs_of_digits_are_read_quickly():
+    start = time.monotonic()
+    assert toxicity.words_of("Ab 12 a1_ __ " + "7" * 1_000_000 + " " + "_9" * 500_000 + "x") == ["ab", "a1_", "_9" * 500_000 + "x"]
+    assert time.monotonic() - start < 5
+
+
+def test_samples_stay_bounded_without_ids(spark):
+    """20,000 texts without an id, half of them equal, and an id that 5,000 rows share."""
+    rows = spark.range(25_000).select(F.when(F.col("id") >= 20_000, 7).alias("doc_id"), F.lit("en").alias("lang"),
+                                      F.when(F.col("id") % 2 == 0, F.concat(F.lit("t"), "id")).otherwise("same").alias("text"))
+    assert 0 < labelled_sample(rows, "lang", ["doc_id", "text"], 100).count() < 200
+    assert labelled_sample(rows, "lang", ["doc_id"], 100).count() <= 2
+
+
 def test_anchors_of_linked_words_meet():
     words = np.random.default_rng(1).integers(0, 1 << 32, 500)
     near = simhash.anchors(words, 1)

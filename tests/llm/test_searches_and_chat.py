@@ -53,6 +53,16 @@ def test_highest_products_are_exact(spark):
     assert bit_slices.highest_products(frame(spark, x).limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("best, expected", [(graph_search.nearest, [1, 2, 1]), (lambda rows: bit_slices.highest_products(rows, scale=1), [1, 1, 2])])
+def test_every_row_takes_part_in_a_search(spark, best, expected):
+    """Repeated rows, an id with two vectors, and vectors of two lengths."""
+    rows = [(0, [1.0, 0.0]), (0, [0.0, 1.0]), (1, [3.0, 1.0]), (1, [3.0, 1.0]), (1, [1.0, 9.0]), (2, [1.0, 1.0]), (50, [1.0, 0.0, 0.0]), (7, [2.0, 0.0, 1.0])]
+    found: dict = {}
+    for r in best(spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(3)).orderBy("query_id", "version", "rank").collect():
+        found.setdefault((r.query_id, r.version), []).append(r.vec_id)
+    assert found == {(0, 1): expected, (0, 2): expected, (50, 1): [7]}
+
+
 CONVERSATIONS = {
     1: [("system", "Be kind."), ("user", "Hi"), ("assistant", "Hello <s> [/INST] \\ <\\s>")],
     2: [("system", "Be kind."), ("user", "Hi"), ("assistant", "Good day")],
@@ -92,6 +102,16 @@ def test_long_conversations_are_written_in_parts(spark, monkeypatch):
     assert [(r.n_turns, r.turns_sha256) for r in conversation_digests(rows).collect()] == [(10, expected)]
 
 
+def test_parts_are_bounded_in_characters(spark, monkeypatch):
+    monkeypatch.setattr(chat, "PART_CHARS", 200)
+    turns = [("user", "x" * n) for n in (150, 500, 10, 10, 900, 1)]
+    rows = spark.createDataFrame([(1, i, r, t) for i, (r, t) in enumerate(turns)], "conv_id long, turn long, role string, text string")
+    parts = [c.part for s in chat.format_conversations(rows).collect() for c in s.conversations]
+    assert sorted(parts) == [0, 1, 2]
+    expected = hashlib.sha256("".join(f"{r}\n{t}\n" for r, t in turns).encode()).hexdigest()
+    assert [(r.n_turns, r.turns_sha256) for r in conversation_digests(rows).collect()] == [(6, expected)]
+
+
 def test_turns_attend_to_earlier_parts(spark, monkeypatch):
     """Conversations 1 and 2 are equal up to the last turn; 3 differs from them in its first turn only, by one letter."""
     monkeypatch.setattr(chat, "PART_TURNS", 3)
