@@ -74,30 +74,52 @@ def filter_hard_bounces(events: DataFrame, directory: DataFrame) -> DataFrame:
     return others.unionByName(kept)
 
 
+def _own_reason():
+    """First disqualifying reason a landing shows by itself, without the directory."""
+    return (F.when(~F.col("activity_type").isin(schemas.ACTIVITY_TYPES), F.lit("not_ingested"))
+            .when(reject_reason().isNotNull(), reject_reason())
+            .when((F.col("activity_type") == "bounce") & ~is_hard_bounce_type(), F.lit("soft_bounce"))
+            .when(F.year("activity_at") < 2000, F.lit("before_2000")))
+
+
+def _without_email(bounces: DataFrame, directory: DataFrame) -> DataFrame:
+    """Adds the reason ``no_email`` to usable hard bounces whose contact lacks a directory email."""
+    emails = directory_email_keys(directory).distinct().withColumn("_has", F.lit(True))
+    usable = F.col("reason").isNull() | (F.col("reason") == "before_2000")
+    keyed = bounces.withColumn("_ckey", F.when(usable & (F.col("activity_type") == "bounce"), id_key("contact_id")))
+    return (keyed.join(emails, "_ckey", "left")
+            .withColumn("reason", F.when(F.col("_ckey").isNotNull() & F.col("_has").isNull(), F.lit("no_email"))
+                        .otherwise(F.col("reason")))
+            .select(*bounces.columns))
+
+
 def label_activities(deduped: DataFrame, directory: DataFrame) -> DataFrame:
     """Give every event its first disqualifying reason, or NULL when it becomes a fact.
 
     Reasons in order: ``not_ingested`` (type outside the five), the id checks,
     ``soft_bounce``, ``no_email`` (bounce whose contact lacks a directory email),
-    ``before_2000``.  Only usable hard bounces are joined to the directory.
+    ``before_2000``.  Only hard bounces are joined to the directory.
     """
-    base = (F.when(~F.col("activity_type").isin(schemas.ACTIVITY_TYPES), F.lit("not_ingested"))
-            .otherwise(reject_reason()))
-    is_bounce = F.col("activity_type") == "bounce"
-    pre = deduped.withColumn(
-        "reason", F.when(base.isNotNull(), base)
-        .when(is_bounce & ~is_hard_bounce_type(), F.lit("soft_bounce")))
-    needs_check = F.col("reason").isNull() & is_bounce
-    to_check = pre.filter(needs_check).withColumn("_ckey", id_key("contact_id"))
-    emails = directory_email_keys(directory).distinct().withColumn("_has", F.lit(True))
-    checked = (to_check.join(emails, "_ckey", "left")
-               .withColumn("reason", F.when(F.col("_has").isNull(), F.lit("no_email")))
-               .drop("_ckey", "_has"))
-    labeled = pre.filter(~needs_check).unionByName(checked)
-    too_old = F.year("activity_at") < 2000
-    return labeled.withColumn(
-        "reason", F.when(F.col("reason").isNull() & too_old, F.lit("before_2000"))
-        .otherwise(F.col("reason")))
+    own = deduped.withColumn("reason", _own_reason())
+    is_hard = F.coalesce(F.col("activity_type") == "bounce", F.lit(False)) & is_hard_bounce_type()
+    return own.filter(~is_hard).unionByName(_without_email(own.filter(is_hard), directory))
+
+
+def accepted_landings(landings: DataFrame, directory: DataFrame,
+                      within: Sequence[str | Column] = ()) -> DataFrame:
+    """The landing of every event that ``first_acceptable`` chooses, labeled like ``label_activities``.
+
+    Landings are read and shuffled once: after they have met by event id, events
+    that have a hard bounce among their landings are looked up in the directory,
+    and the others are not moved again.
+    """
+    own = landings.withColumn("reason", _own_reason())
+    is_hard = F.coalesce(F.col("activity_type") == "bounce", F.lit(False)) & is_hard_bounce_type()
+    event = Window.partitionBy("activity_id", *within)
+    marked = own.withColumn("_bounced", F.max(is_hard).over(event))
+    plain = first_acceptable(marked.filter(~F.col("_bounced")), within)
+    bounced = first_acceptable(_without_email(marked.filter(F.col("_bounced")), directory), within)
+    return plain.unionByName(bounced).drop("_bounced")
 
 
 def attach_message_names(events: DataFrame, messages: DataFrame) -> DataFrame:

@@ -200,6 +200,7 @@ def run_status(as_of):
 def run_status_summary(runs: DataFrame, as_of) -> DataFrame:
     """Per type and window start: number of runs, the newest run id, its state,
     whether it was exported, and its feed."""
+    runs = newest_records(runs)
     newest = F.max_by(F.struct("feed", "message", "finished_at", "modified_at", "started_at",
                                "export_finished_at"), "run_id")
     g = (runs.groupBy("type", "window_from")

@@ -24,9 +24,8 @@ from pyspark.sql import functions as F
 
 from mailtrail import schemas
 from mailtrail.functions.literals import date_lit, ts_lit
-from mailtrail.operators.activities import (attach_message_names, dedupe_activity_feed,
-                                            first_acceptable, label_activities, to_fact_rows,
-                                            with_month)
+from mailtrail.operators.activities import (accepted_landings, attach_message_names,
+                                            dedupe_activity_feed, to_fact_rows, with_month)
 from mailtrail.operators.deliveries import explode_recipients, merge_deliveries
 from mailtrail.operators.windows import filter_window
 from mailtrail.sources.feeds import check_activity_types, select_activities, select_deliveries
@@ -37,8 +36,7 @@ def labeled_activities(feed: DataFrame, directory: DataFrame, start=None, end=No
                        types: Sequence[str] | None = None) -> DataFrame:
     """One landing of every event of the window, with ``reason`` (NULL = accepted):
     the first acceptable one, else the first."""
-    rows = select_activities(feed, start, end, types)
-    return first_acceptable(label_activities(rows, directory))
+    return accepted_landings(select_activities(feed, start, end, types), directory)
 
 
 def activity_facts(feed: DataFrame, directory: DataFrame, messages: DataFrame,
@@ -51,8 +49,9 @@ def activity_facts(feed: DataFrame, directory: DataFrame, messages: DataFrame,
 def monthly_activity_facts(feed: DataFrame, directory: DataFrame, messages: DataFrame,
                            start, end) -> DataFrame:
     """The facts of ``[start, end)`` as one ingest per calendar month stores them."""
-    labeled = label_activities(select_activities(feed, start, end), directory)
-    return facts_from_labeled(first_acceptable(labeled, [F.trunc("activity_at", "MM")]), messages)
+    labeled = accepted_landings(select_activities(feed, start, end), directory,
+                                [F.trunc("activity_at", "MM")])
+    return facts_from_labeled(labeled, messages)
 
 
 def facts_from_labeled(labeled: DataFrame, messages: DataFrame) -> DataFrame:

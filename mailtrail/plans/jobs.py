@@ -557,9 +557,7 @@ def stream_activity_facts(spark: SparkSession, base_dir: str, delay="21 days") -
     root = _stream_root(spark, "stream_activity_facts")
     changelog.await_drained(sfacts.stream_activity_facts(
         spark, feeds.activity_feed_path(base_dir), t.contact_directory, t.messages, root, delay))
-    return ing.read_facts(spark, sfacts.stream_paths(root)["activity_facts"],
-                          schemas.ACTIVITY_FACTS).drop("delivery_group_id",
-                                                       "delivery_group_name")
+    return sfacts.streamed_facts(spark, root).drop("delivery_group_id", "delivery_group_name")
 
 
 def stream_delivery_facts(spark: SparkSession, base_dir: str) -> DataFrame:

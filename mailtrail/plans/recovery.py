@@ -6,6 +6,7 @@ re-reading part of the feed never duplicates a fact.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,8 @@ from mailtrail.operators.ledger import heartbeat, is_stale, newest_records
 from mailtrail.operators.quality import landed_late, late_events
 from mailtrail.plans.ingest import IngestPaths, ingest_activity_window, labeled_activities
 from mailtrail.session import computed_once
-from mailtrail.sources.sinks import path_exists, write_monthly, write_snapshot
+from mailtrail.sources.feeds import check_activity_types
+from mailtrail.sources.sinks import not_stored, path_exists, write_monthly, write_snapshot
 
 
 def facts_with_landing(labeled: DataFrame, messages: DataFrame) -> DataFrame:
@@ -31,25 +33,29 @@ def facts_with_landing(labeled: DataFrame, messages: DataFrame) -> DataFrame:
     return with_month(shaped, "sent_at")
 
 
-def interrupted_run_state(runs: DataFrame, start, as_of) -> dict | None:
-    """State of the newest activity run of each type for the window starting at
-    ``start``, combined: whether every type finished, whether any failed,
-    whether every heartbeat is stale, and the earliest recorded last event
+def interrupted_run_state(runs: DataFrame, start, as_of,
+                          types: Sequence[str] = schemas.ACTIVITY_TYPES) -> dict | None:
+    """State of the newest activity run of each of the ``types`` for the window starting at
+    ``start``, combined: the ``types`` that have a run, the earliest end of their windows,
+    whether every type finished, whether any failed,
+    whether every unfinished run's heartbeat is stale, and the earliest recorded last event
     time (``no_event`` when some type recorded none).  Progress rows share
     their run's id; within a run the finished row wins, then the latest
     heartbeat."""
-    rows = runs.filter((F.col("feed") == "activity") & (F.col("window_from") == date_lit(start)))
+    rows = runs.filter((F.col("feed") == "activity") & (F.col("window_from") == date_lit(start))
+                       & F.col("type").isin(list(types)))
     order = F.struct(F.col("run_id"), F.col("finished_at").isNotNull().alias("_done"),
                      heartbeat().alias("_hb"))
     newest = (rows.groupBy("type")
               .agg(F.max_by(F.struct("finished_at", "message", "modified_at", "started_at",
-                                     "last_event_at", "run_id"), order).alias("_r"))
+                                     "last_event_at", "run_id", "window_to"), order).alias("_r"))
               .select("type", "_r.*"))
     r = newest.agg(
-        F.count(F.lit(1)).alias("n"),
+        F.count(F.lit(1)).alias("n"), F.collect_set("type").alias("types"),
+        F.min("window_to").alias("window_to"),
         F.bool_and(F.col("finished_at").isNotNull()).alias("finished"),
         F.bool_or(F.col("message").isNotNull()).alias("failed"),
-        F.bool_and(is_stale(as_of)).alias("stale"),
+        F.bool_and(F.col("finished_at").isNotNull() | is_stale(as_of)).alias("stale"),
         F.min("last_event_at").alias("last_event_at"),
         F.bool_or(F.col("last_event_at").isNull()).alias("no_event"),
         F.max("run_id").alias("run_id")).first()
@@ -62,33 +68,47 @@ def resume_activity_ingest(feed: DataFrame, directory: DataFrame, messages: Data
                            chunk_days: int | None = 7) -> str:
     """Finish an activity ingest of ``[start, end)`` that stopped part way.
 
-    The ledger's newest run of the window decides: a finished run needs
-    nothing; a run with a fresh heartbeat is still running (an error); a stale
-    run resumes from its recorded last event time (inclusive), or from the
-    window start when it recorded none.  The resumed read overlaps what was
-    written, and the sink skips stored events, so the facts end as if the run
-    had never stopped.  The restarted ingest records its progress every
-    ``chunk_days``.  Returns what was done: ``done``, ``resumed`` or
-    ``started``.
+    The ledger's newest run of each type decides: finished runs need nothing;
+    a fresh heartbeat means that one is still running (an error); stale runs
+    resume from their recorded last event time (inclusive), or from the
+    window start when one recorded none.  Types without a run are ingested
+    whole.  A failed run, and one whose window ends earlier than asked for, is an
+    error: nothing is skipped or repeated without being asked for.  The resumed
+    read overlaps what was written, and the sink skips stored events, so the
+    facts end as if the run had never stopped.  The restarted ingest records its
+    progress every ``chunk_days``.  Returns what was done: ``done``, ``resumed``
+    or ``started``.
     """
     spark = feed.sparkSession
+    types = check_activity_types(types)
     state = None
     if path_exists(spark, paths.ledger):
         runs = spark.read.schema(schemas.RUN_LOG).parquet(paths.ledger)
-        state = interrupted_run_state(runs, start, as_of)
-    if state and state["finished"] and not state["failed"]:
-        return "done"
-    if state and not state["stale"] and not state["failed"]:
-        raise RuntimeError(f"run {state['run_id']} is still running")
-    resume_from = start
-    if state and not state["no_event"] and state["last_event_at"] is not None:
-        resume_from = state["last_event_at"]
-    ingest_activity_window(feed, directory, messages, paths, resume_from, end, types,
-                           run_id_base=run_id_base, as_of=as_of, chunk_days=chunk_days,
-                           ledger_window=(start, end))
+        state = interrupted_run_state(runs, start, as_of, types)
     if state:
+        last_day = dt.date.fromisoformat(str(end)[:10])
+        if state["failed"]:
+            raise RuntimeError(f"run {state['run_id']} failed; run its window again instead")
+        if state["window_to"] is not None and state["window_to"] < last_day:
+            raise RuntimeError(f"the window was run before, but only up to {state['window_to']}")
+        if not state["finished"] and not state["stale"]:
+            raise RuntimeError(f"run {state['run_id']} is still running")
+    known = [t for t in types if state and t in state["types"]]
+    missing = [t for t in types if t not in known]
+
+    def ingest(some: list[str], resume_from) -> None:
+        ingest_activity_window(feed, directory, messages, paths, resume_from, end, some,
+                               run_id_base=run_id_base, as_of=as_of, chunk_days=chunk_days,
+                               ledger_window=(start, end))
+
+    if missing:
+        ingest(missing, start)
+    if not state:
+        return "started"
+    if not state["finished"]:
+        ingest(known, start if state["no_event"] else state["last_event_at"])
         finish_stopped_runs(spark, paths.ledger, start)
-    return "resumed" if state else "started"
+    return "resumed" if missing or not state["finished"] else "done"
 
 
 def finish_stopped_runs(spark: SparkSession, ledger: str, start) -> None:
@@ -112,11 +132,13 @@ def recover_late_events(feed: DataFrame, directory: DataFrame, messages: DataFra
     """Append accepted events that landed after their day's run had read the
     feed (the next midnight plus ``grace_seconds``); stored facts are left as
     they are.  With a ledger, the totals of the affected daily runs grow by
-    the recovered events in a new ledger snapshot.  Returns the recovered events.
+    the recovered events in a new ledger snapshot.  Returns the recovered events;
+    events recovered before are neither counted nor returned again.
     """
     spark = feed.sparkSession
     facts = facts_with_landing(labeled_activities(feed, directory), messages)
-    recovered = computed_once(facts.filter(landed_late(grace_seconds)))
+    landed = facts.filter(landed_late(grace_seconds))
+    recovered = computed_once(not_stored(landed, facts_path, ["activity_id"]))
     late = late_events(recovered, grace_seconds)
     months = [tuple(r) for r in recovered.select("year", "month").distinct().collect()]
     write_monthly(recovered.select(*[f.name for f in schemas.ACTIVITY_FACTS.fields]),

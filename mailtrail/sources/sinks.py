@@ -41,6 +41,26 @@ def split_pre_2000(df: DataFrame, ts_col: str) -> tuple[DataFrame, DataFrame]:
     return df.filter(year >= 2000), df.filter(year.isNull() | (year < 2000))
 
 
+def not_stored(rows: DataFrame, path: str, keys: Sequence[str],
+               months: Sequence[tuple[int, int]] | None = None) -> DataFrame:
+    """The rows (with ``year`` and ``month``) whose ``keys`` their month partition of ``path`` lacks.
+
+    With ``months`` only those partitions are looked at.
+    """
+    spark = rows.sparkSession
+    if not path_exists(spark, path):
+        return rows
+    cond = None
+    for y, m in months or []:
+        c = (F.col("year") == y) & (F.col("month") == m)
+        cond = c if cond is None else cond | c
+    month_keys = ["year", "month", *keys]
+    stored = spark.read.schema(rows.select(*month_keys).schema).parquet(path)
+    if cond is not None:
+        stored = stored.filter(cond)
+    return rows.join(stored.select(*month_keys), month_keys, "left_anti")
+
+
 def write_monthly(df: DataFrame, path: str, ts_col: str, keys: Sequence[str],
                   months: Sequence[tuple[int, int]] | None = None) -> DataFrame:
     """Append rows to ``path`` partitioned by the year and month of ``ts_col``.
@@ -52,19 +72,9 @@ def write_monthly(df: DataFrame, path: str, ts_col: str, keys: Sequence[str],
     of stored keys then reads only the key columns of those.  It covers whole
     months, as a row may land again with a changed time.
     """
-    spark = df.sparkSession
     storable, refused = split_pre_2000(df, ts_col)
     rows = with_month(storable, ts_col) if "year" not in df.columns else storable
-    if path_exists(spark, path):
-        cond = None
-        for y, m in months or []:
-            c = (F.col("year") == y) & (F.col("month") == m)
-            cond = c if cond is None else cond | c
-        stored = spark.read.schema(rows.schema).parquet(path)
-        if cond is not None:
-            stored = stored.filter(cond)
-        rows = rows.join(stored.select("year", "month", *keys), ["year", "month", *keys],
-                         "left_anti")
+    rows = not_stored(rows, path, keys, months)
     # Each task gets a stretch of time, so a month has few files, each file spans a
     # narrow range, and window scans skip the others by their statistics.
     (rows.repartitionByRange("year", "month", ts_col).sortWithinPartitions("year", "month", ts_col)

@@ -14,7 +14,7 @@ from mailtrail.operators.report import (REPORT_HEADER, activity_actions, forward
                                         responses_for)
 from mailtrail.sources.sinks import write_response_files
 from mailtrail.streaming.changelog import read_days, write_batch_partition
-from mailtrail.streaming.facts import read_forward_versions, read_stream, stream_paths
+from mailtrail.streaming.facts import read_fact_stream, read_forward_versions, stream_paths
 
 FORWARD_KEYS = ["delivery_id", "contact_id"]
 REPORTED_FORWARDS = "delivery_id string, contact_id string, first_day date, batch_id bigint"
@@ -47,7 +47,7 @@ def stream_response_report(spark: SparkSession, root: str, contacts: DataFrame,
     versions = read_forward_versions(spark, root)
     keys = ["delivery_id", "first_day", "version"]
     forwards = responses_for(forward_actions(versions, keep=keys), contacts, clock)
-    facts = read_stream(spark, schemas.ACTIVITY_FACTS, paths["activity_facts"])
+    facts = read_fact_stream(spark, root)
     responses = responses_for(activity_actions(facts), contacts, clock).select(
         *[F.lit(None).cast(versions.schema[c].dataType).alias(c) for c in keys],
         *schemas.REPORT_COLUMNS)

@@ -98,3 +98,9 @@ def test_narrow_projection_reads_few_columns(spark, sf001):
     read = schema[0]
     assert "activity_id" in read and "activity_type" in read and "activity_at" in read
     assert "contact_id" not in read and "bounce_type" not in read and "landed_at" not in read
+
+
+def test_rollup_of_facts_reads_the_feed_once(spark, sf001):
+    df = jobs.engagement_rollup(spark, sf001)
+    df.collect()
+    assert _plan(df).split("== Initial Plan ==")[0].count("/activity_feed.parquet") == 1
