@@ -2,7 +2,7 @@
 
 Every function takes a session and the folder holding ``<table>.parquet``
 inputs (``activity_feed``, ``delivery_feed``, ``contact_directory``,
-``messages``, ``contacts``, ``run_log``, ``run_requests``), plus keyword
+``messages``, ``contacts``, ``contact_updates``, ``run_log``, ``run_requests``), plus keyword
 parameters, and returns a DataFrame.  Jobs that write (facts, snapshots,
 files) write below a fresh folder under ``spark.checkpoint.dir`` and return
 what they wrote, read back.  Parameter defaults are the example dates used
@@ -24,10 +24,13 @@ from mailtrail.operators import activities as act
 from mailtrail.operators import contacts as con
 from mailtrail.operators import deliveries as dlv
 from mailtrail.operators import extracts as ext
+from mailtrail.operators import journeys
 from mailtrail.operators import ledger as led
 from mailtrail.operators import quality as qa
+from mailtrail.operators import reach
 from mailtrail.operators import report as rep
 from mailtrail.operators import rollups as rol
+from mailtrail.operators.people import same_person as find_persons
 from mailtrail.operators.stats import activity_ingest_stats, delivery_ingest_stats
 from mailtrail.operators.windows import filter_window as _filter_window
 from mailtrail.plans import daily as dly
@@ -39,7 +42,7 @@ from mailtrail.session import new_work_dir
 from mailtrail.sources import feeds
 from mailtrail.sources import sinks
 from mailtrail.sources.tables import Tables
-from mailtrail.streaming import aggregates, changelog
+from mailtrail.streaming import aggregates, bursts, changelog
 from mailtrail.streaming import facts as sfacts
 from mailtrail.streaming import report as sreport
 
@@ -651,3 +654,68 @@ def suppression_extract(spark: SparkSession, base_dir: str) -> DataFrame:
     path = new_work_dir(spark, "suppression_extract") + "/extract"
     sinks.write_extract(rows, path)
     return sinks.read_extract(spark, path, SUPPRESSION_EXTRACT_COLUMNS)
+
+
+# What contacts did over time -------------------------------------------------------------
+
+def _stored_facts(t: Tables, job: str) -> DataFrame:
+    """All facts written once, for jobs that read them several times."""
+    path = new_work_dir(t.spark, job) + "/facts"
+    _facts(t).write.parquet(path)
+    return t.spark.read.parquet(path)
+
+
+def opt_out_trigger(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The last message each contact was sent before it opted out."""
+    return journeys.opt_out_triggers(_stored_facts(Tables(spark, base_dir), "opt_out_trigger"))
+
+
+def same_person(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Contacts that are one person, by email addresses or customer numbers they ever shared."""
+    t = Tables(spark, base_dir)
+    return find_persons(t.contacts, t.contact_updates)
+
+
+def contact_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Opens and clicks of each contact in sessions, separated by pauses of 30 minutes."""
+    return journeys.contact_sessions(_facts(Tables(spark, base_dir)))
+
+
+def message_paths(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Opt-outs within seven days of a mail that the contact had opened and clicked."""
+    return journeys.message_paths(_stored_facts(Tables(spark, base_dir), "message_paths"))
+
+
+def contact_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every fact with the campaign and cell of its contact at that time."""
+    t = Tables(spark, base_dir)
+    return journeys.contact_history(_facts(t), t.contact_updates)
+
+
+def response_cube(spark: SparkSession, base_dir: str, start=FULL_SPAN[0], end=FULL_SPAN[1]) -> DataFrame:
+    """Responses by campaign, cell, action and month with all subtotals."""
+    return reach.response_cube(response_report(spark, base_dir, start, end))
+
+
+def most_active_contacts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Contacts with an outsized share of all clicks, such as link scanners."""
+    return reach.most_active_contacts(_facts(Tables(spark, base_dir)))
+
+
+def exact_reach_of_any_period(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct contacts and responders of every requested export range, from stored daily state."""
+    t = Tables(spark, base_dir)
+    path = new_work_dir(spark, "exact_reach_of_any_period") + "/daily"
+    reach.write_daily_reach(_facts(t), path)
+    start, end = resolve_range("window_from", "window_to")
+    ranges = t.run_requests.filter(F.col("feed") == "export").select(
+        "request_id", start.alias("range_from"), end.alias("range_to")).filter("range_from < range_to")
+    return reach.reach_of_ranges(ranges, spark.read.parquet(path))
+
+
+def bounce_burst_stream(spark: SparkSession, base_dir: str, delay="21 days") -> DataFrame:
+    """Drain the activity feed into hours in which a domain's bounces suddenly rose."""
+    root = _stream_root(spark, "bounce_burst_stream")
+    changelog.await_drained(bursts.stream_bounce_counts(
+        spark, feeds.activity_feed_path(base_dir), Tables(spark, base_dir).contact_directory, root, delay))
+    return bursts.bounce_bursts(spark, root)

@@ -38,6 +38,10 @@ CONTACTS = _struct(
     ("soft_bounce_last_date", TS), ("hard_bounce_count", L), ("hard_bounce_last_date", TS),
     ("valid", S), ("customer_number", S), ("added_at", TS), ("modified_at", TS))
 
+CONTACT_UPDATES = _struct(
+    ("update_id", L), ("contact_id", S), ("email", S), ("customer_number", S), ("campaign_cd", S),
+    ("cell_cd", S), ("updated_at", TS))
+
 RUN_LOG = _struct(
     ("run_id", L), ("feed", S), ("type", S), ("window_from", D), ("window_to", D),
     ("last_event_at", TS), ("total", L), ("message", S), ("started_at", TS),
@@ -70,6 +74,7 @@ TABLES = {
     "contact_directory": CONTACT_DIRECTORY,
     "messages": MESSAGES,
     "contacts": CONTACTS,
+    "contact_updates": CONTACT_UPDATES,
     "run_log": RUN_LOG,
     "run_requests": RUN_REQUESTS,
 }

@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["activity_feed", "delivery_feed", "contact_directory", "messages", "contacts",
-          "run_log", "run_requests"]
+          "contact_updates", "run_log", "run_requests"]
 
 
 def _norm(v):
