@@ -719,3 +719,31 @@ def bounce_burst_stream(spark: SparkSession, base_dir: str, delay="21 days") ->
     changelog.await_drained(bursts.stream_bounce_counts(
         spark, feeds.activity_feed_path(base_dir), Tables(spark, base_dir).contact_directory, root, delay))
     return bursts.bounce_bursts(spark, root)
+
+
+def conversion_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every conversion with the last click of the same contact before it."""
+    t = Tables(spark, base_dir)
+    return journeys.conversion_attribution(act.dedupe_activity_feed(t.activity_feed), _facts(t))
+
+
+def unresponsive_contacts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Contacts that no longer react, and how many mails each was sent since."""
+    return journeys.unresponsive_contacts(_stored_facts(Tables(spark, base_dir), "unresponsive_contacts"))
+
+
+def engagement_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Retention of contacts by the week they were first mailed."""
+    return journeys.engagement_cohorts(_stored_facts(Tables(spark, base_dir), "engagement_cohorts"))
+
+
+def cell_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Open rates of the test cells of each campaign, compared with its other cells."""
+    t = Tables(spark, base_dir)
+    return journeys.cell_comparison(_stored_facts(t, "cell_comparison"), t.contact_updates)
+
+
+def delivery_event_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deliveries whose status and events contradict each other."""
+    t = Tables(spark, base_dir)
+    return qa.delivery_event_audit(t.delivery_feed, act.dedupe_activity_feed(t.activity_feed))

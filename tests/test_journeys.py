@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import shutil
 
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from mailtrail import schemas
 from mailtrail.operators import journeys, reach
+from mailtrail.operators.asof import latest_before
 from mailtrail.operators.people import same_person
 from mailtrail.streaming import bursts, changelog
 
@@ -64,6 +66,32 @@ def test_history_takes_the_values_of_the_time(spark):
     assert got == {0: none, 1: ("c2", None, at(0)), 2: ("c2", None, at(0)), 3: late, 4: late, 9: none}
 
 
+def test_latest_row_before_equals_brute_force(spark):
+    """Random times over a few days, with ties, days without rows and rows without a key."""
+    rng = random.Random(1)
+    row = lambda i: (i, rng.choice([A, B, None]), at(60 * rng.randint(0, 200)))
+    rows, others = [row(i) for i in range(300)], [row(i) for i in range(60)]
+    frames = [spark.createDataFrame(r, f"{name} long, who string, at timestamp_ntz") for name, r in (("id", rows), ("other", others))]
+    found = {r.id: r.latest and (r.latest.at, r.latest.other) for r in latest_before(*frames, "who", "at", ["other"]).collect()}
+    assert found == {i: max(((t, o) for o, k, t in others if k and k == who and t <= when), default=None) for i, who, when in rows}
+
+
+def test_sends_after_the_last_response_are_unanswered(spark):
+    rows = [(1, A, "send", at(0), "m1"), (2, A, "open", at(5), "m1"), (3, A, "send", at(5), "m1"), (4, A, "send", at(6), "m1"),
+            (5, B, "send", at(1), "m1"), (6, B, "send", at(3), "m1"), (7, C, "send", at(1), "m1"), (8, C, "click", at(2), "m1")]
+    got = sorted(map(tuple, journeys.unresponsive_contacts(facts(spark, rows)).collect()))
+    assert got == [(A, 1, at(6), at(6), at(5)), (B, 2, at(1), at(3), None)]
+
+
+def test_cohorts_keep_weeks_without_activity(spark):
+    """1 March 2024 was a Friday; an open before the cohort's week counts nowhere."""
+    rows = [(1, A, "send", at(0), "m1"), (2, B, "send", at(1), "m1"), (3, B, "open", at(-600), "m1"), (4, A, "open", at(0, 14), "m1"),
+            (5, A, "click", at(0, 14), "m1"), (6, C, "open", at(0, -9), "m1"), (7, C, "send", at(0, 7), "m1")]
+    first, second = dt.date(2024, 2, 26), dt.date(2024, 3, 4)
+    got = sorted(map(tuple, journeys.engagement_cohorts(facts(spark, rows)).collect()))
+    assert got == [(first, 0, 2, 1, 0.5), (first, 1, 2, 0, 0.0), (first, 2, 2, 1, 0.5), (second, 0, 1, 0, 0.0), (second, 1, 1, 0, 0.0)]
+
+
 def test_persons_are_linked_over_several_steps(spark):
     """a-b share an address once stored and since changed, b-c a customer number; values that say nothing link no one."""
     blank = {f.name: None for f in schemas.CONTACTS.fields}
