@@ -108,7 +108,7 @@ class IngestPaths:
     ledger: str
 
 
-def _quarantine(rejected: DataFrame, path: str, start, end) -> None:
+def quarantine_events(rejected: DataFrame, path: str, start, end) -> None:
     """Append rejected events of ``[start, end)``, but none that is there already."""
     spark = rejected.sparkSession
     if path_exists(spark, path):
@@ -177,7 +177,7 @@ def ingest_activity_window(feed: DataFrame, directory: DataFrame, messages: Data
         try:
             rejected = labeled.filter(F.col("reason").isNotNull()).withColumnRenamed(
                 "reason", "reject_reason")
-            _quarantine(rejected, paths.quarantine, lo, hi)
+            quarantine_events(rejected, paths.quarantine, lo, hi)
             facts = facts_from_labeled(labeled, messages)
             write_monthly(facts, paths.facts, "sent_at", ["activity_id"],
                           months_between_bounds(lo, hi))

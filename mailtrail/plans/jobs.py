@@ -33,6 +33,7 @@ from mailtrail.operators import rollups as rol
 from mailtrail.operators.people import same_person as find_persons
 from mailtrail.operators.stats import activity_ingest_stats, delivery_ingest_stats
 from mailtrail.operators.windows import filter_window as _filter_window
+from mailtrail.plans import catchup
 from mailtrail.plans import daily as dly
 from mailtrail.plans import enrich as enr
 from mailtrail.plans import export as exp
@@ -747,3 +748,27 @@ def delivery_event_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deliveries whose status and events contradict each other."""
     t = Tables(spark, base_dir)
     return qa.delivery_event_audit(t.delivery_feed, act.dedupe_activity_feed(t.activity_feed))
+
+
+# Repairing the ledger's gaps --------------------------------------------------------------
+
+def _ledger_workspace(t: Tables, job: str) -> dly.Workspace:
+    """A workspace whose ledger starts as ``run_log``."""
+    ws = dly.Workspace(new_work_dir(t.spark, job))
+    t.run_log.write.parquet(ws.ledger)
+    return ws
+
+
+def catch_up_ingest(spark: SparkSession, base_dir: str, first_day="2024-01-01", last_day="2024-04-01",
+                    as_of="2024-04-02 03:00:00") -> DataFrame:
+    """Ingest what the ledger lacks of a span of days, and say what it says of every day and type."""
+    t = Tables(spark, base_dir)
+    return catchup.catch_up_ingest(t.activity_feed, t.delivery_feed, t.contact_directory, t.messages, t.run_log,
+                                   first_day, last_day, as_of, _ledger_workspace(t, "catch_up_ingest"))
+
+
+def rerun_failed_windows(spark: SparkSession, base_dir: str, as_of="2024-04-02 03:00:00") -> DataFrame:
+    """Run again every ingest window whose last run failed or died."""
+    t = Tables(spark, base_dir)
+    return catchup.rerun_failed_windows(t.activity_feed, t.delivery_feed, t.contact_directory, t.messages, t.run_log,
+                                        as_of, _ledger_workspace(t, "rerun_failed_windows"))
