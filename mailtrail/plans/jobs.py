@@ -38,6 +38,7 @@ from mailtrail.plans import daily as dly
 from mailtrail.plans import enrich as enr
 from mailtrail.plans import export as exp
 from mailtrail.plans import ingest as ing
+from mailtrail.plans import periods, privacy
 from mailtrail.plans import recovery as rec
 from mailtrail.session import new_work_dir
 from mailtrail.sources import feeds
@@ -772,3 +773,56 @@ def rerun_failed_windows(spark: SparkSession, base_dir: str, as_of="2024-04-02 0
     t = Tables(spark, base_dir)
     return catchup.rerun_failed_windows(t.activity_feed, t.delivery_feed, t.contact_directory, t.messages, t.run_log,
                                         as_of, _ledger_workspace(t, "rerun_failed_windows"))
+
+
+# Exports that the ledger or late landings ask for -------------------------------------------
+
+def export_ready_windows(spark: SparkSession, base_dir: str, as_of="2024-04-02 06:00:00") -> DataFrame:
+    """Export every window that the ledger has ready, oldest first; the rows with their window."""
+    t = Tables(spark, base_dir)
+    root = new_work_dir(spark, "export_ready_windows")
+    rows, _ = periods.export_ready_windows(t.activity_feed, t.delivery_feed, t.contact_directory, t.contacts, t.run_log,
+                                           root + "/responses", root + "/ledger", as_of)
+    return rows
+
+
+def export_response_corrections(spark: SparkSession, base_dir: str, first_day="2024-01-01", last_day="2024-03-31",
+                                grace_hours: int = 2) -> DataFrame:
+    """Write what late landings add to or withdraw from the daily reports already sent; the rows."""
+    t = Tables(spark, base_dir)
+    rows = periods.response_corrections(t.activity_feed, t.delivery_feed, t.contact_directory, t.contacts,
+                                        first_day, last_day, grace_hours)
+    return periods.export_response_corrections(rows, new_work_dir(spark, "export_response_corrections") + "/corrections")
+
+
+# What is stored about a contact -------------------------------------------------------------
+
+def _ingested(t: Tables, job: str, start="2024-01-01", end="2024-05-01") -> dly.Workspace:
+    """A workspace holding the facts, forwards and rejected events of ``[start, end)``."""
+    ws = dly.Workspace(new_work_dir(t.spark, job))
+    ing.ingest_activity_window(t.activity_feed, t.contact_directory, t.messages,
+                               ing.IngestPaths(ws.facts, ws.quarantine, ws.ledger), start, end)
+    ing.ingest_delivery_window(t.delivery_feed, ing.IngestPaths(ws.deliveries, ws.quarantine, ws.ledger), start, end)
+    return ws
+
+
+def contact_data_request(spark: SparkSession, base_dir: str, status="unconfirmed") -> DataFrame:
+    """Everything stored about the contacts of a status, written as one file per contact; the records."""
+    t = Tables(spark, base_dir)
+    ws = _ingested(t, "contact_data_request")
+    tables = {"activities": (ing.read_facts(spark, ws.facts, schemas.ACTIVITY_FACTS), "sent_at"),
+              "deliveries": (ing.read_facts(spark, ws.deliveries, schemas.DELIVERY_FACTS), "start"),
+              "contacts": (t.contacts, "added_at")}
+    records = privacy.contact_records(tables, t.contacts.filter(F.col("status") == status))
+    return privacy.write_contact_records(records, ws.path("requests"))
+
+
+def erase_contacts(spark: SparkSession, base_dir: str, status="unsub") -> DataFrame:
+    """Write the stored tables without the contacts of a status; rows removed and kept per month."""
+    t = Tables(spark, base_dir)
+    ws = _ingested(t, "erase_contacts")
+    tables = {"activities": ing.read_facts(spark, ws.facts, schemas.ACTIVITY_FACTS),
+              "deliveries": ing.read_facts(spark, ws.deliveries, schemas.DELIVERY_FACTS),
+              "contacts": t.contacts, "quarantine": spark.read.parquet(ws.quarantine)}
+    counts = privacy.erase_contacts(tables, t.contacts.filter(F.col("status") == status), ws.path("erased"))
+    return counts.filter(F.col("table_name") != "quarantine")

@@ -18,7 +18,7 @@ from pathlib import Path
 _DIR = Path(__file__).parent
 _INCLUDE = re.compile(r"@include\((\w+)((?:\s*,\s*\w+=[^,)]*)*)\)")
 _FRAGMENTS = {"accepted_facts", "delivery_facts", "directory_attrs", "pending_ids",
-              "engagement", "report_rows"}
+              "engagement", "report_rows", "response_texts", "acceptable_landings"}
 
 
 def load(name: str, **params: str) -> str:
