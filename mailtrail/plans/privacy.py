@@ -69,7 +69,7 @@ def erase_contacts(tables: Mapping[str, DataFrame], ids: DataFrame, root: str) -
     for name, table in tables.items():
         months = [c for c in ("year", "month") if c in table.columns]
         path = os.path.join(root, name)
-        kept = (table.withColumn("_ckey", id_key("contact_id")).join(keys, "_ckey", "left_anti").select(*table.columns))
+        kept = table.withColumn("_ckey", id_key("contact_id")).join(keys, "_ckey", "left_anti").select(*table.columns)
         if months:  # stretches of a month per task, so that a month has few files
             time_col = next(f.name for f in table.schema.fields if f.dataType.typeName() == "timestamp_ntz")
             kept = kept.repartitionByRange(*months, time_col).sortWithinPartitions(*months, time_col)
@@ -82,4 +82,4 @@ def erase_contacts(tables: Mapping[str, DataFrame], ids: DataFrame, root: str) -
             F.lit(name).alias("table_name"), month("year").alias("year"), month("month").alias("month"),
             (F.col("before") - F.col("kept")).cast("bigint").alias("removed"), F.col("kept").cast("bigint").alias("kept"))
         out = counts if out is None else out.unionByName(counts)
-    return out.filter(F.col("kept").isNotNull())
+    return out
