@@ -26,16 +26,48 @@ def reach_of_ranges(ranges: DataFrame, daily: DataFrame) -> DataFrame:
 
     Only the stored daily state is read.  ``ranges`` has a ``request_id``, which is unique.
     """
+    per_contact = _stored_days(ranges, daily).groupBy("request_id", "contact_id").agg(F.max("responded").alias("responded"))
+    counts = per_contact.groupBy("request_id").agg(F.count(F.lit(1)).alias("reach"), F.count_if("responded").alias("responders"))
+    return _every_range(ranges, counts)
+
+
+def _stored_days(ranges: DataFrame, daily: DataFrame) -> DataFrame:
+    """The daily state of every range, each row once per range that holds its day."""
     first, last = daily.agg(F.min("day"), F.max("day")).first()
     start = F.greatest("range_from", F.lit(first).cast("date"))
     end = F.least(F.date_sub("range_to", 1), F.lit(last).cast("date"))
     days = ranges.filter(start <= end).select("request_id", F.explode(F.sequence(start, end)).alias("day"))
-    per_contact = days.join(daily, "day").groupBy("request_id", "contact_id").agg(F.max("responded").alias("responded"))
-    counts = per_contact.groupBy("request_id").agg(F.count(F.lit(1)).alias("reach"), F.count_if("responded").alias("responders"))
+    return days.join(daily, "day")
+
+
+def _every_range(ranges: DataFrame, counts: DataFrame) -> DataFrame:
+    """Ranges without any stored day count 0."""
     return (ranges.select("request_id", "range_from", "range_to").join(counts, "request_id", "left")
             .fillna(0, ["reach", "responders"]))
 
 
+def write_daily_sketches(facts: DataFrame, path: str, lg_k: int = 14) -> None:
+    """Store one row per day of ``facts``: a sketch of its contacts and one of those that opened or clicked.
+
+    A sketch has at most about ``2 ** lg_k`` bytes however many contacts a day has, so
+    years of days stay small.  All days must be written with the same ``lg_k``.  A day
+    is one partition; writing it again replaces it and leaves the other days as they are.
+    """
+    responder = F.when(F.col("activity_type").isin("open", "click"), F.col("contact_id"))
+    (facts.groupBy(F.to_date("sent_at").alias("day"))
+     .agg(F.hll_sketch_agg("contact_id", F.lit(lg_k)).alias("contacts"), F.hll_sketch_agg(responder, F.lit(lg_k)).alias("responders"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
+
+
+def approx_reach_of_ranges(ranges: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Like ``reach_of_ranges``, from the sketches of ``write_daily_sketches``: about 1% off, with work that
+    follows the number of days and not that of contacts."""
+    estimate = lambda c: F.hll_sketch_estimate(F.hll_union_agg(c))
+    counts = _stored_days(ranges, sketches).groupBy("request_id").agg(
+        estimate("contacts").alias("reach"), estimate("responders").alias("responders"))
+    return _every_range(ranges, counts)
+
+
 def response_cube(report: DataFrame) -> DataFrame:
     """Responses and distinct contacts by campaign, cell, action and month, with all subtotals.
 

@@ -704,15 +704,26 @@ def most_active_contacts(spark: SparkSession, base_dir: str) -> DataFrame:
     return reach.most_active_contacts(_facts(Tables(spark, base_dir)))
 
 
+def _export_ranges(t: Tables) -> DataFrame:
+    start, end = resolve_range("window_from", "window_to")
+    return t.run_requests.filter(F.col("feed") == "export").select(
+        "request_id", start.alias("range_from"), end.alias("range_to")).filter("range_from < range_to")
+
+
 def exact_reach_of_any_period(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct contacts and responders of every requested export range, from stored daily state."""
     t = Tables(spark, base_dir)
     path = new_work_dir(spark, "exact_reach_of_any_period") + "/daily"
     reach.write_daily_reach(_facts(t), path)
-    start, end = resolve_range("window_from", "window_to")
-    ranges = t.run_requests.filter(F.col("feed") == "export").select(
-        "request_id", start.alias("range_from"), end.alias("range_to")).filter("range_from < range_to")
-    return reach.reach_of_ranges(ranges, spark.read.parquet(path))
+    return reach.reach_of_ranges(_export_ranges(t), spark.read.parquet(path))
+
+
+def reach_of_any_period(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate distinct contacts and responders of every requested export range, from daily sketches."""
+    t = Tables(spark, base_dir)
+    path = new_work_dir(spark, "reach_of_any_period") + "/daily"
+    reach.write_daily_sketches(_facts(t), path)
+    return reach.approx_reach_of_ranges(_export_ranges(t), spark.read.parquet(path))
 
 
 def bounce_burst_stream(spark: SparkSession, base_dir: str, delay="21 days") -> DataFrame:

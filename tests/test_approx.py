@@ -6,6 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from mailtrail.operators.reach import approx_reach_of_ranges, write_daily_sketches
 from mailtrail.operators.rollups import open_latencies
 from mailtrail.plans import jobs
 
@@ -52,3 +53,31 @@ def test_latency_quantiles_within_rank_bound(spark, sf001):
             target = math.ceil(p * n)
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(r - target) for r in ranks) <= tol
+
+
+def test_reach_of_ranges_within_five_percent(spark, sf001):
+    exact = {r.request_id: r for r in jobs.exact_reach_of_any_period(spark, sf001).collect()}
+    approx = {r.request_id: r for r in jobs.reach_of_any_period(spark, sf001).collect()}
+    assert approx.keys() == exact.keys() and any(r.reach for r in exact.values())
+    for k, want in exact.items():
+        got = approx[k]
+        assert (got.range_from, got.range_to) == (want.range_from, want.range_to)
+        for n, m in ((want.reach, got.reach), (want.responders, got.responders)):
+            assert (m == 0) == (n == 0) and abs(m - n) <= 0.05 * n
+
+
+def test_a_new_day_leaves_the_sketches_of_others(spark, tmp_path):
+    def facts(*rows):
+        return spark.createDataFrame(rows, "day string, contact_id string, activity_type string").selectExpr(
+            "CAST(day AS timestamp_ntz) AS sent_at", "contact_id", "activity_type")
+
+    path = str(tmp_path / "daily")
+    write_daily_sketches(facts(("2024-01-01 10:00:00", "a", "send"), ("2024-01-01 11:00:00", "b", "open")), path)
+    first = spark.read.parquet(path).collect()
+    write_daily_sketches(facts(("2024-01-02 10:00:00", "b", "send"), ("2024-01-02 23:59:59", "c", "send")), path)
+    assert spark.read.parquet(path).filter("day = '2024-01-01'").collect() == first
+    ranges = spark.createDataFrame([(1, "2023-12-01", "2024-02-01"), (2, "2024-01-02", "2024-01-03"), (3, "2025-01-01", "2025-01-02")],
+                                   "request_id bigint, f string, t string").selectExpr(
+        "request_id", "CAST(f AS date) AS range_from", "CAST(t AS date) AS range_to")
+    found = approx_reach_of_ranges(ranges, spark.read.parquet(path)).collect()
+    assert sorted((r.request_id, r.reach, r.responders) for r in found) == [(1, 3, 1), (2, 2, 0), (3, 0, 0)]
