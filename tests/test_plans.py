@@ -4,7 +4,9 @@ read, and no Python UDF runs in the core jobs."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from mailtrail.operators import components
 from mailtrail.plans import jobs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas")
@@ -61,10 +63,9 @@ def test_stored_facts_are_pruned_by_month(spark, sf0001, tmp_path):
     assert "PartitionFilters: []" not in plan
 
 
-def test_hot_contact_is_split_when_contacts_are_not_broadcast(spark, sf001):
-    """With broadcasts off and skew thresholds scaled to the sample size, the
-    report's join of facts to contacts splits the partition of the seed-inbox
-    contact (about a tenth of all events) across tasks."""
+@pytest.fixture
+def small_skew(spark):
+    """Broadcasts off and skew thresholds scaled to the size of test tables."""
     conf = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
@@ -76,21 +77,43 @@ def test_hot_contact_is_split_when_contacts_are_not_broadcast(spark, sf001):
         "spark.sql.shuffle.partitions": "32",
     }
     old = {k: spark.conf.get(k, None) for k in conf}
-    try:
-        for k, v in conf.items():
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in old.items():
+        if v is None:
+            spark.conf.unset(k)
+        else:
             spark.conf.set(k, v)
-        df = jobs.response_report(spark, sf001, "2024-01-01", "2024-04-01")
-        df.collect()
-        plan = df._jdf.queryExecution().executedPlan().toString()
-    finally:
-        for k, v in old.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
+
+
+def test_hot_contact_is_split_when_contacts_are_not_broadcast(spark, sf001, small_skew):
+    """The report's join of facts to contacts splits the partition of the seed-inbox
+    contact (about a tenth of all events) across tasks."""
+    df = jobs.response_report(spark, sf001, "2024-01-01", "2024-04-01")
+    df.collect()
+    plan = _plan(df)
     assert "SortMergeJoin" in plan and "skew=true" in plan
 
 
+def test_hot_node_is_split_in_the_search_for_components(spark, small_skew, monkeypatch):
+    """Node 0 has half of all links; the others form pairs."""
+    plans, write = [], components._written
+
+    def recorded(df, path):
+        if path.endswith("1_large"):
+            df.collect()
+            plans.append(_plan(df))
+        return write(df, path)
+
+    monkeypatch.setattr(components, "_written", recorded)
+    i, hot = F.col("id"), F.col("id") < 50_000
+    links = spark.range(100_000).select(F.when(hot, i + 1).otherwise(2 * i + 1).alias("a"), F.when(hot, 0).otherwise(2 * i).alias("b"))
+    found = components.components(links.repartition(8)).groupBy("component").count()
+    assert {(r["count"], r.n) for r in found.groupBy("count").agg(F.count("*").alias("n")).collect()} == {(50_001, 1), (2, 50_000)}
+    assert len(plans) == 1 and "skew=true" in plans[0]
+
+
 def test_narrow_projection_reads_few_columns(spark, sf001):
     df = jobs.read_activity_feed(spark, sf001).select("activity_id", "activity_type")
     schema = [line for line in _plan(df).split(", ") if line.startswith("ReadSchema")]
