@@ -36,6 +36,24 @@ def test_language_on_held_out_texts():
     assert scores.min() == 0 and scores.max() <= 1
 
 
+def test_language_model_and_threshold_follow_all_texts(spark):
+    """700 made-up texts of one language and 500 of another; n-gram shares and least familiarity by their definitions."""
+    rng = random.Random(4)
+    texts = [(i, prose(rng, lang, rng.randint(3, 9)), lang) for i, lang in enumerate(["en"] * 700 + ["de"] * 500)]
+    docs = spark.createDataFrame([*texts, (1200, None, "en"), (1201, "the thing", None)], "doc_id long, text string, lang string").repartition(5)
+    model = language.fit_known_language(docs)
+    reached = []
+    for lang in WORDS:
+        own = [t for _, t, known in texts if known == lang]
+        rows = np.stack([language.presence(t) for t in own]).astype(float)
+        assert np.allclose(model.shares[lang], rows.mean(axis=0), atol=1e-6)
+        columns = [np.concatenate(list(language.ngram_columns(t))) for t in own]
+        others = [((rows[:, c].sum(axis=0) - 1) / (len(own) - 1)).mean() for c in columns]
+        reached.append(np.percentile(others, 1))
+    assert abs(model.least - 0.8 * min(reached)) < 1e-3
+    assert model.predict([t for _, t, _ in texts])[0] == [lang for *_, lang in texts]
+
+
 def test_quality_on_held_out_texts():
     rng = random.Random(2)
     good = [prose(rng, "en", 40) for _ in range(200)]
