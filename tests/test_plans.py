@@ -6,8 +6,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from mailtrail.operators import components
+from mailtrail import schemas
+from mailtrail.operators import components, people, reach
 from mailtrail.plans import jobs
+from mailtrail.sources import sinks
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas")
 
@@ -127,3 +129,12 @@ def test_rollup_of_facts_reads_the_feed_once(spark, sf001):
     df = jobs.engagement_rollup(spark, sf001)
     df.collect()
     assert _plan(df).split("== Initial Plan ==")[0].count("/activity_feed.parquet") == 1
+
+
+def test_values_of_one_contact_make_no_links(spark, monkeypatch):
+    links, search = [], people.components
+    monkeypatch.setattr(people, "components", lambda found: links.append(found.where("a <> b").count()) or search(found))
+    updates = spark.range(100).select(F.col("id").alias("update_id"), F.concat(F.lit("c"), F.col("id") + 100).alias("contact_id"),
+                                      F.concat(F.lit("mail"), F.greatest("id", F.lit(2)), F.lit("@example.com")).alias("email"), F.lit(None).cast("string").alias("customer_number"))
+    found = people.same_person(spark.createDataFrame([], schemas.CONTACTS), updates).groupBy("person_id").count().where("count > 1")
+    assert [tuple(r) for r in found.collect()] == [("c100", 3)] and links == [2]
