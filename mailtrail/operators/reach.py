@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 CUBE_COLUMNS = ["campaign_cd", "cell_cd", "action_type_code", "month"]
@@ -24,25 +24,35 @@ def write_daily_reach(facts: DataFrame, path: str) -> None:
 def reach_of_ranges(ranges: DataFrame, daily: DataFrame) -> DataFrame:
     """Exact number of distinct contacts and responders in each range ``[range_from, range_to)``.
 
-    Only the stored daily state is read.  ``ranges`` has a ``request_id``, which is unique.
+    Only the stored daily state is read, and once for all ranges.  A contact counts on
+    its first day within a range: that day whose previous one lies before the range.
+    So contacts are counted per day and previous day, and ranges add up these counts.
     """
-    per_contact = _stored_days(ranges, daily).groupBy("request_id", "contact_id").agg(F.max("responded").alias("responded"))
-    counts = per_contact.groupBy("request_id").agg(F.count(F.lit(1)).alias("reach"), F.count_if("responded").alias("responders"))
-    return _every_range(ranges, counts)
-
-
-def _stored_days(ranges: DataFrame, daily: DataFrame) -> DataFrame:
-    """The daily state of every range, each row once per range that holds its day."""
+    earlier = Window.partitionBy("contact_id").orderBy("day")
+    response = F.when(F.col("responded"), F.col("day"))
+    seen = F.struct(F.lit("reach").alias("kind"), F.lag("day").over(earlier).alias("before"))
+    responded = F.struct(F.when(F.col("responded"), "responders").alias("kind"),
+                         F.max(response).over(earlier.rowsBetween(Window.unboundedPreceding, -1)).alias("before"))
+    steps = (daily.select("day", F.array(seen, responded).alias("steps")).select("day", F.inline("steps"))
+             .filter("kind IS NOT NULL").groupBy("day", "kind", "before").agg(F.count(F.lit(1)).alias("n")))
+    first_days = _stored_days(ranges, daily, steps).filter("before IS NULL OR before < range_from")
+    count = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("n")).otherwise(0)).alias(kind)
+    return _every_range(ranges, first_days.groupBy("range_from", "range_to").agg(count("reach"), count("responders")))
+
+
+def _stored_days(ranges: DataFrame, daily: DataFrame, state: DataFrame) -> DataFrame:
+    """The rows of ``state`` for every day of each different range; ``daily`` says which days are stored."""
     first, last = daily.agg(F.min("day"), F.max("day")).first()
     start = F.greatest("range_from", F.lit(first).cast("date"))
     end = F.least(F.date_sub("range_to", 1), F.lit(last).cast("date"))
-    days = ranges.filter(start <= end).select("request_id", F.explode(F.sequence(start, end)).alias("day"))
-    return days.join(daily, "day")
+    days = ranges.select("range_from", "range_to").distinct().filter(start <= end)
+    return days.select("range_from", "range_to", F.explode(F.sequence(start, end)).alias("day")).join(state, "day")
 
 
 def _every_range(ranges: DataFrame, counts: DataFrame) -> DataFrame:
     """Ranges without any stored day count 0."""
-    return (ranges.select("request_id", "range_from", "range_to").join(counts, "request_id", "left")
+    return (ranges.select("request_id", "range_from", "range_to").join(counts, ["range_from", "range_to"], "left")
+            .select("request_id", "range_from", "range_to", "reach", "responders")
             .fillna(0, ["reach", "responders"]))
 
 
@@ -63,7 +73,7 @@ def approx_reach_of_ranges(ranges: DataFrame, sketches: DataFrame) -> DataFrame:
     """Like ``reach_of_ranges``, from the sketches of ``write_daily_sketches``: about 1% off, with work that
     follows the number of days and not that of contacts."""
     estimate = lambda c: F.hll_sketch_estimate(F.hll_union_agg(c))
-    counts = _stored_days(ranges, sketches).groupBy("request_id").agg(
+    counts = _stored_days(ranges, sketches, sketches).groupBy("range_from", "range_to").agg(
         estimate("contacts").alias("reach"), estimate("responders").alias("responders"))
     return _every_range(ranges, counts)
 

@@ -131,6 +131,17 @@ def test_rollup_of_facts_reads_the_feed_once(spark, sf001):
     assert _plan(df).split("== Initial Plan ==")[0].count("/activity_feed.parquet") == 1
 
 
+def test_ranges_read_counts_and_not_contacts(spark, tmp_path, monkeypatch):
+    """1,000 contacts on each of three days: few counts, however many ranges ask for them."""
+    states, join = [], reach._stored_days
+    monkeypatch.setattr(reach, "_stored_days", lambda *given: states.append(given[-1].count()) or join(*given))
+    daily = spark.range(3000).select(F.date_add(F.lit("2024-03-01").cast("date"), (F.col("id") % 3).cast("int")).alias("day"),
+                                     F.floor(F.col("id") / 3).cast("string").alias("contact_id"), (F.col("id") % 2 == 0).alias("responded"))
+    ranges = spark.range(50).select(F.col("id").alias("request_id"), F.lit("2024-03-02").cast("date").alias("range_from"), F.lit("2024-03-04").cast("date").alias("range_to"))
+    assert {(r.reach, r.responders) for r in reach.reach_of_ranges(ranges, daily).collect()} == {(1000, 1000)}
+    assert len(states) == 1 and states[0] < 20
+
+
 def test_values_of_one_contact_make_no_links(spark, monkeypatch):
     links, search = [], people.components
     monkeypatch.setattr(people, "components", lambda found: links.append(found.where("a <> b").count()) or search(found))
