@@ -81,14 +81,17 @@ def approx_reach_of_ranges(ranges: DataFrame, sketches: DataFrame) -> DataFrame:
 def response_cube(report: DataFrame) -> DataFrame:
     """Responses and distinct contacts by campaign, cell, action and month, with all subtotals.
 
-    NULL stands for all values.  Rows are counted per contact first, so subtotals
-    are built from far fewer rows, and a contact is counted without a distinct aggregate.
+    NULL stands for all values.  Rows are counted per contact first, and the counts of
+    a contact are brought together once: its part in every subtotal is then made where
+    they are, and only subtotals are shuffled.
     """
     rows = report.withColumn("month", F.substring("action_date", 1, 7))
     per_contact = rows.groupBy(*CUBE_COLUMNS, "contact_id").agg(F.count(F.lit(1)).alias("n"))
-    sets = [[*some, "contact_id"] for k in range(len(CUBE_COLUMNS) + 1) for some in combinations(CUBE_COLUMNS, k)]
-    cube = per_contact.groupingSets([[F.col(c) for c in s] for s in sets], *CUBE_COLUMNS, "contact_id").agg(
-        F.sum("n").alias("n"), F.grouping_id().alias("subset"))
+    subsets = [some for k in range(len(CUBE_COLUMNS) + 1) for some in combinations(CUBE_COLUMNS, k)]
+    cells = F.array(*[F.struct(F.lit(i).alias("subset"), *[(F.col(c) if c in some else F.lit(None).cast("string")).alias(c) for c in CUBE_COLUMNS])
+                      for i, some in enumerate(subsets)])
+    cube = (per_contact.repartition("contact_id").select("contact_id", "n", F.inline(cells))
+            .groupBy("contact_id", *CUBE_COLUMNS, "subset").agg(F.sum("n").alias("n")))
     return cube.groupBy(*CUBE_COLUMNS, "subset").agg(F.sum("n").alias("responses"), F.count(F.lit(1)).alias("contacts")).drop("subset")
 
 

@@ -131,6 +131,15 @@ def test_rollup_of_facts_reads_the_feed_once(spark, sf001):
     assert _plan(df).split("== Initial Plan ==")[0].count("/activity_feed.parquet") == 1
 
 
+def test_subtotals_of_a_contact_are_not_shuffled(spark):
+    rows = spark.range(100).select(F.concat(F.lit("c"), F.col("id") % 40).alias("contact_id"), F.lit("a").alias("campaign_cd"), F.lit("b").alias("cell_cd"),
+                                   F.lit("OP").alias("action_type_code"), F.lit("2024-01-05 00:00:00").alias("action_date"))
+    cube = reach.response_cube(rows)
+    assert {(r.responses, r.contacts) for r in cube.collect()} == {(100, 40)}
+    below = cube._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1].split("Generate inline")
+    assert len(below) == 2 and below[0].count("Exchange") == 1
+
+
 def test_ranges_read_counts_and_not_contacts(spark, tmp_path, monkeypatch):
     """1,000 contacts on each of three days: few counts, however many ranges ask for them."""
     states, join = [], reach._stored_days
