@@ -131,6 +131,13 @@ def test_rollup_of_facts_reads_the_feed_once(spark, sf001):
     assert _plan(df).split("== Initial Plan ==")[0].count("/activity_feed.parquet") == 1
 
 
+def test_landings_are_not_sorted_where_they_are_read(spark, sf001):
+    """A file split holds very many rows; only the partitions after the shuffle are sorted."""
+    plan = jobs.dedupe_activity_feed(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    after, before = plan.split("Exchange hashpartitioning(activity_id")
+    assert "Sort" in after and "Sort" not in before
+
+
 def test_subtotals_of_a_contact_are_not_shuffled(spark):
     rows = spark.range(100).select(F.concat(F.lit("c"), F.col("id") % 40).alias("contact_id"), F.lit("a").alias("campaign_cd"), F.lit("b").alias("cell_cd"),
                                    F.lit("OP").alias("action_type_code"), F.lit("2024-01-05 00:00:00").alias("action_date"))
