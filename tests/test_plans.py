@@ -131,9 +131,10 @@ def test_rollup_of_facts_reads_the_feed_once(spark, sf001):
     assert _plan(df).split("== Initial Plan ==")[0].count("/activity_feed.parquet") == 1
 
 
-def test_landings_are_not_sorted_where_they_are_read(spark, sf001):
+@pytest.mark.parametrize("job", [jobs.dedupe_activity_feed, jobs.shape_activity_facts])
+def test_landings_are_not_sorted_where_they_are_read(spark, sf001, job):
     """A file split holds very many rows; only the partitions after the shuffle are sorted."""
-    plan = jobs.dedupe_activity_feed(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     after, before = plan.split("Exchange hashpartitioning(activity_id")
     assert "Sort" in after and "Sort" not in before
 
