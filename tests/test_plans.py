@@ -166,3 +166,12 @@ def test_values_of_one_contact_make_no_links(spark, monkeypatch):
                                       F.concat(F.lit("mail"), F.greatest("id", F.lit(2)), F.lit("@example.com")).alias("email"), F.lit(None).cast("string").alias("customer_number"))
     found = people.same_person(spark.createDataFrame([], schemas.CONTACTS), updates).groupBy("person_id").count().where("count > 1")
     assert [tuple(r) for r in found.collect()] == [("c100", 3)] and links == [2]
+
+
+def test_facts_written_again_are_compared_by_their_keys_alone(spark, tmp_path):
+    path = str(tmp_path / "facts")
+    rows = spark.range(2000).select(F.col("id").alias("key"), F.lit("2024-03-01").cast("timestamp_ntz").alias("at"), F.repeat(F.lit("x"), 50).alias("text"))
+    sinks.write_monthly(rows, path, "at", ["key"])
+    left = sinks.not_stored(rows.withColumn("year", F.lit(2024)).withColumn("month", F.lit(3)), path, ["key"])
+    assert left.count() == 0
+    assert "Exchange hashpartitioning" not in left._jdf.queryExecution().executedPlan().toString()
