@@ -8,13 +8,20 @@ contact table, rejected events.  Neither changes the tables it reads.
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping
-
+import re
+from collections.abc import Iterator, Mapping
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailtrail.functions.ids import canonical_contact_id, id_key
 from mailtrail.session import computed_once
+from mailtrail.sources.sinks import new_folder
 
 
 def _keys(ids: DataFrame) -> DataFrame:
@@ -31,15 +38,39 @@ def contact_records(tables: Mapping[str, tuple[DataFrame, str]], ids: DataFrame)
     keys, out = _keys(ids), None
     for name, (table, time_col) in tables.items():
         whole = F.struct(*[F.col(c).cast("string").alias(c) for c in table.columns])
-        rows = table.select(
-            id_key("contact_id").alias("_ckey"), canonical_contact_id("contact_id").alias("contact_id"),
+        asked = table.withColumn("_ckey", id_key("contact_id")).join(keys, "_ckey", "left_semi")
+        rows = asked.select(
+            canonical_contact_id("contact_id").alias("contact_id"),
             F.lit(name).alias("table_name"), F.col(time_col).cast("timestamp_ntz").alias("record_at"),
             F.to_json(whole, {"ignoreNullFields": "false"}).alias("record"))
-        rows = rows.join(keys, "_ckey", "left_semi").drop("_ckey")
         out = rows if out is None else out.unionByName(rows)
     return out
 
 
+def _folder_name(contact: str) -> str:
+    """``contact=<id>``, written as Spark names partitions, so that it can read them as such."""
+    special = r'[\x01-\x1f"#%\'*/:=?\\\x7f{}\[\]^]'
+    return "contact=" + (re.sub(special, lambda m: f"%{ord(m[0]):02X}", contact) or "__HIVE_DEFAULT_PARTITION__")
+
+
+def _contact_files(folder: str):
+    """What a task does with its ``contact, line`` rows, sorted by contact: a file for each contact."""
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = FileSystem.from_uri(folder)
+        part, files = TaskContext.get().partitionId(), 0
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        for contact, records in groupby(rows, itemgetter(0)):
+            own = f"{root}/{_folder_name(contact)}"
+            store.create_dir(own)
+            with store.open_output_stream(f"{own}/part-{part:05d}.txt", buffer_size=1 << 16) as file:
+                for _, line in records:
+                    file.write(line.encode() + b"\n")
+            files += 1
+        yield pa.RecordBatch.from_pydict({"files": [files]})
+
+    return write
+
+
 def write_contact_records(records: DataFrame, path: str) -> DataFrame:
     """Write one file per contact into a new folder, and return the records.
 
@@ -47,12 +78,17 @@ def write_contact_records(records: DataFrame, path: str) -> DataFrame:
     object per record: the table's name and the record.  Rows of a contact are
     brought together, but where a contact fills more than a partition, such as an
     inbox that gets every mail, Spark splits it, and its folder has several files.
+
+    There are as many files as contacts.  So tasks write them in place through
+    Arrow, which must know the store, and no file is moved when the job ends.  A
+    task that runs again writes the same files again.
     """
+    folder = new_folder(records.sparkSession, path)
     rows = computed_once(records)
     line = F.concat(F.lit('{"table":"'), "table_name", F.lit('","record":'), "record", F.lit("}"))
     (rows.select(F.col("contact_id").alias("contact"), "table_name", "record_at", line.alias("line"))
      .hint("rebalance", "contact").sortWithinPartitions("contact", "table_name", "record_at")
-     .select("contact", "line").write.mode("errorifexists").partitionBy("contact").text(path))
+     .select("contact", "line").mapInArrow(_contact_files(folder), "files bigint").agg(F.sum("files")).collect())
     return rows
 
 

@@ -46,6 +46,23 @@ def test_records_are_whole_and_one_folder_per_contact(spark, tables, tmp_path):
         assert all("10:00:00.000001" in (r["record"].get("at") or r["record"]["added_at"]) or contact == B for r in records)
 
 
+def test_many_contacts_are_written_by_tasks_in_place(spark, tmp_path):
+    """Files are not staged and moved one by one when the job ends, and odd ids get readable folders."""
+    odd = ["a/b", "../c", "d=e%", "é", "f:g"]  # made up for the test
+    ids = spark.createDataFrame([(i,) for i in odd], "id string").unionByName(spark.range(2000).selectExpr("concat('c', id) AS id"))
+    records = ids.selectExpr("id AS contact_id", "'facts' AS table_name", "timestamp_ntz'2024-01-15 10:00:00' AS record_at",
+                             "concat('{\"id\":\"', id, '\"}') AS record")
+    path = str(tmp_path / "requests")
+    assert write_contact_records(records, path).count() == 2005
+    assert all(f.startswith("contact=") for f in os.listdir(path)) and len(os.listdir(path)) == 2005
+    files = [f for _, _, names in os.walk(path) for f in names]
+    assert len(files) == 2005  # one each, and nothing beside them
+    read = {(r.contact, json.loads(r.value)["record"]["id"]) for r in spark.read.text(path).collect()}
+    assert read == {(r.id, r.id) for r in ids.collect()}
+    with pytest.raises(FileExistsError):
+        write_contact_records(records, path)
+
+
 def test_erased_contacts_are_gone_and_others_stay(spark, tables, tmp_path):
     counts = lambda df: sorted(((r.table_name, r.year, r.month, r.removed, r.kept) for r in df.collect()), key=str)
     root = str(tmp_path / "erased")
