@@ -81,3 +81,13 @@ def test_files_hold_narrow_time_ranges(spark, tmp_path):
              .agg(F.min("at").alias("lo"), F.max("at").alias("hi")).orderBy("lo").collect())
     assert len(files) <= 8 + 1
     assert all(a.hi <= b.lo for a, b in zip(files, files[1:]))
+
+
+def test_a_large_feed_is_sorted_in_more_tasks(spark, monkeypatch):
+    from mailtrail.operators import activities
+
+    monkeypatch.setattr(activities, "LANDINGS_PER_TASK", 100)
+    feed = spark.range(4000).selectExpr("id % 2000 AS activity_id", "timestamp_ntz'2024-01-10' + make_interval(0, 0, 0, 0, 0, 0, id) AS landed_at")
+    firsts = activities.dedupe_activity_feed(feed)
+    assert firsts.rdd.getNumPartitions() == 41 > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert firsts.count() == 2000 and firsts.agg({"landed_at": "max"}).first()[0] == at(10, 0, 33) + dt.timedelta(seconds=19)
