@@ -109,7 +109,7 @@ def erase_contacts(tables: Mapping[str, DataFrame], ids: DataFrame, root: str) -
         if months:  # stretches of a month per task, so that a month has few files
             time_col = next(f.name for f in table.schema.fields if f.dataType.typeName() == "timestamp_ntz")
             kept = kept.repartitionByRange(*months, time_col).sortWithinPartitions(*months, time_col)
-        kept.write.mode("errorifexists").partitionBy(*months).parquet(path)
+        kept.write.mode("errorifexists").option("compression", "zstd").partitionBy(*months).parquet(path)
         left = table.sparkSession.read.schema(table.schema).parquet(path)
         rows = table.select(*months, F.lit(1).alias("before"), F.lit(0).alias("kept")).unionByName(
             left.select(*months, F.lit(0).alias("before"), F.lit(1).alias("kept")))

@@ -82,3 +82,12 @@ def test_request_and_erasure_agree(spark, tables, tmp_path):
     records = contact_records({"facts": (tables["facts"], "at")}, ids).count()
     removed = erase_contacts({"facts": tables["facts"]}, ids, str(tmp_path / "erased")).agg({"removed": "sum"}).first()[0]
     assert records == removed == 3
+
+
+def test_tables_without_the_erased_are_stored_small(spark, tables, tmp_path):
+    import pyarrow.parquet as pq
+
+    erase_contacts({"contacts": tables["contacts"]}, _ids(spark, A), str(tmp_path / "erased"))
+    files = [f for f in (tmp_path / "erased" / "contacts").iterdir() if f.suffix == ".parquet"]
+    groups = [pq.read_metadata(f) for f in files]
+    assert {m.row_group(0).column(0).compression for m in groups if m.num_row_groups} == {"ZSTD"}
