@@ -20,12 +20,16 @@ FORWARD_KEYS = ["delivery_id", "contact_id"]
 REPORTED_FORWARDS = "delivery_id string, contact_id string, first_day date, batch_id bigint"
 
 
-def current_responses(rows: DataFrame) -> DataFrame:
-    """Activity responses as they are, and of each forward only the newest version."""
+def activity_rows(rows: DataFrame) -> DataFrame:
+    """The activity responses among the reported rows."""
+    return rows.filter(F.col("version").isNull())
+
+
+def newest_forwards(rows: DataFrame) -> DataFrame:
+    """Of each forward among the reported rows, only the newest version."""
     newest = Window.partitionBy(*FORWARD_KEYS).orderBy(F.desc("version"), F.desc("batch_id"))
-    forwards = (rows.filter(F.col("version").isNotNull())
-                .withColumn("_rank", F.rank().over(newest)).filter(F.col("_rank") == 1))
-    return rows.filter(F.col("version").isNull()).unionByName(forwards.drop("_rank"))
+    return (rows.filter(F.col("version").isNotNull())
+            .withColumn("_rank", F.rank().over(newest)).filter(F.col("_rank") == 1).drop("_rank"))
 
 
 def stream_response_report(spark: SparkSession, root: str, contacts: DataFrame,
@@ -42,6 +46,7 @@ def stream_response_report(spark: SparkSession, root: str, contacts: DataFrame,
     version, and ``streamed_response_rows`` shows that one alone.  The
     forwards reported before are looked up from the batch's earliest first
     landing on, as a forward's first landing never moves to a later day.
+    Activities are reported once anyway, so only the forwards are shuffled.
     """
     paths = stream_paths(root)
     versions = read_forward_versions(spark, root)
@@ -58,19 +63,20 @@ def stream_response_report(spark: SparkSession, root: str, contacts: DataFrame,
         rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             write_batch_partition(rows, batch_id, paths["response_rows"])
-            current = current_responses(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+            numbered = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            new_forwards = newest_forwards(numbered)
             since = rows.agg(F.min("first_day").alias("m")).first()["m"]
             if since is not None:
                 before = (read_days(session, reported, "first_day", since, REPORTED_FORWARDS)
                           .filter(F.col("batch_id") != batch_id).select(*FORWARD_KEYS))
-                current = current.join(before, FORWARD_KEYS, "left_anti")
+                new_forwards = new_forwards.join(before, FORWARD_KEYS, "left_anti")
             slices = session.range(1).select(F.lit(batch_id).cast("bigint").alias("batch_id"))
             write_response_files(
-                current.select("batch_id", pipe_line(schemas.REPORT_COLUMNS).alias("line")),
-                slices, paths["responses"], REPORT_HEADER, part_col="batch_id")
+                activity_rows(numbered).unionByName(new_forwards.select(*numbered.columns))
+                .select("batch_id", pipe_line(schemas.REPORT_COLUMNS).alias("line")),
+                slices, paths["responses"], REPORT_HEADER, part_col="batch_id", in_place=True)
             if since is not None:
-                (current.filter(F.col("version").isNotNull())
-                 .select(*FORWARD_KEYS, "first_day", "batch_id").distinct()
+                (new_forwards.select(*FORWARD_KEYS, "first_day", "batch_id").distinct()
                  .repartitionByRange("first_day", "delivery_id")
                  .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                  .partitionBy("first_day", "batch_id").parquet(reported))
@@ -85,4 +91,4 @@ def stream_response_report(spark: SparkSession, root: str, contacts: DataFrame,
 def streamed_response_rows(spark: SparkSession, root: str) -> DataFrame:
     """Every response the stream has reported, forwards as they stand now."""
     rows = spark.read.parquet(stream_paths(root)["response_rows"])
-    return current_responses(rows).select(*schemas.REPORT_COLUMNS)
+    return activity_rows(rows).unionByName(newest_forwards(rows)).select(*schemas.REPORT_COLUMNS)
