@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailtrail import schemas
-from mailtrail.functions.ids import canonical_contact_id, id_key, is_empty_id
+from mailtrail.functions.ids import canonical_contact_id, is_empty_id, packed_id_key
 from mailtrail.functions.literals import ts_lit
 from mailtrail.functions.timestamps import parse_local_timestamp
 
@@ -43,12 +43,12 @@ def pivot_contact_fields(directory: DataFrame) -> DataFrame:
 def stored_email_keys(contacts: DataFrame) -> DataFrame:
     """Keys of stored contacts that have an email (tombstones and '' included)."""
     return contacts.filter(F.col("contact_email").isNotNull()).select(
-        id_key("contact_id").alias("_ckey"))
+        packed_id_key("contact_id").alias("_ckey"))
 
 
 def without_stored_email(ids: DataFrame, contacts: DataFrame) -> DataFrame:
     """Ids (column ``contact_id``) with no stored contact carrying an email."""
-    return (ids.withColumn("_ckey", id_key("contact_id"))
+    return (ids.withColumn("_ckey", packed_id_key("contact_id"))
             .join(stored_email_keys(contacts), "_ckey", "left_anti")
             .drop("_ckey"))
 
@@ -91,16 +91,16 @@ def resolve_contacts(pending: DataFrame, directory: DataFrame) -> DataFrame:
     """Directory email and attributes for the pending ids the directory holds.
     Extra pending columns (such as ``as_of``) are carried along."""
     extra = [c for c in pending.columns if c != "contact_id"]
-    keys = pending.select(id_key("contact_id").alias("_ckey"), *extra)
-    attrs = directory_attributes(directory).withColumn("_ckey", id_key("contact_id"))
+    keys = pending.select(packed_id_key("contact_id").alias("_ckey"), *extra)
+    attrs = directory_attributes(directory).withColumn("_ckey", packed_id_key("contact_id"))
     return attrs.join(keys, "_ckey", "inner").drop("_ckey")
 
 
 def tombstone_unresolved(pending: DataFrame, directory: DataFrame) -> DataFrame:
     """Pending ids the directory lacks, with the email ``NOT FOUND``."""
-    dir_keys = directory.select(id_key("contact_id").alias("_ckey"))
+    dir_keys = directory.select(packed_id_key("contact_id").alias("_ckey"))
     extra = [c for c in pending.columns if c != "contact_id"]
-    return (pending.withColumn("_ckey", id_key("contact_id"))
+    return (pending.withColumn("_ckey", packed_id_key("contact_id"))
             .join(dir_keys, "_ckey", "left_anti")
             .select("contact_id", F.lit(schemas.NOT_FOUND).alias("contact_email"), *extra))
 
@@ -125,7 +125,7 @@ def one_change_per_key(changes: DataFrame, as_of=None) -> DataFrame:
     time they take effect: ``as_of``, or the changes' own ``as_of`` column."""
     when_col = F.col("as_of") if as_of is None else ts_lit(as_of)
     keyed = changes.select(
-        id_key("contact_id").alias("_ckey"),
+        packed_id_key("contact_id").alias("_ckey"),
         F.struct("contact_id", "contact_email", "campaign_cd", "cell_cd",
                  F.col("rundate").cast("timestamp_ntz").alias("rundate"),
                  when_col.cast("timestamp_ntz").alias("as_of")).alias("_c"))
@@ -163,7 +163,7 @@ def merge_contacts(contacts: DataFrame, changes: DataFrame, as_of=None) -> DataF
     small Spark broadcasts them and the stored rows are not shuffled.
     """
     one = one_change_per_key(changes, as_of)
-    stored = contacts.withColumn("_ckey", id_key("contact_id"))
+    stored = contacts.withColumn("_ckey", packed_id_key("contact_id"))
     hit = F.col("_c").isNotNull()
     updated = stored.join(one, "_ckey", "left").select(*[
         F.when(hit, F.coalesce("_c.contact_email", F.lit(""))).otherwise(F.col(c)).alias(c)
@@ -181,7 +181,7 @@ def insert_new_contacts(contacts: DataFrame, changes: DataFrame, as_of=None) ->
     untouched (a union, no join of the stored rows); only the stored id keys
     meet the changes.
     """
-    keys = contacts.select(id_key("contact_id").alias("_ckey"))
+    keys = contacts.select(packed_id_key("contact_id").alias("_ckey"))
     return contacts.select(*CONTACT_COLUMNS).unionByName(
         new_contact_rows(one_change_per_key(changes, as_of), keys))
 
@@ -204,9 +204,9 @@ def campaign_attribution_drift(contacts: DataFrame, directory: DataFrame) -> Dat
     Both sides are keyed once and meet in one equi-join.
     """
     current = directory_attributes(directory).select(
-        id_key("contact_id").alias("_ckey"), F.col("campaign_cd").alias("directory_campaign_cd"),
+        packed_id_key("contact_id").alias("_ckey"), F.col("campaign_cd").alias("directory_campaign_cd"),
         F.col("cell_cd").alias("directory_cell_cd"))
-    stored = contacts.select(id_key("contact_id").alias("_ckey"), "contact_id",
+    stored = contacts.select(packed_id_key("contact_id").alias("_ckey"), "contact_id",
                              F.coalesce("campaign_cd", F.lit("")).alias("stored_campaign_cd"),
                              F.coalesce("cell_cd", F.lit("")).alias("stored_cell_cd"))
     j = stored.join(current, "_ckey", "inner")

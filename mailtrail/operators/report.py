@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from mailtrail import schemas
 from mailtrail.functions.actions import action_code, action_desc
 from mailtrail.functions.formatting import format_ts, pipe_line, text_or_empty
-from mailtrail.functions.ids import id_key
+from mailtrail.functions.ids import packed_id_key
 from mailtrail.operators.windows import filter_window, prune_months
 
 REPORT_HEADER = "|".join(schemas.REPORT_COLUMNS)
@@ -49,10 +49,10 @@ def responses_for(actions: DataFrame, contacts: DataFrame, clock: str = "24h") -
     """Join actions to stored contacts and render the eight report columns.
     Columns of ``actions`` besides the three action columns are kept in front."""
     extra = [c for c in actions.columns if c not in ("contact_id", "type", "action_at")]
-    stored = contacts.select(id_key("contact_id").alias("_ckey"),
+    stored = contacts.select(packed_id_key("contact_id").alias("_ckey"),
                              F.col("contact_id").alias("_cid"), "contact_email",
                              "campaign_cd", "cell_cd", "rundate")
-    joined = actions.withColumn("_ckey", id_key("contact_id")).drop("contact_id").join(
+    joined = actions.withColumn("_ckey", packed_id_key("contact_id")).drop("contact_id").join(
         stored, "_ckey", "inner")
     return joined.select(
         *extra,

@@ -2,12 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailtrail import schemas
-from mailtrail.operators.activities import dedupe_activity_feed
-from mailtrail.sources.feeds import in_half_open
+from mailtrail.operators.activities import dedupe_activity_feed, landings_by_event
+from mailtrail.session import computed_once
+from mailtrail.sources.feeds import in_half_open, select_activities
+
+
+def ingest_stats_and_moved_events(feed: DataFrame, start, end) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``activity_ingest_stats``, and the ids (``activity_id``) of events
+    whose landings in ``[start, end)`` differ in time, from one look at the feed."""
+    event = Window.partitionBy("activity_id")
+    landings = select_activities(feed, start, end).select("activity_id", "activity_type",
+                                                          "activity_at", "landed_at")
+    events = (landings_by_event(landings)
+              .withColumn("_rank", F.row_number().over(event.orderBy("landed_at")))
+              .withColumn("moved", F.min("activity_at").over(event) != F.max("activity_at").over(event))
+              .filter(F.col("_rank") == 1))
+    counts = computed_once(
+        events.groupBy(F.col("activity_type").alias("type"), F.to_date("activity_at").alias("day"), "moved",
+                       F.when(F.col("moved"), F.col("activity_id")).alias("activity_id"))
+        .agg(F.count(F.lit(1)).alias("total"), F.max("activity_at").alias("last_event_at")))
+    stats = (counts.groupBy("type", "day")
+             .agg(F.sum("total").alias("total"), F.max("last_event_at").alias("last_event_at"))
+             .select(F.lit("activity").alias("feed"), "type", "day", "total", "last_event_at"))
+    return stats, counts.filter("moved").select("activity_id")
 
 
 def activity_ingest_stats(feed: DataFrame, start=None, end=None) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from mailtrail import schemas
 from mailtrail.functions.formatting import pipe_line
-from mailtrail.functions.ids import canonical_contact_id, id_key
+from mailtrail.functions.ids import canonical_contact_id, pack_id, packed_id_key, unpack_id
 from mailtrail.functions.literals import date_lit
 from mailtrail.operators.contacts import (contact_changes, insert_new_contacts, resolve_contacts,
                                           stored_email_keys, tombstone_unresolved)
@@ -32,9 +32,9 @@ from mailtrail.operators.deliveries import explode_recipients
 from mailtrail.operators.ledger import classify_runs, mark_exported, newest_records
 from mailtrail.operators.merge import upsert
 from mailtrail.operators.report import REPORT_HEADER, report_actions, responses_for
-from mailtrail.operators.stats import activity_ingest_stats, delivery_ingest_stats
+from mailtrail.operators.stats import delivery_ingest_stats, ingest_stats_and_moved_events
 from mailtrail.plans.enrich import enrich_contacts
-from mailtrail.plans.ingest import (IngestPaths, activity_facts, delivery_facts,
+from mailtrail.plans.ingest import (IngestPaths, activity_facts_in_time_order, delivery_facts,
                                     ingest_activity_window,
                                     ingest_delivery_window, ledger_rows, read_facts)
 from mailtrail.plans.recovery import finish_stopped_runs
@@ -171,12 +171,13 @@ def first_seen_changes(facts: DataFrame, forwards: DataFrame, contacts: DataFram
     seen = (facts.select("contact_id", F.to_date("sent_at").alias("day"))
             .unionByName(forwards.select("contact_id", F.to_date("start").alias("day")))
             .filter(F.col("contact_id").isNotNull())
-            .groupBy(canonical_contact_id("contact_id").alias("contact_id"))
+            .groupBy(pack_id(canonical_contact_id("contact_id")).alias("_packed"))
             .agg(F.min("day").alias("day")))
-    pending = (seen.withColumn("_ckey", id_key("contact_id"))
-               .join(stored_email_keys(contacts), "_ckey", "left_anti")
-               .select("contact_id",
-                       F.date_add("day", 1).cast("timestamp_ntz").alias("as_of")))
+    pending = computed_once(
+        seen.withColumn("_ckey", packed_id_key(unpack_id("_packed")))
+        .join(stored_email_keys(contacts), "_ckey", "left_anti")
+        .select(unpack_id("_packed").alias("contact_id"),
+                F.date_add("day", 1).cast("timestamp_ntz").alias("as_of")))
     return contact_changes(resolve_contacts(pending, directory),
                            tombstone_unresolved(pending, directory))
 
@@ -218,9 +219,11 @@ def backfill_window_range(spark: SparkSession, feed: DataFrame, delivery_feed: D
     stamps); returns the response rows with their ``day``.
     """
     start, end = _day(first_day), _day(end_day)
-    facts = activity_facts(feed, directory, messages, start, end)
-    write_monthly(facts, ws.facts, "sent_at", ["activity_id"], months_between_bounds(start, end))
-    per_day = daily_forward_rows(delivery_feed, start, end)
+    activity_stats, moved = ingest_stats_and_moved_events(feed, start, end)
+    facts = activity_facts_in_time_order(feed, directory, messages, start, end, moved)
+    write_monthly(facts, ws.facts, "sent_at", ["activity_id"], months_between_bounds(start, end),
+                  in_place=True)
+    per_day = computed_once(daily_forward_rows(delivery_feed, start, end))
     write_monthly(stored_forward_rows(per_day), ws.deliveries, "start", ["delivery_id", "contact_id"],
                   months_between_bounds(start, end))
     stored_facts = read_facts(spark, ws.facts, schemas.ACTIVITY_FACTS)
@@ -235,9 +238,11 @@ def backfill_window_range(spark: SparkSession, feed: DataFrame, delivery_feed: D
     n_days = (end - start).days
     days = spark.createDataFrame([(start + dt.timedelta(days=i),) for i in range(n_days)],
                                  "slice_start date")
-    write_response_files(_report_lines(report), days, ws.responses, REPORT_HEADER)
-    window_stats = activity_ingest_stats(feed, start, end).unionByName(
-        delivery_ingest_stats(delivery_feed, start, end))
+    id_column, *others = schemas.REPORT_COLUMNS
+    lines = report.select("slice_start", pack_id(id_column).alias("_id"), pipe_line(others).alias("_rest"))
+    write_response_files(lines, days, ws.responses, REPORT_HEADER,
+                         line=F.concat_ws("|", pipe_line([unpack_id("_id")]), "_rest"))
+    window_stats = activity_stats.unionByName(delivery_ingest_stats(delivery_feed, start, end))
     day = F.col("day")
     next_midnight = F.date_add(day, 1).cast("timestamp_ntz")
     run_base = F.lit(run_id_base) + F.datediff(day, date_lit(start)) * 10

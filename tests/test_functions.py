@@ -156,3 +156,18 @@ def test_normalize_id_columns(spark):
     assert hexed.a == DASHED.replace("-", "")
     binary = normalize_id_columns(df, ["a", "b"], "binary").first()
     assert bytes(binary.a) == bytes(binary.b) == bytes.fromhex(DASHED.replace("-", ""))
+
+
+def test_packed_ids(spark):
+    from mailtrail.functions.ids import pack_id, packed_id_key, unpack_id
+    uuid = "0a1b2c3d-0000-1111-2222-333344445555"
+    ids = [uuid, uuid.upper(), uuid.replace("-", ""), "", "0", "sixteen letters!", " é|", uuid + "\n",
+           uuid.replace("-", "") + "\n", None]
+    rows = spark.createDataFrame([(i,) for i in ids], "id string").select(
+        "id", unpack_id(pack_id("id")).alias("back"), pack_id("id").alias("packed"),
+        id_key("id").alias("key"), packed_id_key("id").alias("packed_key")).collect()
+    assert [r.back for r in rows] == [r.id for r in rows] == ids
+    assert len(rows[0].packed) == len(rows[1].packed_key) == 16
+    for a in rows:
+        for b in rows:
+            assert (a.key == b.key) == (a.packed_key == b.packed_key)

@@ -91,3 +91,64 @@ def test_a_large_feed_is_sorted_in_more_tasks(spark, monkeypatch):
     firsts = activities.dedupe_activity_feed(feed)
     assert firsts.rdd.getNumPartitions() == 41 > int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert firsts.count() == 2000 and firsts.agg({"landed_at": "max"}).first()[0] == at(10, 0, 33) + dt.timedelta(seconds=19)
+
+
+def _events_that_move():
+    """Made-up landings: events that land again at another time, unchanged, or complete only later."""
+    other = CONTACT.replace("a", "B")
+    return [
+        (1, at(10, 9), "send", CONTACT, "m1", "d1", None, at(10, 10)),
+        (1, at(11, 9), "send", CONTACT, "m1", "d1", None, at(11, 10)),
+        (2, at(11, 9), "open", None, "m1", "d1", None, at(10, 10)),
+        (2, at(10, 8), "open", other, "m1", "d1", None, at(11, 10)),
+        (3, at(10, 7), "click", other, "m1", "d|1", None, at(10, 11)),
+        (3, at(10, 7), "click", CONTACT, "m1", "d|1", None, at(10, 10)),
+        (4, at(10, 7), "bounce", CONTACT, "m1", "d1", "soft", at(10, 10)),
+        (5, at(10, 7), "bounce", CONTACT, "m2", "d1", schemas.HARD_BOUNCE_TYPES[0], at(10, 10)),
+        (6, at(10, 7), "bounce", other, "m1", "d1", schemas.HARD_BOUNCE_TYPES[0], at(10, 10)),
+        (7, at(11, 7), "open", "Not-A-Uuid", "m1", "", None, at(11, 8)),
+        (7, at(11, 7), "open", "Not-A-Uuid", "m1", "d1", None, at(11, 9)),
+    ]
+
+
+def test_facts_in_time_order_are_the_accepted_landings(spark):
+    from mailtrail.operators.stats import activity_ingest_stats, ingest_stats_and_moved_events
+    from mailtrail.plans.ingest import activity_facts, activity_facts_in_time_order
+    _, _, directory, messages, _ = _tables(spark)
+    feed = spark.createDataFrame(_events_that_move(), schemas.ACTIVITY_FEED)
+    stats, moved = ingest_stats_and_moved_events(feed, at(10), at(12))
+    assert sorted(r.activity_id for r in moved.collect()) == [1, 2]
+    assert sorted(stats.collect()) == sorted(activity_ingest_stats(feed, at(10), at(12)).collect())
+    facts = activity_facts_in_time_order(feed, directory, messages, at(10), at(12), moved)
+    expected = activity_facts(feed, directory, messages, at(10), at(12))
+    assert sorted(map(str, facts.collect())) == sorted(map(str, expected.collect()))
+    assert sorted(r.activity_id for r in facts.collect()) == [1, 2, 3, 5, 7]
+
+
+def test_facts_are_shuffled_once_to_be_chosen_and_stored(spark):
+    from mailtrail.plans.ingest import activity_facts_in_time_order
+    _, _, directory, messages, _ = _tables(spark)
+    feed = spark.createDataFrame([r for r in _events_that_move() if r[0] > 2], schemas.ACTIVITY_FEED)
+    none = spark.createDataFrame([], "activity_id long")
+    facts = activity_facts_in_time_order(feed, directory, messages, at(10), at(12), none)
+    plan = facts._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange rangepartitioning(activity_at") == 1
+    assert "Exchange hashpartitioning(activity_id" not in plan
+    assert "Exchange hashpartitioning(activity_at" not in plan
+
+
+def test_backfill_files_hold_the_report(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from mailtrail.functions.formatting import pipe_line
+    from mailtrail.operators.report import REPORT_HEADER
+    from mailtrail.sources.sinks import read_response_files
+    feed, *others = _tables(spark)
+    ws = Workspace(str(tmp_path / "whole"))
+    report = backfill_window_range(spark, spark.createDataFrame(_events_that_move(), feed.schema),
+                                   *others, at(10), at(13), ws)
+    lines = report.select("day", pipe_line(schemas.REPORT_COLUMNS).alias("line")).collect()
+    heads = [(at(day).date(), REPORT_HEADER) for day in (10, 11, 12)]
+    written = read_response_files(spark, ws.responses).select("slice_start", F.col("line"))
+    assert len(lines) == 7
+    assert sorted(map(tuple, written.collect())) == sorted([*map(tuple, lines), *heads])
